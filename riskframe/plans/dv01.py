@@ -142,29 +142,43 @@ def report_date(inception: Column, options: Dv01Options = FLAGSHIP) -> Column:
     return same_month_end(inception) if options.report_month == "same" else previous_month_end(inception)
 
 
-def total_dv01(
+def wide_totals(
     positions: DataFrame, options: Dv01Options = FLAGSHIP, extra_keys: Sequence[str | Column] = ()
 ) -> DataFrame:
-    """Sum of DV01 per (report date, program, legal ID, currency, tenor) across feeds.
+    """Per (extra keys, report date, program, legal ID, currency), the sum of each tenor column.
 
-    Equivalent to summing the rows of ``long_dv01``; the wide measures are summed
-    per key first and unpivoted after the aggregation. ``extra_keys`` adds grouping
-    columns (such as the load stamp) in front.
+    Null cells count as 0.0. The result keeps the wide layout (one column per tenor
+    bucket, named as in the input), so the shuffle carries one row per key.
     """
     tenors = tenor_columns(positions, options.tenor_pattern)
     keys = clean_position_keys(positions, options)
-    grouped = positions.groupBy(
+    return positions.groupBy(
         *extra_keys,
         report_date(keys["INCEPTION_DATE"], options).alias("REPORT_DATE"),
         keys["PROGRAM_CODE"].alias("PROGRAM_CODE"),
         keys["LEGAL_ID"].alias("LEGAL_ID"),
         keys["SECURITY_CURRENCY"].alias("SECURITY_CURRENCY"),
     ).agg(*[F.sum(F.coalesce(F.col(t.column).cast("double"), F.lit(0.0))).alias(t.column) for t in tenors])
-    key_names = [c for c in grouped.columns if c not in {t.column for t in tenors}]
+
+
+def unpivot_totals(wide: DataFrame, options: Dv01Options = FLAGSHIP) -> DataFrame:
+    """``wide_totals`` rows as one row per key and tenor, with ``TOTAL_DV01``."""
+    tenors = tenor_columns(wide, options.tenor_pattern)
+    key_names = [c for c in wide.columns if c not in {t.column for t in tenors}]
     names = ("TENOR_CD", "TERM_YEARS", "TOTAL_DV01") if options.tenor_label == "both" else ("TENOR_CD", "TOTAL_DV01")
-    return grouped.select(
-        *key_names, stack_tenors(tenors, [F.col(t.column) for t in tenors], options.tenor_label, names)
-    )
+    return wide.select(*key_names, stack_tenors(tenors, [F.col(t.column) for t in tenors], options.tenor_label, names))
+
+
+def total_dv01(
+    positions: DataFrame, options: Dv01Options = FLAGSHIP, extra_keys: Sequence[str | Column] = ()
+) -> DataFrame:
+    """Sum of DV01 per (report date, program, legal ID, currency, tenor) across feeds.
+
+    Equivalent to summing the rows of ``long_dv01``; the wide measures are summed
+    per key first and unpivoted after the aggregation. ``extra_keys`` adds grouping
+    columns (such as the load stamp) in front.
+    """
+    return unpivot_totals(wide_totals(positions, options, extra_keys), options)
 
 
 # ---------------------------------------------------------------- lookups

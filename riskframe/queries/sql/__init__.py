@@ -1,0 +1,19 @@
+"""Reference SQL for the reports, one ``<report>.sql`` file each, in DuckDB's dialect.
+
+Each file states what its report returns over the source tables, registered as
+views under their table names. The tests run both and compare the results; the
+SQL is never used to compute a report.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def load_sql() -> dict[str, str]:
+    """Report name to SQL text, for every ``.sql`` file in this folder."""
+    out = {}
+    for entry in resources.files(__package__).iterdir():
+        if entry.name.endswith(".sql"):
+            out[entry.name[: -len(".sql")]] = entry.read_text()
+    return dict(sorted(out.items()))

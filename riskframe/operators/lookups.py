@@ -37,18 +37,23 @@ def keep_preferred(df: DataFrame, group_cols: Sequence[str], preferred: Column)
     """Per group, its preferred rows if it has any, otherwise all of its rows.
 
     Ties stay: a group with two preferred rows keeps both. Null group values form
-    one group. The group flag is a windowed ``max`` over an unordered partition,
-    which needs no sort within the group.
+    one group. Whether a group has a preferred row is an aggregate (one row per
+    group, combined map-side) joined back null-safely, so no group is ever
+    gathered whole into one task.
     """
-    from pyspark.sql import Window
-
-    flag = F.coalesce(preferred, F.lit(False))
-    w = Window.partitionBy(*group_cols)
+    flagged = df.withColumn("_pref", F.coalesce(preferred, F.lit(False)))
+    renamed = [f"_g{i}" for i in range(len(group_cols))]
+    has_pref = flagged.groupBy(*[F.col(c).alias(r) for c, r in zip(group_cols, renamed)]).agg(
+        F.max("_pref").alias("_any_pref")
+    )
+    cond = None
+    for c, r in zip(group_cols, renamed):
+        term = flagged[c].eqNullSafe(has_pref[r])
+        cond = term if cond is None else cond & term
     return (
-        df.withColumn("_pref", flag)
-        .withColumn("_any_pref", F.max("_pref").over(w))
+        flagged.join(has_pref, cond, "inner")
         .where(F.col("_pref") | ~F.col("_any_pref"))
-        .drop("_pref", "_any_pref")
+        .select(*df.columns)
     )
 
 

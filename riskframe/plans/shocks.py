@@ -11,14 +11,17 @@ weighted by subtype:
 * Curr: rebased on the scenario's CAD shock, ``(1 + s/100) / (1 + b/100) - 1``.
 * PE: the shock itself; VND adds the scenario's emerging-markets anchor shock.
 
-All rate buckets come from one generator over an array of (label, weight) structs,
-and both anchor kinds (CAD for Curr, EMM for PE) live in one small anchor table
-joined once, so the stacked feeds are read a bounded number of times however many
-subtypes there are.
+All weights come from one generator over an array of (label, weight) structs, and
+both anchor kinds (CAD for Curr, EMM for PE) live in one small anchor table joined
+once. The stacked feeds are aggregated into distinct rows with their counts in one
+shuffle and every branch reads that aggregate; callers materialize it once (a
+checkpoint in the shared folder) so the feeds are not recomputed per branch.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -150,11 +153,14 @@ def spread_shock_weights(eligible: DataFrame, units=SPREAD_UNITS) -> DataFrame:
 # ---------------------------------------------------------------- anchors
 
 
-def anchor_rows(eligible: DataFrame) -> DataFrame:
-    """The rows weighted against an anchor: Curr (exact repeats removed) and PE (repeats kept)."""
-    curr = eligible.where(F.col("RISK_FACTOR_SUBTYPE") == "Curr").distinct()
-    pe = eligible.where(F.col("RISK_FACTOR_SUBTYPE") == "PE")
-    return curr.unionByName(pe)
+def counted_rows(eligible: DataFrame) -> DataFrame:
+    """Distinct eligible rows with ``_N``, how often each occurs.
+
+    Every weighted table is derived from this one aggregate: its shuffle is computed
+    once and reused by each branch that reads it (the anchor table and the rows it
+    weights), and exact repeats are combined map-side before they move.
+    """
+    return eligible.groupBy(*COMMON_COLUMNS).agg(F.count(F.lit(1)).alias("_N"))
 
 
 def anchors(rows: DataFrame, base: str = BASE_CURRENCY, equity_anchor: str = EQUITY_ANCHOR) -> DataFrame:
@@ -185,43 +191,75 @@ def anchored_factor(base: str = BASE_CURRENCY, target: str = EQUITY_TARGET) -> C
     return F.when(F.col("RISK_FACTOR_SUBTYPE") == "Curr", curr).otherwise(pe)
 
 
-def anchored_shocks(eligible: DataFrame, base: str = BASE_CURRENCY, equity_anchor: str = EQUITY_ANCHOR,
-                    target: str = EQUITY_TARGET) -> DataFrame:
+def _expand(counted: DataFrame, weights: Column) -> DataFrame:
+    """One output row per (label, weight) struct and occurrence.
+
+    Curr rows count once (exact repeats are removed), every other subtype as often
+    as it occurs.
+    """
+    copies = F.when(F.col("RISK_FACTOR_SUBTYPE") == "Curr", F.lit(1)).otherwise(F.col("_N"))
+    return counted.select(*COMMON_COLUMNS, F.inline(F.flatten(F.array_repeat(weights, copies.cast("int")))))
+
+
+def _weight(label: Column, weight: Column) -> Column:
+    return F.array(F.struct(label.cast("string").alias("ES_SENSITIVITY_NAME"), weight.cast("double").alias("SHOCK_FACTOR")))
+
+
+def anchored_weights(counted: DataFrame, base: str = BASE_CURRENCY, equity_anchor: str = EQUITY_ANCHOR,
+                     target: str = EQUITY_TARGET) -> DataFrame:
     """Curr and PE rows weighted against their scenario's anchor.
 
     Each row appears once per distinct anchor value of its scenario (two CAD
     values double a scenario's currency rows), or once without an anchor. Rows
     with a null scenario name or type find no anchor.
     """
-    rows = anchor_rows(eligible)
-    table = anchors(rows, base, equity_anchor)
-    joined = rows.join(table, [*SCENARIO_KEYS, "RISK_FACTOR_SUBTYPE"], "left")
-    return joined.select(
-        *COMMON_COLUMNS,
-        F.lit(None).cast("string").alias("ES_SENSITIVITY_NAME"),
-        anchored_factor(base, target).cast("double").alias("SHOCK_FACTOR"),
-    )
+    rows = counted.where(F.col("RISK_FACTOR_SUBTYPE").isin("Curr", "PE"))
+    joined = rows.join(anchors(rows, base, equity_anchor), [*SCENARIO_KEYS, "RISK_FACTOR_SUBTYPE"], "left")
+    return _expand(joined, _weight(F.lit(None), anchored_factor(base, target)))
+
+
+def anchored_shocks(eligible: DataFrame, base: str = BASE_CURRENCY, equity_anchor: str = EQUITY_ANCHOR,
+                    target: str = EQUITY_TARGET, materialize: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    counted = counted_rows(eligible)
+    if materialize is not None:
+        counted = materialize(counted)
+    return anchored_weights(counted, base, equity_anchor, target)
 
 
-def currency_shock_rebase(eligible: DataFrame, base: str = BASE_CURRENCY) -> DataFrame:
-    return anchored_shocks(eligible.where(F.col("RISK_FACTOR_SUBTYPE") == "Curr"), base=base)
+def currency_shock_rebase(eligible: DataFrame, base: str = BASE_CURRENCY,
+                          materialize: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    return anchored_shocks(eligible.where(F.col("RISK_FACTOR_SUBTYPE") == "Curr"), base=base, materialize=materialize)
 
 
-def equity_overlay(eligible: DataFrame, anchor: str = EQUITY_ANCHOR, target: str = EQUITY_TARGET) -> DataFrame:
-    return anchored_shocks(eligible.where(F.col("RISK_FACTOR_SUBTYPE") == "PE"), equity_anchor=anchor, target=target)
+def equity_overlay(eligible: DataFrame, anchor: str = EQUITY_ANCHOR, target: str = EQUITY_TARGET,
+                   materialize: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    return anchored_shocks(eligible.where(F.col("RISK_FACTOR_SUBTYPE") == "PE"), equity_anchor=anchor, target=target,
+                           materialize=materialize)
 
 
 # ---------------------------------------------------------------- unified and consolidated
 
 
-def unified_shocks(eligible: DataFrame) -> DataFrame:
-    """Every eligible shock on standard sensitivities: RF buckets, spreads, Curr and PE."""
-    return (
-        rf_shock_buckets(eligible)
-        .unionByName(spread_shock_weights(eligible))
-        .unionByName(anchored_shocks(eligible))
-        .select(*WEIGHTED_COLUMNS)
+def unified_shocks(eligible: DataFrame, materialize: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Every eligible shock on standard sensitivities: RF buckets, spreads, Curr and PE.
+
+    The eligible rows are aggregated once; the rate and spread weights are computed
+    on that aggregate without a join, and only the Curr and PE rows meet the anchor
+    table, which is derived from the same aggregate. The aggregate is read three
+    times (rate and spread rows, anchored rows, anchor table); ``materialize``
+    (for example a reliable checkpoint) is applied to it first so the feeds behind
+    it are computed once instead of once per read.
+    """
+    counted = counted_rows(eligible)
+    if materialize is not None:
+        counted = materialize(counted)
+    st, s = F.col("RISK_FACTOR_SUBTYPE"), F.col("NORMALIZED_BPS_SHOCK")
+    label, weight = spread_weights(s, st)
+    direct = _expand(
+        counted.where(st.isin("RF", "SS", "CS")),
+        F.when(st == "RF", rate_buckets(s, F.col("TENOR"))).otherwise(_weight(label, weight)),
     )
+    return direct.unionByName(anchored_weights(counted)).select(*WEIGHTED_COLUMNS)
 
 
 def consolidated_shocks(unified: DataFrame, by_scenario: bool = False) -> DataFrame:

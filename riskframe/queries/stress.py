@@ -17,6 +17,7 @@ from riskframe.operators import quality
 from riskframe.plans import factors, shocks
 from riskframe.plans import dv01 as dv01plan
 from riskframe.plans.audit import RunContext, Target, write_audited
+from riskframe.sources.sinks import shared_dir
 from riskframe.sources.tables import TableSet
 
 
@@ -92,24 +93,38 @@ def spread_shock_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shocks.spread_shock_weights(ShockInputs(spark, tables_dir).eligible())
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved in the session's checkpoint folder, lineage cut.
+
+    Used where a plan reads one intermediate several times: the saved copy survives
+    a lost executor, and the inputs behind it are not recomputed per read.
+    """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint(eager=True)
+
+
 def currency_shock_rebase(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return shocks.currency_shock_rebase(ShockInputs(spark, tables_dir).eligible())
+    return shocks.currency_shock_rebase(ShockInputs(spark, tables_dir).eligible(), materialize=checkpointed)
 
 
 def equity_overlay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return shocks.equity_overlay(ShockInputs(spark, tables_dir).eligible())
+    return shocks.equity_overlay(ShockInputs(spark, tables_dir).eligible(), materialize=checkpointed)
 
 
 def unified_shocks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return shocks.unified_shocks(ShockInputs(spark, tables_dir).eligible())
+    return shocks.unified_shocks(ShockInputs(spark, tables_dir).eligible(), materialize=checkpointed)
 
 
 def consolidated_shocks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return shocks.consolidated_shocks(shocks.unified_shocks(ShockInputs(spark, tables_dir).eligible()))
+    unified = shocks.unified_shocks(ShockInputs(spark, tables_dir).eligible(), materialize=checkpointed)
+    return shocks.consolidated_shocks(unified)
 
 
 def consolidated_shocks_by_scenario(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return shocks.consolidated_shocks(shocks.unified_shocks(ShockInputs(spark, tables_dir).eligible()), by_scenario=True)
+    unified = shocks.unified_shocks(ShockInputs(spark, tables_dir).eligible(), materialize=checkpointed)
+    return shocks.consolidated_shocks(unified, by_scenario=True)
 
 
 def scenario_anchor_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -105,8 +105,8 @@ def same_month_end(c: str | Column) -> Column:
 
 
 def tenor_months(label: str | Column) -> Column:
-    """Months of a tenor label such as ``003M`` (digits followed by M)."""
-    return F.regexp_extract(_col(label), r"^(\d+)M$", 1).cast("int")
+    """Months of a tenor label such as ``003M`` (digits followed by M); null for any other text."""
+    return F.regexp_extract(_col(label), r"^(\d+)M$", 1).try_cast("int")
 
 
 def tenor_to_years(label: str | Column) -> Column:

@@ -196,6 +196,11 @@ def dv01_by_portfolio_tenor(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.dv01_by_portfolio_tenor(_partial(spark, tables_dir))
 
 
+def dv01_month_over_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """After-tax DV01 change per portfolio and tenor between consecutive report dates."""
+    return reports.dv01_month_over_month(_partial(spark, tables_dir))
+
+
 def dv01_by_holding(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.dv01_by_holding(_partial(spark, tables_dir))
 

@@ -191,6 +191,25 @@ SELECT REPORT_DATE, LOWEST_LEVEL_PORTFOLIO_NAME, TENOR_CD, sum(SUM_PARTIAL_DV01)
     CAST(count(*) AS BIGINT) AS ROWS, CAST(count(*) FILTER (WHERE SUM_PARTIAL_DV01 IS NULL) AS BIGINT) AS NULL_ROWS
 FROM result GROUP BY ALL"""
 
+# A key missing on one of two consecutive report dates counts as zero there.
+DV01_MONTH_OVER_MONTH = f"""{_PARTIAL},
+key_totals AS (SELECT REPORT_DATE, LOWEST_LEVEL_PORTFOLIO_NAME AS P, TENOR_CD AS T, sum(SUM_PARTIAL_DV01) AS DV01
+    FROM result GROUP BY ALL),
+steps AS (SELECT d AS REPORT_DATE, (SELECT max(REPORT_DATE) FROM key_totals WHERE REPORT_DATE < d) AS PREV
+    FROM (SELECT DISTINCT REPORT_DATE AS d FROM key_totals)),
+later AS (SELECT t.*, s.PREV FROM key_totals t JOIN steps s USING (REPORT_DATE) WHERE s.PREV IS NOT NULL),
+earlier AS (SELECT t.*, s.REPORT_DATE AS NEXT FROM key_totals t JOIN steps s ON t.REPORT_DATE = s.PREV)
+SELECT coalesce(l.REPORT_DATE, e.NEXT) AS REPORT_DATE, coalesce(l.PREV, e.REPORT_DATE) AS PREV_REPORT_DATE,
+    coalesce(l.P, e.P) AS LOWEST_LEVEL_PORTFOLIO_NAME, coalesce(l.T, e.T) AS TENOR_CD,
+    CASE WHEN l.REPORT_DATE IS NULL THEN 0.0 ELSE l.DV01 END AS DV01,
+    CASE WHEN e.REPORT_DATE IS NULL THEN 0.0 ELSE e.DV01 END AS PREV_DV01,
+    (CASE WHEN l.REPORT_DATE IS NULL THEN 0.0 ELSE l.DV01 END) - (CASE WHEN e.REPORT_DATE IS NULL THEN 0.0 ELSE e.DV01 END)
+        AS DV01_CHANGE,
+    CASE WHEN l.REPORT_DATE IS NOT NULL AND e.REPORT_DATE IS NOT NULL THEN 'held'
+         WHEN l.REPORT_DATE IS NOT NULL THEN 'new' ELSE 'gone' END AS CHANGE_KIND
+FROM later l FULL OUTER JOIN earlier e
+    ON l.REPORT_DATE = e.NEXT AND l.P IS NOT DISTINCT FROM e.P AND l.T IS NOT DISTINCT FROM e.T"""
+
 DV01_BY_HOLDING = f"""{_PARTIAL}
 SELECT REPORT_DATE, ASSET_HOLDING, SECURITY_CURRENCY, sum(TOTAL_DV01) AS TOTAL_DV01,
     sum(SUM_PARTIAL_DV01) AS SUM_PARTIAL_DV01
@@ -246,6 +265,7 @@ SQL = {
     "report_dates": REPORT_DATES,
     "dv01_tenor_matrix": DV01_TENOR_MATRIX,
     "dv01_by_portfolio_tenor": DV01_BY_PORTFOLIO_TENOR,
+    "dv01_month_over_month": DV01_MONTH_OVER_MONTH,
     "dv01_by_holding": DV01_BY_HOLDING,
     "dv01_by_feed": DV01_BY_FEED,
     "streaming_fx_restatements": STREAMING_FX_RESTATEMENTS,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.columns import compact_key, first_match, tenor_to_years
 from riskframe.operators.lookups import keep_preferred, top_per_key
 from riskframe.operators.reshape import unpivot_tenors
-from riskframe.plans import shocks
+from riskframe.plans import reports, shocks
 from riskframe.queries.stress import rate_shock_pnl
 from riskframe.sources.tables import latest_snapshot
 
@@ -262,3 +262,34 @@ def test_rate_buckets_keep_the_shock_size(spark, shock):
     nodes = [50 if "50bps" in p.ES_SENSITIVITY_NAME else 100 for p in parts]
     # The weighted nodes add back up to the shock size.
     assert sum(n * p.SHOCK_FACTOR for n, p in zip(nodes, parts)) == pytest.approx(abs(shock))
+
+
+# ---------------------------------------------------------------- month over month
+
+
+def test_dv01_month_over_month_matches_brute_force(spark):
+    d1, d2, d3 = dt.date(2026, 1, 31), dt.date(2026, 2, 28), dt.date(2026, 4, 30)
+    rows = [
+        (d1, "P1", 2.0, 10.0), (d1, "P1", 2.0, 5.0), (d1, "P2", 5.0, 1.0), (d1, None, 2.0, 4.0),
+        (d2, "P1", 2.0, 12.0), (d2, None, 2.0, 1.0), (d2, "P3", 5.0, None), (d2, "P3", 5.0, 2.0),
+        (d3, "P3", 5.0, None), (d3, "P1", 2.0, 12.0),
+    ]
+    partial = spark.createDataFrame(
+        rows, "REPORT_DATE date, LOWEST_LEVEL_PORTFOLIO_NAME string, TENOR_CD double, SUM_PARTIAL_DV01 double"
+    )
+    got = rows_of(reports.dv01_month_over_month(partial))
+    totals = defaultdict(list)
+    for d, p, t, v in rows:
+        totals[(d, p, t)].append(v)
+    total = {k: (sum(x for x in v if x is not None) if any(x is not None for x in v) else None) for k, v in totals.items()}
+    dates = sorted({d for d, _, _, _ in rows})
+    want = Counter()
+    for prev, cur in zip(dates, dates[1:]):
+        keys = {k[1:] for k in total if k[0] in (prev, cur)}
+        for p, t in keys:
+            now, before = (cur, p, t) in total, (prev, p, t) in total
+            a = total[(cur, p, t)] if now else 0.0
+            b = total[(prev, p, t)] if before else 0.0
+            kind = "held" if now and before else ("new" if now else "gone")
+            want[(cur, prev, p, t, a, b, None if a is None or b is None else a - b, kind)] += 1
+    assert approx_counter(got) == approx_counter(want)

@@ -7,7 +7,7 @@ Rates are base-currency units per unit of the currency.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import FX_DATE_FORMAT, clean_code, date_expr
@@ -69,3 +69,34 @@ def fx_rate_gaps(restated: DataFrame) -> DataFrame:
     ).where((F.col("MISSING_DATE") >= F.col("_lo")) & (F.col("MISSING_DATE") <= F.col("_hi")))
     have = restated.select("FX_CURRENCY", F.col("FX_DATE").alias("MISSING_DATE"))
     return candidates.select("FX_CURRENCY", "MISSING_DATE").join(have, ["FX_CURRENCY", "MISSING_DATE"], "left_anti")
+
+
+def restatement_log(fx: DataFrame, **clean_kw) -> DataFrame:
+    """Per (currency, month-end date), every load that carried it, with the load that replaced it.
+
+    One row per (``FX_CURRENCY``, ``FX_DATE``, ``INGESTION_TS``): the load's rate
+    (the greatest if the load repeats the key), its row count, the next load that
+    carries the same key (``REPLACED_BY_TS``, ``REPLACED_BY_RATE``; null for the
+    rate in force), and ``RESTATED`` when that next load changed the rate.
+    Unreadable dates are dropped.
+
+    Rows are first reduced to one per key and load; the window that finds the next
+    load then holds one row per load that carried the key (a month end appears in
+    a handful of monthly fetches), however many rows each load has.
+    """
+    clean = clean_fx(fx, **clean_kw).where(F.col("FX_DATE").isNotNull())
+    keys = ["FX_CURRENCY", "FX_DATE"]
+    per_load = clean.groupBy(*keys, "INGESTION_TS").agg(
+        F.max("FX_RATE").alias("FX_RATE"), F.count(F.lit(1)).alias("LOAD_ROWS")
+    )
+    nxt = Window.partitionBy(*keys).orderBy(F.col("INGESTION_TS").asc_nulls_first())
+    out = per_load.select(
+        *keys, "INGESTION_TS", "FX_RATE", "LOAD_ROWS",
+        F.lead("INGESTION_TS").over(nxt).alias("REPLACED_BY_TS"),
+        F.lead("FX_RATE").over(nxt).alias("REPLACED_BY_RATE"),
+        F.lead(F.lit(True)).over(nxt).alias("_HAS_NEXT"),
+    )
+    return out.select(
+        *keys, "INGESTION_TS", "FX_RATE", "LOAD_ROWS", "REPLACED_BY_TS", "REPLACED_BY_RATE",
+        (F.coalesce(F.col("_HAS_NEXT"), F.lit(False)) & ~F.col("FX_RATE").eqNullSafe(F.col("REPLACED_BY_RATE"))).alias("RESTATED"),
+    )

@@ -253,6 +253,11 @@ def unified_shocks(eligible: DataFrame, materialize: Callable[[DataFrame], DataF
     counted = counted_rows(eligible)
     if materialize is not None:
         counted = materialize(counted)
+    return weighted_rows(counted)
+
+
+def weighted_rows(counted: DataFrame) -> DataFrame:
+    """The unified shock rows from the counted eligible rows."""
     st, s = F.col("RISK_FACTOR_SUBTYPE"), F.col("NORMALIZED_BPS_SHOCK")
     label, weight = spread_weights(s, st)
     direct = _expand(
@@ -262,6 +267,41 @@ def unified_shocks(eligible: DataFrame, materialize: Callable[[DataFrame], DataF
     return direct.unionByName(anchored_weights(counted)).select(*WEIGHTED_COLUMNS)
 
 
+def weight_reconciliation(eligible: DataFrame, materialize: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Per scenario and bucketed subtype (RF, SS, CS): raw shock size against the size the weights carry.
+
+    ``RAW_BPS`` is the sum of absolute basis-point shocks of the eligible rows
+    (repeats counted); ``WEIGHTED_BPS`` is the sum over the unified rows of weight
+    times the bucket's size in bp (its node for RF, the unit for SS and CS).
+    ``DIFF_BPS`` is their difference, zero when the split keeps the total. Rows
+    with a null shock count in ``NULL_SHOCK_ROWS`` and add to neither sum.
+    """
+    keys = [*SCENARIO_KEYS, "RISK_FACTOR_SUBTYPE"]
+    counted = counted_rows(eligible.where(F.col("RISK_FACTOR_SUBTYPE").isin("RF", "SS", "CS")))
+    if materialize is not None:
+        counted = materialize(counted)
+    s = F.col("NORMALIZED_BPS_SHOCK")
+    raw = counted.groupBy(*keys).agg(
+        F.sum(F.abs(s) * F.col("_N")).alias("RAW_BPS"),
+        F.sum("_N").alias("SHOCK_ROWS"),
+        F.sum(F.when(s.isNull(), F.col("_N")).otherwise(F.lit(0))).alias("NULL_SHOCK_ROWS"),
+    )
+    size = F.regexp_extract("ES_SENSITIVITY_NAME", r"(\d+)bps", 1).try_cast("double")
+    carried = weighted_rows(counted).groupBy(*[F.col(k).alias(f"_W_{k}") for k in keys]).agg(
+        F.sum(F.col("SHOCK_FACTOR") * size).alias("WEIGHTED_BPS"),
+        F.count(F.lit(1)).alias("WEIGHTED_ROWS"),
+    )
+    cond = None
+    for k in keys:
+        term = F.col(k).eqNullSafe(F.col(f"_W_{k}"))
+        cond = term if cond is None else cond & term
+    joined = raw.join(carried, cond, "left")
+    return joined.select(
+        *keys, "SHOCK_ROWS", "NULL_SHOCK_ROWS", "WEIGHTED_ROWS", "RAW_BPS", "WEIGHTED_BPS",
+        (F.col("RAW_BPS") - F.col("WEIGHTED_BPS")).alias("DIFF_BPS"),
+    )
+
+
 def consolidated_shocks(unified: DataFrame, by_scenario: bool = False) -> DataFrame:
     """Sum of ``SHOCK_FACTOR`` per standard sensitivity (and per scenario if asked)."""
     keys = [*SCENARIO_KEYS, *SENSITIVITY_KEYS] if by_scenario else list(SENSITIVITY_KEYS)

@@ -112,6 +112,11 @@ def restated_fx_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fxplan.restated_fx_rates(TableSet(spark, tables_dir).read("fx_rates_raw"))
 
 
+def fx_restatement_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fetched rate per currency and month end, with the fetch that replaced it."""
+    return fxplan.restatement_log(TableSet(spark, tables_dir).read("fx_rates_raw"))
+
+
 def fx_rate_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fxplan.fx_rate_gaps(fxplan.restated_fx_rates(TableSet(spark, tables_dir).read("fx_rates_raw")))
 

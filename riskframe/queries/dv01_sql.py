@@ -120,6 +120,24 @@ LATEST_TAX_RATES = f"WITH {_LOOKUPS} SELECT * FROM tax"
 
 RESTATED_FX_RATES = f"WITH {_LOOKUPS} SELECT * FROM fx"
 
+# Each load's rate per key (greatest on repeats), then the next load carrying the key.
+FX_RESTATEMENT_LOG = f"""WITH {_LOOKUPS},
+per_load AS (
+    SELECT FX_CURRENCY, FX_DATE, INGESTION_TS, max(FX_RATE) AS FX_RATE, CAST(count(*) AS BIGINT) AS LOAD_ROWS
+    FROM fx_clean WHERE FX_DATE IS NOT NULL GROUP BY ALL
+),
+logged AS (
+    SELECT *,
+        lead(INGESTION_TS) OVER w AS REPLACED_BY_TS,
+        lead(FX_RATE) OVER w AS REPLACED_BY_RATE,
+        lead(1) OVER w AS HAS_NEXT
+    FROM per_load
+    WINDOW w AS (PARTITION BY FX_CURRENCY, FX_DATE ORDER BY INGESTION_TS ASC NULLS FIRST)
+)
+SELECT FX_CURRENCY, FX_DATE, INGESTION_TS, FX_RATE, LOAD_ROWS, REPLACED_BY_TS, REPLACED_BY_RATE,
+    HAS_NEXT IS NOT NULL AND FX_RATE IS DISTINCT FROM REPLACED_BY_RATE AS RESTATED
+FROM logged"""
+
 LATEST_FX_RATES = r"""
 WITH clean AS (
     SELECT upper(trim(CODE)) AS FX_CURRENCY, CAST(try_strptime(DATE, '%d-%b-%y') AS DATE) AS FX_DATE,
@@ -266,6 +284,7 @@ SQL = {
     "dv01_tenor_matrix": DV01_TENOR_MATRIX,
     "dv01_by_portfolio_tenor": DV01_BY_PORTFOLIO_TENOR,
     "dv01_month_over_month": DV01_MONTH_OVER_MONTH,
+    "fx_restatement_log": FX_RESTATEMENT_LOG,
     "dv01_by_holding": DV01_BY_HOLDING,
     "dv01_by_feed": DV01_BY_FEED,
     "streaming_fx_restatements": STREAMING_FX_RESTATEMENTS,

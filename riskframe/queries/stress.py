@@ -127,6 +127,11 @@ def consolidated_shocks_by_scenario(spark: SparkSession, tables_dir: str) -> Dat
     return shocks.consolidated_shocks(unified, by_scenario=True)
 
 
+def shock_weight_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per scenario and bucketed subtype, raw shock size against the size spread over the sensitivities."""
+    return shocks.weight_reconciliation(ShockInputs(spark, tables_dir).eligible(), materialize=checkpointed)
+
+
 def scenario_anchor_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shocks.scenario_anchor_report(ShockInputs(spark, tables_dir).eligible())
 

@@ -235,6 +235,26 @@ SELECT SCENARIO_NAME, SCENARIO_TYPE,
 FROM eligible GROUP BY ALL"""
 
 # Every partial DV01 row paired with every eligible RF shock of its currency and whole-year tenor.
+# Raw absolute shock size against weight times bucket size, per scenario and bucketed subtype.
+SHOCK_WEIGHT_RECONCILIATION = f"""{_SHOCKS},
+raw AS (
+    SELECT SCENARIO_NAME, SCENARIO_TYPE, RISK_FACTOR_SUBTYPE, sum(abs(NORMALIZED_BPS_SHOCK)) AS RAW_BPS,
+        CAST(count(*) AS BIGINT) AS SHOCK_ROWS,
+        CAST(count(*) FILTER (WHERE NORMALIZED_BPS_SHOCK IS NULL) AS BIGINT) AS NULL_SHOCK_ROWS
+    FROM eligible WHERE RISK_FACTOR_SUBTYPE IN ('RF', 'SS', 'CS') GROUP BY ALL
+),
+carried AS (
+    SELECT SCENARIO_NAME, SCENARIO_TYPE, RISK_FACTOR_SUBTYPE,
+        sum(SHOCK_FACTOR * TRY_CAST(regexp_extract(ES_SENSITIVITY_NAME, '(\\d+)bps', 1) AS DOUBLE)) AS WEIGHTED_BPS,
+        CAST(count(*) AS BIGINT) AS WEIGHTED_ROWS
+    FROM unified WHERE RISK_FACTOR_SUBTYPE IN ('RF', 'SS', 'CS') GROUP BY ALL
+)
+SELECT r.SCENARIO_NAME, r.SCENARIO_TYPE, r.RISK_FACTOR_SUBTYPE, r.SHOCK_ROWS, r.NULL_SHOCK_ROWS, c.WEIGHTED_ROWS,
+    r.RAW_BPS, c.WEIGHTED_BPS, r.RAW_BPS - c.WEIGHTED_BPS AS DIFF_BPS
+FROM raw r LEFT JOIN carried c
+    ON r.SCENARIO_NAME IS NOT DISTINCT FROM c.SCENARIO_NAME AND r.SCENARIO_TYPE IS NOT DISTINCT FROM c.SCENARIO_TYPE
+    AND r.RISK_FACTOR_SUBTYPE = c.RISK_FACTOR_SUBTYPE"""
+
 RATE_SHOCK_PNL_ESTIMATE = (
     _PARTIAL
     + ", "
@@ -255,6 +275,7 @@ FROM curated"""
 STREAMING_CONSOLIDATED_SHOCKS = CONSOLIDATED_SHOCKS
 
 SQL = {
+    "shock_weight_reconciliation": SHOCK_WEIGHT_RECONCILIATION,
     "preferred_country_currency": PREFERRED_COUNTRY_CURRENCY,
     "current_factor_versions": CURRENT_FACTOR_VERSIONS,
     "classified_risk_factors": CLASSIFIED_RISK_FACTORS,

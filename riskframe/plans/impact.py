@@ -117,31 +117,77 @@ def asset_group_subset(impact: DataFrame, groups: Sequence[str] = SUBSET_ASSET_G
     return impact.where(F.col("ADJUSTED_ASSET_GROUP").isin(*groups))
 
 
-def impact_by_segment(impact: DataFrame) -> DataFrame:
-    sums = impact.groupBy("ES_SEGMENT_NAME", "ADJUSTED_ASSET_GROUP").agg(
+def pair_totals(pnl_latest: DataFrame, details_newest: DataFrame, rules: SegmentRules = DEFAULT_SEGMENT_RULES,
+                with_fx: str = WITH_FX_SCENARIO, without_fx: str = NO_FX_SCENARIO) -> DataFrame:
+    """Sums over the asset-impact rows per (segment, asset group, portfolio), without forming the pairs.
+
+    Every with-FX row of a portfolio pairs with each of its ``n`` without-FX rows,
+    and every pair repeats once per detail row of a segment (``d``), so a sum over
+    the impact rows is a product of per-side totals: with ``m`` with-FX rows,
+    ``sum(with) = d * n * sum(a)``, ``sum(without) = d * m * sum(b)`` and, over
+    pairs where both amounts are known, ``sum(with - without) = d * (nb * sum(a) - na * sum(b))``
+    with ``na``, ``nb`` the known amounts per side. Each side is aggregated per
+    portfolio before the join, so a portfolio with many rows on both sides joins
+    one row per side instead of producing ``m * n`` pairs; the sums skip nulls and
+    stay null when nothing is summed, as the row-wise sums would.
+    """
+    imv, pnl = F.col("INITIAL_MARKET_VALUE").cast("double"), F.col("PNL_AMT").cast("double")
+    a = pnl_latest.where(F.col("SCENARIO_NAME") == with_fx).groupBy("PORTFOLIO_CODE", "ADJUSTED_ASSET_GROUP").agg(
+        F.count(F.lit(1)).alias("_M"),
+        F.sum(imv).alias("_A_IMV"),
+        F.sum(pnl).alias("_A_PNL"),
+        F.count("PNL_AMT").alias("_A_KNOWN"),
+    )
+    b = pnl_latest.where(F.col("SCENARIO_NAME") == without_fx).groupBy("PORTFOLIO_CODE").agg(
+        F.count(F.lit(1)).alias("_N"),
+        F.sum(pnl).alias("_B_PNL"),
+        F.count("PNL_AMT").alias("_B_KNOWN"),
+    )
+    segments = (
+        portfolio_segments(details_newest, rules)
+        .groupBy("PORTFOLIO_CODE", "ES_SEGMENT_NAME")
+        .agg(F.count(F.lit(1)).alias("_D"))
+    )
+    joined = a.join(b, "PORTFOLIO_CODE", "inner").join(segments, "PORTFOLIO_CODE", "inner")
+    d, m, n = F.col("_D"), F.col("_M"), F.col("_N")
+    both_known = (F.col("_A_KNOWN") > 0) & (F.col("_B_KNOWN") > 0)
+    fx = F.col("_B_KNOWN") * F.col("_A_PNL") - F.col("_A_KNOWN") * F.col("_B_PNL")
+    return joined.select(
+        "ES_SEGMENT_NAME", "ADJUSTED_ASSET_GROUP", "PORTFOLIO_CODE",
+        (d * n * F.col("_A_IMV")).alias("INITIAL_MARKET_VALUE"),
+        (d * n * F.col("_A_PNL")).alias("MV_CHANGE_WITH_FX"),
+        (d * m * F.col("_B_PNL")).alias("MV_CHANGE_NO_FX"),
+        F.when(both_known, d * fx).alias("FX_IMPACT"),
+        (d * m * n).alias("ROWS"),
+    )
+
+
+def impact_by_segment(totals: DataFrame) -> DataFrame:
+    """Asset impact per (segment, asset group), from ``pair_totals``."""
+    sums = totals.groupBy("ES_SEGMENT_NAME", "ADJUSTED_ASSET_GROUP").agg(
         F.sum("INITIAL_MARKET_VALUE").alias("INITIAL_MARKET_VALUE"),
         F.sum("MV_CHANGE_WITH_FX").alias("MV_CHANGE_WITH_FX"),
         F.sum("MV_CHANGE_NO_FX").alias("MV_CHANGE_NO_FX"),
         F.sum("FX_IMPACT").alias("FX_IMPACT"),
-        F.count(F.lit(1)).alias("ROWS"),
+        F.sum("ROWS").alias("ROWS"),
     )
     return sums.select(
         "ES_SEGMENT_NAME", "ADJUSTED_ASSET_GROUP", "INITIAL_MARKET_VALUE", "MV_CHANGE_WITH_FX", "MV_CHANGE_NO_FX",
         "FX_IMPACT",
         F.try_divide(F.col("MV_CHANGE_NO_FX") * F.lit(100.0), F.col("INITIAL_MARKET_VALUE")).alias("PCNT_MV_CHANGE_NO_FX"),
-        "ROWS",
+        F.col("ROWS").cast("bigint").alias("ROWS"),
     )
 
 
-def top_fx_portfolios(impact: DataFrame, k: int = 10) -> DataFrame:
-    """Per segment, the ``k`` portfolios with the largest absolute summed FX impact.
+def top_fx_portfolios(totals: DataFrame, k: int = 10) -> DataFrame:
+    """Per segment, the ``k`` portfolios with the largest absolute summed FX impact, from ``pair_totals``.
 
     The window keeps only the first ``k`` rows per segment; Spark applies that
     limit within each partition before the shuffle, so a large segment never
     moves whole.
     """
     sums = (
-        impact.groupBy("ES_SEGMENT_NAME", "PORTFOLIO_CODE")
+        totals.groupBy("ES_SEGMENT_NAME", "PORTFOLIO_CODE")
         .agg(F.sum("FX_IMPACT").alias("FX_IMPACT"))
         .where(F.col("FX_IMPACT").isNotNull())
     )

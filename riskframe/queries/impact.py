@@ -42,11 +42,11 @@ def asset_impact_alda_pe(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def asset_impact_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plan.impact_by_segment(plan.asset_impact(*_inputs(spark, tables_dir)))
+    return plan.impact_by_segment(plan.pair_totals(*_inputs(spark, tables_dir)))
 
 
 def fx_impact_top_portfolios(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plan.top_fx_portfolios(plan.asset_impact(*_inputs(spark, tables_dir)))
+    return plan.top_fx_portfolios(plan.pair_totals(*_inputs(spark, tables_dir)))
 
 
 def unpaired_portfolios(spark: SparkSession, tables_dir: str) -> DataFrame:

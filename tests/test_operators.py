@@ -293,3 +293,61 @@ def test_dv01_month_over_month_matches_brute_force(spark):
             kind = "held" if now and before else ("new" if now else "gone")
             want[(cur, prev, p, t, a, b, None if a is None or b is None else a - b, kind)] += 1
     assert approx_counter(got) == approx_counter(want)
+
+
+# ---------------------------------------------------------------- impact roll-ups
+
+
+def test_impact_rollups_match_sums_over_the_pairs(spark):
+    from riskframe.plans import impact
+
+    a, b = impact.WITH_FX_SCENARIO, impact.NO_FX_SCENARIO
+    day = dt.date(2026, 12, 31)
+    pnl = spark.createDataFrame(
+        [
+            ("P1", a, "RM.L1", "ALDA", day, 1000.0, -150.0), ("P1", a, "RM.L1", "ALDA", day, 500.0, None),
+            ("P1", a, "RM.L1", "Bonds", day, None, -20.0), ("P1", b, "RM.L1", "ALDA", day, 1000.0, -100.0),
+            ("P1", b, "RM.L1", "Bonds", day, 1.0, -7.0), ("P1", b, "RM.L1", "Bonds", day, 1.0, None),
+            ("P2", a, "RM.L1", None, day, 0.0, 5.0), ("P2", b, "RM.L1", None, day, 0.0, None),
+            ("P3", a, "RM.L1", "ALDA", day, 10.0, 1.0), ("P4", b, "RM.L1", "ALDA", day, 10.0, 1.0),
+            ("P5", a, "RM.L1", "Public Equity", day, 50.0, 9.0), ("P5", b, "RM.L1", "Public Equity", day, 50.0, 4.0),
+        ],
+        "PORTFOLIO_CODE string, SCENARIO_NAME string, RISK_MODEL string, ADJUSTED_ASSET_GROUP string, "
+        "ANALYSIS_DATE date, INITIAL_MARKET_VALUE double, PNL_AMT double",
+    )
+    details = spark.createDataFrame(
+        [("P1", "Seg A", "1", "1"), ("P1", "Seg B", "1", "2"), ("P1", "Seg B", "1", "3"), ("P2", None, "2", "1"),
+         ("P3", "Seg A", "3", "1"), ("P4", "Seg A", "4", "1"), ("P5", "Seg A", "5", "1")],
+        "PORTFOLIO_CODE string, TAM_SEGMENT string, LEGAL_ID string, SUBFUND string",
+    )
+    rows = impact.asset_impact(pnl, details).collect()
+    totals = impact.pair_totals(pnl, details)
+
+    def total(values):
+        present = [v for v in values if v is not None]
+        return sum(present) if present else None
+
+    groups = defaultdict(list)
+    for r in rows:
+        groups[(r.ES_SEGMENT_NAME, r.ADJUSTED_ASSET_GROUP)].append(r)
+    want = Counter()
+    for key, members in groups.items():
+        imv, no_fx = total([r.INITIAL_MARKET_VALUE for r in members]), total([r.MV_CHANGE_NO_FX for r in members])
+        pct = None if imv in (None, 0) or no_fx is None else no_fx * 100 / imv
+        want[key + (imv, total([r.MV_CHANGE_WITH_FX for r in members]), no_fx,
+                    total([r.FX_IMPACT for r in members]), pct, len(members))] += 1
+    assert approx_counter(rows_of(impact.impact_by_segment(totals))) == approx_counter(want)
+
+    per_portfolio = defaultdict(list)
+    for r in rows:
+        per_portfolio[(r.ES_SEGMENT_NAME, r.PORTFOLIO_CODE)].append(r.FX_IMPACT)
+    ranked = defaultdict(list)
+    for (seg, code), values in per_portfolio.items():
+        if total(values) is not None:
+            ranked[seg].append((code, total(values)))
+    want_top = Counter()
+    for seg, items in ranked.items():
+        items.sort(key=lambda x: (-abs(x[1]), x[0]))
+        for i, (code, fx) in enumerate(items[:10], start=1):
+            want_top[(seg, code, fx, i)] += 1
+    assert approx_counter(rows_of(impact.top_fx_portfolios(totals))) == approx_counter(want_top)

@@ -118,7 +118,8 @@ def asset_group_subset(impact: DataFrame, groups: Sequence[str] = SUBSET_ASSET_G
 
 
 def pair_totals(pnl_latest: DataFrame, details_newest: DataFrame, rules: SegmentRules = DEFAULT_SEGMENT_RULES,
-                with_fx: str = WITH_FX_SCENARIO, without_fx: str = NO_FX_SCENARIO) -> DataFrame:
+                with_fx: str = WITH_FX_SCENARIO, without_fx: str = NO_FX_SCENARIO,
+                pair_keys: Sequence[str] = ()) -> DataFrame:
     """Sums over the asset-impact rows per (segment, asset group, portfolio), without forming the pairs.
 
     Every with-FX row of a portfolio pairs with each of its ``n`` without-FX rows,
@@ -129,16 +130,19 @@ def pair_totals(pnl_latest: DataFrame, details_newest: DataFrame, rules: Segment
     with ``na``, ``nb`` the known amounts per side. Each side is aggregated per
     portfolio before the join, so a portfolio with many rows on both sides joins
     one row per side instead of producing ``m * n`` pairs; the sums skip nulls and
-    stay null when nothing is summed, as the row-wise sums would.
+    stay null when nothing is summed, as the row-wise sums would. ``pair_keys``
+    (such as the load stamp) must also be equal for two rows to pair, and lead
+    the output columns.
     """
+    extra = list(pair_keys)
     imv, pnl = F.col("INITIAL_MARKET_VALUE").cast("double"), F.col("PNL_AMT").cast("double")
-    a = pnl_latest.where(F.col("SCENARIO_NAME") == with_fx).groupBy("PORTFOLIO_CODE", "ADJUSTED_ASSET_GROUP").agg(
+    a = pnl_latest.where(F.col("SCENARIO_NAME") == with_fx).groupBy(*extra, "PORTFOLIO_CODE", "ADJUSTED_ASSET_GROUP").agg(
         F.count(F.lit(1)).alias("_M"),
         F.sum(imv).alias("_A_IMV"),
         F.sum(pnl).alias("_A_PNL"),
         F.count("PNL_AMT").alias("_A_KNOWN"),
     )
-    b = pnl_latest.where(F.col("SCENARIO_NAME") == without_fx).groupBy("PORTFOLIO_CODE").agg(
+    b = pnl_latest.where(F.col("SCENARIO_NAME") == without_fx).groupBy(*extra, "PORTFOLIO_CODE").agg(
         F.count(F.lit(1)).alias("_N"),
         F.sum(pnl).alias("_B_PNL"),
         F.count("PNL_AMT").alias("_B_KNOWN"),
@@ -148,12 +152,12 @@ def pair_totals(pnl_latest: DataFrame, details_newest: DataFrame, rules: Segment
         .groupBy("PORTFOLIO_CODE", "ES_SEGMENT_NAME")
         .agg(F.count(F.lit(1)).alias("_D"))
     )
-    joined = a.join(b, "PORTFOLIO_CODE", "inner").join(segments, "PORTFOLIO_CODE", "inner")
+    joined = a.join(b, [*extra, "PORTFOLIO_CODE"], "inner").join(segments, "PORTFOLIO_CODE", "inner")
     d, m, n = F.col("_D"), F.col("_M"), F.col("_N")
     both_known = (F.col("_A_KNOWN") > 0) & (F.col("_B_KNOWN") > 0)
     fx = F.col("_B_KNOWN") * F.col("_A_PNL") - F.col("_A_KNOWN") * F.col("_B_PNL")
     return joined.select(
-        "ES_SEGMENT_NAME", "ADJUSTED_ASSET_GROUP", "PORTFOLIO_CODE",
+        *extra, "ES_SEGMENT_NAME", "ADJUSTED_ASSET_GROUP", "PORTFOLIO_CODE",
         (d * n * F.col("_A_IMV")).alias("INITIAL_MARKET_VALUE"),
         (d * n * F.col("_A_PNL")).alias("MV_CHANGE_WITH_FX"),
         (d * m * F.col("_B_PNL")).alias("MV_CHANGE_NO_FX"),
@@ -162,6 +166,30 @@ def pair_totals(pnl_latest: DataFrame, details_newest: DataFrame, rules: Segment
     )
 
 
+def scenario_pnl_history(pnl: DataFrame, names: Sequence[str] = (WITH_FX_SCENARIO, NO_FX_SCENARIO),
+                         risk_model: str = RISK_MODEL) -> DataFrame:
+    """The two runs' P&L rows under one model from every load, each stamped with its load."""
+    return pnl.where(scenario_predicate(names, risk_model))
+
+
+def impact_history(pnl_all_loads: DataFrame, details_newest: DataFrame,
+                   rules: SegmentRules = DEFAULT_SEGMENT_RULES) -> DataFrame:
+    """Asset impact per load, segment, asset group and portfolio, pairing runs within each load.
+
+    Runs pair only inside the load that carried them, so each load gives the
+    result it would have given as the newest one; the percentage change without
+    FX is taken on the summed values. Details are the newest load's, since they
+    carry no validity dates.
+    """
+    totals = pair_totals(scenario_pnl_history(pnl_all_loads), details_newest, rules, pair_keys=["INGESTION_TS"])
+    return totals.select(
+        F.col("INGESTION_TS").alias("LOAD_TS"), "ES_SEGMENT_NAME", "ADJUSTED_ASSET_GROUP", "PORTFOLIO_CODE",
+        "INITIAL_MARKET_VALUE", "MV_CHANGE_WITH_FX", "MV_CHANGE_NO_FX", "FX_IMPACT",
+        F.try_divide(F.col("MV_CHANGE_NO_FX") * F.lit(100.0), F.col("INITIAL_MARKET_VALUE")).alias("PCNT_MV_CHANGE_NO_FX"),
+        F.col("ROWS").cast("bigint").alias("ROWS"),
+    )
+
+
 def impact_by_segment(totals: DataFrame) -> DataFrame:
     """Asset impact per (segment, asset group), from ``pair_totals``."""
     sums = totals.groupBy("ES_SEGMENT_NAME", "ADJUSTED_ASSET_GROUP").agg(

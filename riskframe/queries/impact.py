@@ -49,6 +49,12 @@ def fx_impact_top_portfolios(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.top_fx_portfolios(plan.pair_totals(*_inputs(spark, tables_dir)))
 
 
+def asset_impact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Asset impact per portfolio for every load of the stress P&L, to follow a scenario between runs."""
+    t = TableSet(spark, tables_dir)
+    return plan.impact_history(t.read("scenario_pnl"), t.latest("portfolio_details"))
+
+
 def unpaired_portfolios(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.unpaired_portfolios(*_inputs(spark, tables_dir))
 

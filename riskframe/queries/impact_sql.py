@@ -81,6 +81,24 @@ SELECT PORTFOLIO_CODE, CAST(count(*) AS BIGINT) AS DETAIL_ROWS FROM det GROUP BY
 
 STREAMING_SCENARIO_PAIRS = SCENARIO_PAIRS
 
+# Pairs formed within each load of the P&L (not only the newest), summed per load and portfolio.
+ASSET_IMPACT_HISTORY = f"""{_IMPACT},
+load_pairs AS (
+    SELECT a.*, b.PNL_AMT AS PNL_AMT_NO_FX FROM pnl_kept a JOIN pnl_kept b
+        ON a.PORTFOLIO_CODE = b.PORTFOLIO_CODE AND a.INGESTION_TS = b.INGESTION_TS
+    WHERE a.SCENARIO_NAME = {_WITH_FX} AND b.SCENARIO_NAME = {_NO_FX}
+),
+load_impact AS (
+    SELECT p.INGESTION_TS AS LOAD_TS, s.ES_SEGMENT_NAME, p.ADJUSTED_ASSET_GROUP, p.PORTFOLIO_CODE,
+        CAST(p.INITIAL_MARKET_VALUE AS DOUBLE) AS IMV, CAST(p.PNL_AMT AS DOUBLE) AS W,
+        CAST(p.PNL_AMT_NO_FX AS DOUBLE) AS NF, CAST(p.PNL_AMT - p.PNL_AMT_NO_FX AS DOUBLE) AS FX
+    FROM load_pairs p JOIN seg s ON s.PORTFOLIO_CODE = p.PORTFOLIO_CODE
+)
+SELECT LOAD_TS, ES_SEGMENT_NAME, ADJUSTED_ASSET_GROUP, PORTFOLIO_CODE, sum(IMV) AS INITIAL_MARKET_VALUE,
+    sum(W) AS MV_CHANGE_WITH_FX, sum(NF) AS MV_CHANGE_NO_FX, sum(FX) AS FX_IMPACT,
+    sum(NF) * 100.0 / nullif(sum(IMV), 0.0) AS PCNT_MV_CHANGE_NO_FX, CAST(count(*) AS BIGINT) AS ROWS
+FROM load_impact GROUP BY ALL"""
+
 SQL = {
     "latest_scenario_pnl": LATEST_SCENARIO_PNL,
     "scenario_pairs": SCENARIO_PAIRS,
@@ -92,4 +110,5 @@ SQL = {
     "unpaired_portfolios": UNPAIRED_PORTFOLIOS,
     "portfolio_detail_conflicts": PORTFOLIO_DETAIL_CONFLICTS,
     "streaming_scenario_pairs": STREAMING_SCENARIO_PAIRS,
+    "asset_impact_history": ASSET_IMPACT_HISTORY,
 }

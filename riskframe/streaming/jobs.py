@@ -13,10 +13,15 @@ equals the batch job over the whole table.
 * ``PositionTotals``: streaming aggregation of the wide DV01 sums per load and
   position key; the result keeps only the greatest load seen. A watermark on the
   load stamp lets Spark drop the state of superseded loads and ignore late rows
-  of older loads.
+  of older loads. Spark counts a row as late when its stamp is at or below the
+  watermark, so the watermark trails the newest stamp by ``late_delay`` (one
+  minute by default): rows of the newest load that land in later files still
+  count, while a load stamped more than that before a newer one stops
+  accumulating, which the result never shows anyway.
 * ``ScenarioPairs``: stream-stream join of the with-FX and no-FX rows on
   portfolio and load stamp, so only rows of one load pair; the result keeps the
-  pairs of the greatest load seen, with or without pairs of its own.
+  pairs of the greatest load seen, with or without pairs of its own. Its
+  watermark trails the newest stamp the same way.
 * ``CuratedFactors`` and ``ConsolidatedShocks``: the input rows are landed once
   each, and the result is derived from the newest landed loads, so a newer load
   withdraws what came from a superseded one and a late row of an older load
@@ -45,6 +50,10 @@ from riskframe.streaming.engine import (
 )
 
 LOAD_COL = "INGESTION_TS"
+# How far the watermark trails the newest load stamp. It must be positive: a row
+# stamped exactly at the watermark counts as late, which would drop rows of the
+# newest load that arrive in a later micro-batch than its first rows.
+DEFAULT_LATE_DELAY = "1 minute"
 
 
 class FxRestatements:
@@ -93,7 +102,7 @@ class PositionTotals:
 
     KEYS = ("REPORT_DATE", "PROGRAM_CODE", "LEGAL_ID", "SECURITY_CURRENCY")
 
-    def __init__(self, spark: SparkSession, state_dir: str, late_delay: str = "0 seconds",
+    def __init__(self, spark: SparkSession, state_dir: str, late_delay: str = DEFAULT_LATE_DELAY,
                  options: dv01plan.Dv01Options = dv01plan.FLAGSHIP):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
@@ -121,7 +130,7 @@ class PositionTotals:
 class ScenarioPairs:
     """With-FX and no-FX stress P&L rows of the newest load, paired as they arrive."""
 
-    def __init__(self, spark: SparkSession, state_dir: str, late_delay: str = "0 seconds",
+    def __init__(self, spark: SparkSession, state_dir: str, late_delay: str = DEFAULT_LATE_DELAY,
                  with_fx: str = impact.WITH_FX_SCENARIO, without_fx: str = impact.NO_FX_SCENARIO,
                  risk_model: str = impact.RISK_MODEL):
         self.spark = spark

@@ -14,10 +14,10 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from riskframe.queries import dv01, impact
+from riskframe.queries import dv01, impact, stress
 from riskframe.sources.sinks import new_folder
 from riskframe.streaming.engine import table_stream
-from riskframe.streaming.jobs import FxRestatements, PositionTotals, ScenarioPairs
+from riskframe.streaming.jobs import ConsolidatedShocks, CuratedFactors, FxRestatements, PositionTotals, ScenarioPairs
 from support import tables_dir
 
 
@@ -29,6 +29,11 @@ def rows(df):
     return sorted((tuple(canon(v) for v in r) for r in df.collect()), key=repr)
 
 
+def copy_table(name: str, folder: str) -> None:
+    pq.write_table(pq.read_table(os.path.join(tables_dir("0.001"), f"{name}.parquet")),
+                   os.path.join(folder, f"{name}.parquet"))
+
+
 def split_table(name: str, folder: str) -> str:
     """Write ``name`` of the smallest tables as two halves; return the second half's path, not yet landed."""
     table = pq.read_table(os.path.join(tables_dir("0.001"), f"{name}.parquet"))
@@ -74,3 +79,40 @@ def test_resumed_stream_equals_batch(spark, table):
     # Nothing new has landed: processing again changes nothing.
     resumed.process(table_stream(spark, folder, table))
     assert rows(resumed.result()) == expected
+
+
+def test_resumed_curated_factors_equal_batch(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    later = split_table("factor_propagation", folder)
+    copy_table("country_currency", folder)
+    state = new_folder(spark, "test_curated_factors")
+    expected = rows(stress.curated_risk_factors(spark, tables_dir("0.001")).select(*CuratedFactors.COLUMNS))
+
+    def run():
+        job = CuratedFactors(spark, state)
+        job.process(table_stream(spark, folder, "factor_propagation"), table_stream(spark, folder, "country_currency"))
+        return job
+
+    run()
+    land(later, folder)
+    assert rows(run().result()) == expected
+
+
+def test_resumed_consolidated_shocks_equal_batch(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    pending = [split_table("market_scenarios", folder), split_table("factor_propagation", folder)]
+    copy_table("factor_scenarios", folder)
+    copy_table("country_currency", folder)
+    state = new_folder(spark, "test_consolidated_shocks")
+    expected = rows(stress.consolidated_shocks(spark, tables_dir("0.001")))
+
+    def run():
+        job = ConsolidatedShocks(spark, state)
+        job.process(*[table_stream(spark, folder, t)
+                      for t in ("market_scenarios", "factor_scenarios", "factor_propagation", "country_currency")])
+        return job
+
+    run()
+    for path in pending:
+        land(path, folder)
+    assert rows(run().result()) == expected

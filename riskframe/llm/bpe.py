@@ -18,7 +18,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from riskframe.llm.common import slices, spread
+from riskframe.llm.common import slices, spread, text_bytes
 from riskframe.llm.tokens import WordEncoder
 
 # The split pattern of the byte-level vocabularies with 50,256 ranks.
@@ -52,8 +52,8 @@ class MergeReplay:
         self.split = regex.compile(pattern)
         self.words = WordEncoder(self._encode_words)
 
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        matches = [self.split.findall(w) for w in words]
+    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        matches = [self.split.findall(w.decode()) for w in words]
         distinct = dict.fromkeys(m for found in matches for m in found)
         ids, lengths = self.replay([m.encode() for m in distinct])
         starts = np.cumsum(lengths) - lengths
@@ -114,10 +114,6 @@ class MergeReplay:
         kept = np.concatenate([[0], np.cumsum(ids >= 0)])
         return ids[ids >= 0].astype(np.uint32), kept[start_of + sizes] - kept[start_of]
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Flat ids of whole texts and the number of ids of each."""
-        return self.words(texts)
-
     def decode(self, ids: np.ndarray) -> bytes:
         return self.table[spread(self.starts[ids], self.lengths[ids])].tobytes()
 
@@ -139,7 +135,7 @@ def encode_documents(docs: DataFrame, ranks: str, pattern: str = SPLIT_PATTERN)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         replay = _replayer(shared.value, pattern)
         for batch in slices(batches):
-            ids, counts = replay.encode([t or "" for t in batch.column("text").to_pylist()])
+            ids, counts = replay.words(*text_bytes(batch.column("text")))
             parts = np.split(ids, np.cumsum(counts)[:-1])
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"),

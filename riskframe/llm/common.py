@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from riskframe.sources.sinks import new_folder
 
 # Bytes of text that a task turns into Python objects or work arrays at a time.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def saved(df: DataFrame, purpose: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from riskframe.llm.common import groups, saved, slices
+from riskframe.llm.common import groups, saved, slices, spread, text_bytes
 from riskframe.llm.tokens import WordEncoder
 
 PIECES = (
@@ -29,15 +29,24 @@ PIECES = (
 JOINED = 500
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of distinct words. Plain words start with a space and are joined, which saves calls."""
-    lengths = np.zeros(len(words), np.int64)
-    ids: list[np.ndarray] = [np.zeros(0, np.uint32)] * len(words)
-    found = tokenizer.encode_batch_fast(words, add_special_tokens=False)
-    for k, one in enumerate(found):
-        ids[k] = one.ids
-        lengths[k] = len(one.ids)
-    return np.array([i for one in ids for i in one], np.uint32), lengths
+def _encode_words(tokenizer: Tokenizer, sizes: np.ndarray, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of distinct words and their number per word.
+
+    Most words start with a space and end with another character; many of them make one text, as no
+    token crosses their borders. ``sizes`` has the bytes of every token, which tell the words apart.
+    """
+    edge = np.array([w[:1] == b" " and not w[-1:].isspace() and w[-1] < 0x80 for w in words], bool)
+    order = np.concatenate([np.flatnonzero(edge), np.flatnonzero(~edge)])
+    joined = np.flatnonzero(edge)
+    texts = [b"".join(words[i] for i in joined[k : k + JOINED].tolist()) for k in range(0, len(joined), JOINED)]
+    texts += [words[i] for i in np.flatnonzero(~edge).tolist()]
+    found = tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
+    ids = np.concatenate([np.array(one.ids, np.uint32) for one in found])
+    borders = np.cumsum([len(words[i]) for i in order.tolist()])
+    lengths = np.diff(np.searchsorted(np.cumsum(sizes[ids]), borders, "right"), prepend=0)
+    starts = np.cumsum(lengths) - lengths
+    back = np.argsort(order)
+    return ids[spread(starts[back], lengths[back])], lengths[back]
 
 
 @lru_cache(maxsize=2)
@@ -45,7 +54,9 @@ def _encoder(tokenizer_json: str) -> WordEncoder:
     """One per worker, so words stay known between tasks."""
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True
-    return WordEncoder(lambda words: _encode_words(tokenizer, words))
+    # Tokens of a byte-level vocabulary are written with one character for each byte.
+    sizes = np.array([len(tokenizer.id_to_token(i) or "") for i in range(tokenizer.get_vocab_size())], np.int64)
+    return WordEncoder(lambda words: _encode_words(tokenizer, sizes, words))
 
 
 def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
@@ -55,7 +66,7 @@ def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
         for batch in slices(batches):
-            ids, counts = encoder([t or "" for t in batch.column("text").to_pylist()])
+            ids, counts = encoder(*text_bytes(batch.column("text")))
             ends = np.cumsum(counts)
             ids = np.insert(ids, ends, end_id).astype("<u4")
             kind = "<u2" if len(ids) == 0 or ids.max() < 1 << 16 else "<u4"

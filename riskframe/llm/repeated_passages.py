@@ -22,7 +22,7 @@ from riskframe.llm.shingles import mixed, prefix_sums, span_hashes
 from riskframe.llm.suffixes import repeated_starts
 
 GRAM = 32
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 2 << 20
 # Distinct regions of one key that a single shard takes.
 SHARD_REGIONS = 20_000
 _BYTES = mixed(np.arange(256, dtype=np.uint64), 11)

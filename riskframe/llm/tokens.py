@@ -1,26 +1,42 @@
-"""Token ids of whole texts through a dictionary of words already encoded.
+"""Token ids of whole texts through a table of words already encoded.
 
 Natural text repeats its words, so each distinct word is encoded once per worker and a text becomes
-a table look-up. A word starts at a space that follows a character other than white space; there the
-split patterns of byte-level vocabularies always start a new match, so words can be encoded apart.
-Texts with longer runs of white space are encoded whole.
+a table look-up by hash. A word starts at a space that follows a character other than white space:
+the split patterns of byte-level vocabularies always start a new match there, so words can be encoded
+apart. Longer runs of white space lie inside a word.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 
 from riskframe.llm.common import spread
+from riskframe.llm.shingles import mixed, prefix_sums, span_hashes
 
 # Ids that a worker remembers before it starts afresh (a word has about four).
-MAX_IDS = 6_000_000
-_WHOLE = re.compile("\\s |\0")
+MAX_IDS = 5_000_000
+_BYTES = mixed(np.arange(256, dtype=np.uint64), 17)
+_WHITE = np.isin(np.arange(256), [*range(0x09, 0x0E), *range(0x1C, 0x21)])
+# First bytes of the longer characters among which there is white space.
+_MAYBE_WHITE = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 
-# Encodes distinct strings: their ids one after another, and the number of ids of each.
-Encode = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
+# Encodes distinct words: their ids one after another, and the number of ids of each.
+Encode = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
+
+
+def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where words start, every text's own start included."""
+    first = np.zeros(len(data), bool)
+    at = np.flatnonzero(data == 0x20)
+    before = data[at - 1]
+    plain = ~_WHITE[before]
+    longer = np.flatnonzero(before >= 0x80)
+    plain[longer] = ~_MAYBE_WHITE[data[at[longer] - 2]] & ~_MAYBE_WHITE[data[at[longer] - 3]]
+    first[at[plain]] = True
+    first[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
+    return np.flatnonzero(first)
 
 
 class WordEncoder:
@@ -29,35 +45,36 @@ class WordEncoder:
         self._reset()
 
     def _reset(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known: dict[int, int] = {}
         self.ids, self.lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        self.starts = self.lengths
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, hashes: list[int], words: list[bytes]) -> None:
         ids, lengths = self.encode(words)
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.known.update(zip(hashes, range(len(self.known), len(self.known) + len(words))))
         self.ids = np.concatenate([self.ids, ids])
         self.lengths = np.concatenate([self.lengths, lengths])
         self.starts = np.cumsum(self.lengths) - self.lengths
 
-    def __call__(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Flat ids of all texts and the number of ids of each."""
+    def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Flat ids of the texts in ``data`` and the number of ids of each."""
+        if not len(data):
+            return np.zeros(0, np.uint32), np.zeros(len(offsets) - 1, np.int64)
         if len(self.ids) > self.max_ids:
             self._reset()
-        words: list[str] = []
-        ends = [0]
-        for text in texts:
-            if _WHOLE.search(text):
-                words.append(text)
-            elif text:
-                words += text.replace(" ", "\0 ").split("\0")
-            ends.append(len(words))
-        at = np.fromiter((self.known.get(w, -1) for w in words), np.int64, len(words))
+        starts = word_starts(data, offsets)
+        ends = np.append(starts[1:], len(data))
+        hashes, which = np.unique(mixed(span_hashes(prefix_sums(data, _BYTES), starts, ends)), return_inverse=True)
+        listed = hashes.tolist()
+        at = np.array([self.known.get(h, -1) for h in listed], np.int64)
         if (missing := np.flatnonzero(at < 0)).size:
-            new = [words[i] for i in missing.tolist()]
-            self._learn(list(dict.fromkeys(new)))
-            at[missing] = [self.known[w] for w in new]
-        if not len(words):
-            return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
+            place = np.empty(len(hashes), np.int64)
+            place[which] = np.arange(len(which))
+            text = data.tobytes()
+            spans = zip(starts[place[missing]].tolist(), ends[place[missing]].tolist())
+            at[missing] = np.arange(len(self.known), len(self.known) + len(missing))
+            self._learn([listed[i] for i in missing.tolist()], [text[a:b] for a, b in spans])
+        at = at[which]
         lengths = self.lengths[at]
-        before = np.concatenate([[0], np.cumsum(lengths)])[ends]
+        before = np.concatenate([[0], np.cumsum(lengths)])[np.searchsorted(starts, offsets)]
         return self.ids[spread(self.starts[at], lengths)], np.diff(before)

@@ -32,10 +32,10 @@ JOINED = 500
 def _encode_words(tokenizer: Tokenizer, sizes: np.ndarray, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Ids of distinct words and their number per word.
 
-    Most words start with a space and end with another character; many of them make one text, as no
+    Most words start with white space and end with another character; many of them make one text, as no
     token crosses their borders. ``sizes`` has the bytes of every token, which tell the words apart.
     """
-    edge = np.array([w[:1] == b" " and not w[-1:].isspace() and w[-1] < 0x80 for w in words], bool)
+    edge = np.array([w[:1] in (b" ", b"\n") and not w[-1:].isspace() and w[-1] < 0x80 for w in words], bool)
     order = np.concatenate([np.flatnonzero(edge), np.flatnonzero(~edge)])
     joined = np.flatnonzero(edge)
     texts = [b"".join(words[i] for i in joined[k : k + JOINED].tolist()) for k in range(0, len(joined), JOINED)]

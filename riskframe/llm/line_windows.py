@@ -35,7 +35,8 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """``document`` (all columns of ``docs``), ``kept_text``, ``n_lines`` and ``n_removed`` per row.
 
     Lines end at a line feed; blank lines are no part of windows and stay, and spaces at a line's end
-    don't count. The first occurrence is the one with the smallest (doc_id, line). A text with fewer
+    don't count. The first occurrence is the one with the smallest (doc_id, line); a later one that
+    overlaps it, as in a line repeated many times, still loses all its lines. A text with fewer
     filled lines than a window is unchanged, a null text stays null with no lines. Rows that repeat
     both ``doc_id`` and text are one document and get the same result.
     """

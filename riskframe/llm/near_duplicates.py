@@ -11,6 +11,7 @@ long as they stay small, so most texts move once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -69,31 +70,41 @@ def _nodes(sets: DataFrame, trees: int, depth: int) -> DataFrame:
     return rows.join(shared.select("node", "first"), "node")
 
 
+def _around_first(large: DataFrame, leaf_sets: int) -> DataFrame:
+    """(node, doc_id): the sets of large nodes in blocks that all hold the node's first set.
+
+    Trees whose nodes start with the same set share their blocks.
+    """
+    blocks = F.pow(F.lit(2), F.ceil(F.log2(F.col("n") / leaf_sets))).cast("int")
+    block = F.when(F.col("doc_id") == F.col("first"), F.sequence(F.lit(0), blocks - 1)).otherwise(
+        F.array(F.pmod(F.xxhash64("doc_id"), blocks).cast("int")))
+    return large.select("first", "doc_id", blocks.alias("blocks"), F.explode(block).alias("block")).select(
+        F.xxhash64("first", "blocks", "block").alias("node"), "doc_id").distinct()
+
+
 def _leaves(sets: DataFrame, trees: int, depth: int, leaf_sets: int, rounds: int = 8) -> DataFrame:
     """(node, doc_id) with at most about ``leaf_sets`` sets a node: large nodes branch further.
 
-    Sets that still share a node after ``rounds`` more branchings agree on almost every token. They
-    are dealt to blocks, and the node's first set is in each of them, so the blocks stay linked.
+    Copies are often close to their original and less so to each other, so the sets of a large node
+    are also compared with its first one. So are those that still share a node after ``rounds`` more
+    branchings, which agree on almost every token.
     """
     rows = saved(_nodes(sets, trees, depth).drop("first"), "near-nodes")
-    out = None
+    out = []
     for k in range(rounds + 1):
         sizes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first")).where("n > 1")
         rows = rows.join(sizes, "node")
-        small = rows.where(F.col("n") <= leaf_sets).select("node", "doc_id")
-        out = small if out is None else out.unionByName(small)
+        out.append(rows.where(F.col("n") <= leaf_sets).select("node", "doc_id"))
         large = rows.where(F.col("n") > leaf_sets)
-        if k == rounds:
-            blocks = F.ceil(F.col("n") / leaf_sets).cast("int")
-            block = F.when(F.col("doc_id") == F.col("first"), F.sequence(F.lit(0), blocks - 1)).otherwise(
-                F.array(F.pmod(F.xxhash64("doc_id"), blocks).cast("int")))
-            return out.unionByName(large.select("doc_id", "node", F.explode(block).alias("block")).select(
-                F.xxhash64("node", "block", F.lit(1)).alias("node"), "doc_id"))
-        further = large.join(sets.select("doc_id", "tokens"), "doc_id").select(
-            _branch(F.col("node"), F.col("tokens"), 2).alias("node"), "doc_id")
-        rows = saved(further, "near-nodes")
-        if rows.isEmpty():
-            return out
+        if k in (0, rounds):
+            out.append(_around_first(large, leaf_sets))
+        if k < rounds:
+            further = large.join(sets.select("doc_id", "tokens"), "doc_id").select(
+                _branch(F.col("node"), F.col("tokens"), 2).alias("node"), "doc_id")
+            rows = saved(further, "near-nodes")
+            if rows.isEmpty():
+                break
+    return reduce(DataFrame.unionByName, out)
 
 
 def linked(values: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
@@ -164,8 +175,9 @@ def near_duplicate_groups(
     if not (large := placed.where("not small").select("doc_id")).isEmpty():
         compared = compared.unionByName(_leaves(sets.join(large, "doc_id", "left_semi"), trees, depth, leaf_sets))
 
+    # Identifiers grow with the corpus, so the plan for a large table is used at every size.
     links = saved(
-        compared.join(docs.select("doc_id", "text"), "doc_id").repartition("node").sortWithinPartitions("node")
+        compared.hint("merge").join(docs.select("doc_id", "text"), "doc_id").repartition("node").sortWithinPartitions("node")
         .mapInArrow(lambda b: _compared(b, width, percent), "a long, b long"),
         "near-links")
     of_set = components(links)

@@ -1,8 +1,8 @@
 """Data-quality findings as frames, and the thin steps that warn or stop a job.
 
 Each check returns a ``DataFrame`` of findings so it can be reported, joined or
-written like any other result. Raising is a separate step that collects at most a
-bounded sample of findings to the driver.
+written like any other result. Warning and stopping are separate steps that name every
+finding in the log, a partition of them at a time.
 """
 
 from __future__ import annotations
@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger("riskframe.quality")
 
-# How many findings a warning or error message lists.
-SAMPLE_LIMIT = 50
-
 
 class DataQualityError(ValueError):
     """A blocking check failed; the job writes nothing."""
@@ -51,38 +48,47 @@ def unmatched_keys(df: DataFrame, value_col: str, keys: Sequence[str]) -> DataFr
     return df.where(F.col(value_col).isNull()).select(*keys).distinct()
 
 
-def sample_rows(df: DataFrame, limit: int = SAMPLE_LIMIT) -> list[dict]:
-    return [r.asDict() for r in df.limit(limit).collect()]
-
+def name_all(found: DataFrame, message: str, per_line: int = 100) -> int:
+    """Log every row of ``found`` under ``message``, some rows a line, and return their exact number.
 
-def warn_unmatched(df: DataFrame, value_col: str, keys: Sequence[str], source: str) -> list[dict]:
-    """Log a warning listing (a bounded sample of) unmatched keys; rows are kept."""
-    found = sample_rows(unmatched_keys(df, value_col, keys))
-    if found:
-        log.warning("%s lookup: no %s for keys %s%s", source, value_col, found, " (sample)" if len(found) == SAMPLE_LIMIT else "")
-    return found
+    Rows are fetched one partition at a time, so their number is not bounded by the driver's memory.
+    """
+    n, held = 0, []
+    for row in found.toLocalIterator():
+        held.append(row.asDict())
+        n += 1
+        if len(held) == per_line:
+            log.warning("%s: %s", message, held)
+            held = []
+    if held:
+        log.warning("%s: %s", message, held)
+    return n
+
+
+def warn_unmatched(df: DataFrame, value_col: str, keys: Sequence[str], source: str) -> int:
+    """Log every unmatched key of a lookup and their number; rows are kept."""
+    n = name_all(unmatched_keys(df, value_col, keys), f"{source} lookup: no {value_col}")
+    if n:
+        log.warning("%s lookup: %d keys without %s", source, n, value_col)
+    return n
 
 
 def require_matched(df: DataFrame, checks: Mapping[str, Sequence[str]], job: str = "job") -> None:
-    """Raise naming the unmatched keys of every lookup that left a null."""
+    """Stop if any lookup left a null. The log names every unmatched key, the error counts them.
+
+    The error also quotes the first keys of each lookup and says how many more there are.
+    """
     problems = []
     for value_col, keys in checks.items():
-        found = sample_rows(unmatched_keys(df, value_col, keys))
-        if found:
-            problems.append(f"no {value_col} for {found}")
+        found = unmatched_keys(df, value_col, keys)
+        if n := name_all(found, f"{job}: no {value_col}"):
+            quoted = [r.asDict() for r in found.limit(20).collect()]
+            more = f" and {n - len(quoted)} more, all in the log" if n > len(quoted) else ""
+            problems.append(f"{n} keys without {value_col}: {quoted}{more}")
     if problems:
         raise DataQualityError(f"{job}: unmatched lookups: " + "; ".join(problems))
 
 
-def check_grain(before: DataFrame, after: DataFrame, job: str = "job") -> None:
-    """The row count must not change across left lookups; a change means double counting."""
-    n_before, n_after = before.count(), after.count()
-    if n_before != n_after:
-        raise DataQualityError(
-            f"{job}: row count changed across the lookups ({n_before} -> {n_after}); a lookup has repeated keys"
-        )
-
-
 def incomplete_rows(df: DataFrame, measure: str) -> DataFrame:
     """One row: how many rows have a null ``measure`` (``NULL_ROWS``) out of all (``TOTAL_ROWS``)."""
     return df.agg(
@@ -106,3 +112,30 @@ def grain_conflicts(lookup: DataFrame, keys: Sequence[str], value_col: str, coun
         .agg(F.count(F.lit(1)).alias(count_name))
         .where(F.col(count_name) >= 2)
     )
+
+
+# Lookup name -> the column it fills and the columns of its key.
+DV01_LOOKUPS = {
+    "portfolio": ("LOWEST_LEVEL_PORTFOLIO_NAME", ("PROGRAM_CODE", "LEGAL_ID", "SECURITY_CURRENCY")),
+    "tax": ("TAX_RATE", ("LOWEST_LEVEL_PORTFOLIO_NAME",)),
+    "fx": ("FX_RATE", ("REPORT_DATE", "SECURITY_CURRENCY")),
+    "holding": ("ASSET_HOLDING", ("PROGRAM_CODE",)),
+}
+
+
+def lookup_findings(result: DataFrame, lookups: Mapping[str, tuple[str, Sequence[str]]] = DV01_LOOKUPS) -> DataFrame:
+    """One row per lookup and unmatched key, with the number of result rows that lack its value.
+
+    The result is read once: every row yields one finding for each value it lacks.
+    """
+    columns = ("PROGRAM_CODE", "LEGAL_ID", "SECURITY_CURRENCY", "LOWEST_LEVEL_PORTFOLIO_NAME", "REPORT_DATE")
+    kinds = dict(result.dtypes)
+    missing = F.array(*[
+        F.when(F.col(value).isNull(), F.struct(F.lit(name).alias("LOOKUP"), *[
+            (F.col(c) if c in keys else F.lit(None).cast(kinds[c])).alias(c) for c in columns]))
+        for name, (value, keys) in lookups.items()
+    ])
+    return (
+        result.select(F.inline(F.filter(missing, lambda x: x.isNotNull())))
+        .groupBy("LOOKUP", *columns).agg(F.count(F.lit(1)).alias("ROWS"))
+    )

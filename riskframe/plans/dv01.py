@@ -360,12 +360,10 @@ def run_partial_dv01(
     try:
         result = finish(default_fx(before, options), options)
         keys = ["REPORT_DATE", "PROGRAM_CODE", "LEGAL_ID", "SECURITY_CURRENCY", "TENOR_CD"]
-        dupes = result.groupBy(*keys).count().where("count > 1")
-        if not dupes.isEmpty():
-            raise quality.DataQualityError(
-                "partial DV01: row count changed across the lookups; repeated lookup keys: "
-                f"{quality.sample_rows(dupes.drop('count'))}"
-            )
+        doubled = quality.name_all(
+            result.groupBy(*keys).count().where("count > 1"), "partial DV01: a lookup matched this key more than once")
+        if doubled:
+            raise quality.DataQualityError(f"partial DV01: lookups with repeated keys would count {doubled} totals twice")
         checks = {
             "LOWEST_LEVEL_PORTFOLIO_NAME": list(POSITION_KEYS),
             "TAX_RATE": ["LOWEST_LEVEL_PORTFOLIO_NAME"],
@@ -380,9 +378,7 @@ def run_partial_dv01(
         unparsed = fxplan.unparsed_fx_dates(inputs.fx).first().UNPARSED_ROWS
         if unparsed:
             log.warning("partial DV01: %d FX rows have an unreadable date and were dropped", unparsed)
-        filled = quality.sample_rows(defaulted_rates(before, options))
-        if filled:
-            log.warning("partial DV01: FX rate set to 1.0 for %s", filled)
+        quality.name_all(defaulted_rates(before, options), "partial DV01: FX rate set to 1.0")
         quality.warn_incomplete(result, "SUM_PARTIAL_DV01", "partial DV01")
         if run is not None:
             if long_target is not None:

@@ -84,7 +84,8 @@ def classify_risk_factors(current: DataFrame, scenario_type: str = PROPAGATION_S
         {
             "NORMALIZED_BPS_SHOCK": F.col("SCALED_SHOCK") * F.lit(100.0),
             "TENOR": F.when(
-                F.col("RISK_FACTOR_SUBTYPE") == "RF", F.regexp_extract("FACTOR_SUBGROUP_NM", RATE_TENOR_PATTERN, 1)
+                F.col("RISK_FACTOR_SUBTYPE") == "RF",
+                F.coalesce(F.regexp_extract("FACTOR_SUBGROUP_NM", RATE_TENOR_PATTERN, 1), F.lit("")),
             ),
         }
     )
@@ -185,3 +186,10 @@ def unresolved_currencies(curated: DataFrame) -> DataFrame:
 
 def countries_newest(countries: DataFrame) -> DataFrame:
     return latest_snapshot(countries)
+
+
+def attribution(curated: DataFrame) -> DataFrame:
+    """P&L contributions per scenario, subtype and currency; nulls group together and add nothing."""
+    measures = ("FACTOR_PL_CONTRIBUTION_PCT", "BENCHMARK_FACTOR_PL_CONTRIBUTION_PCT", "ACTIVE_FACTOR_PL_CONTRIBUTION_PCT")
+    return curated.groupBy("STRESS_SCENARIO_NM", "RISK_FACTOR_SUBTYPE", "CURRENCY_CODE").agg(
+        F.count(F.lit(1)).alias("FACTORS"), *[F.sum(m).alias(m) for m in measures])

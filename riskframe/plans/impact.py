@@ -252,3 +252,24 @@ def detail_conflicts(details_newest: DataFrame) -> DataFrame:
 
 def details_newest(details: DataFrame) -> DataFrame:
     return latest_snapshot(details)
+
+
+def rank_scenarios(pnl: DataFrame, segments: DataFrame) -> DataFrame:
+    """Sums per (risk model, segment, scenario) over each model's newest load, ranked from the largest loss.
+
+    P&L is summed per portfolio and segment rows are counted before the two meet, so repeats never
+    form pairs. The ranking runs over scenarios, not over portfolios.
+    """
+    newest = pnl.groupBy(F.col("RISK_MODEL").alias("_M")).agg(F.max("INGESTION_TS").alias("_TS"))
+    current = pnl.join(newest, F.col("RISK_MODEL").eqNullSafe(F.col("_M")) & (F.col("INGESTION_TS") == F.col("_TS")))
+    amounts = ("INITIAL_MARKET_VALUE", "PNL_AMT")
+    by_portfolio = current.groupBy("PORTFOLIO_CODE", "RISK_MODEL", "SCENARIO_NAME").agg(*[F.sum(a).alias(a) for a in amounts])
+    counted = segments.groupBy("PORTFOLIO_CODE", "ES_SEGMENT_NAME").agg(F.count(F.lit(1)).alias("_N"))
+    totals = by_portfolio.join(counted, "PORTFOLIO_CODE").groupBy("RISK_MODEL", "ES_SEGMENT_NAME", "SCENARIO_NAME").agg(
+        *[F.sum(F.col(a) * F.col("_N")).alias(a) for a in amounts])
+    order = Window.partitionBy("RISK_MODEL", "ES_SEGMENT_NAME").orderBy(F.round("PNL_AMT", 2).asc_nulls_last())
+    return totals.select(
+        "RISK_MODEL", "ES_SEGMENT_NAME", "SCENARIO_NAME", *amounts,
+        F.try_divide(F.col("PNL_AMT") * 100, F.col("INITIAL_MARKET_VALUE")).alias("PCNT_MV_CHANGE"),
+        F.when(F.col("PNL_AMT").isNotNull(), F.rank().over(order)).alias("LOSS_RANK"),
+    )

@@ -191,14 +191,20 @@ def anchored_factor(base: str = BASE_CURRENCY, target: str = EQUITY_TARGET) -> C
     return F.when(F.col("RISK_FACTOR_SUBTYPE") == "Curr", curr).otherwise(pe)
 
 
-def _expand(counted: DataFrame, weights: Column) -> DataFrame:
-    """One output row per (label, weight) struct and occurrence.
+def shock_rows(eligible: DataFrame) -> DataFrame:
+    """The eligible rows as they are weighted one by one: exact repeats of Curr rows removed, others kept."""
+    is_currency = F.col("RISK_FACTOR_SUBTYPE") == "Curr"
+    rows = eligible.select(*COMMON_COLUMNS)
+    return rows.where(~is_currency).unionByName(rows.where(is_currency).distinct()).withColumn("_N", F.lit(1).cast("long"))
 
-    Curr rows count once (exact repeats are removed), every other subtype as often
-    as it occurs.
+
+def _spread(rows: DataFrame, weights: Column) -> DataFrame:
+    """One output row per (label, weight) struct; ``_COPIES`` says how often it counts.
+
+    Curr rows count once, every other subtype as often as it occurs.
     """
-    copies = F.when(F.col("RISK_FACTOR_SUBTYPE") == "Curr", F.lit(1)).otherwise(F.col("_N"))
-    return counted.select(*COMMON_COLUMNS, F.inline(F.flatten(F.array_repeat(weights, copies.cast("int")))))
+    copies = F.when(F.col("RISK_FACTOR_SUBTYPE") == "Curr", F.lit(1).cast("long")).otherwise(F.col("_N"))
+    return rows.select(*COMMON_COLUMNS, copies.alias("_COPIES"), F.inline(weights))
 
 
 def _weight(label: Column, weight: Column) -> Column:
@@ -215,15 +221,15 @@ def anchored_weights(counted: DataFrame, base: str = BASE_CURRENCY, equity_ancho
     """
     rows = counted.where(F.col("RISK_FACTOR_SUBTYPE").isin("Curr", "PE"))
     joined = rows.join(anchors(rows, base, equity_anchor), [*SCENARIO_KEYS, "RISK_FACTOR_SUBTYPE"], "left")
-    return _expand(joined, _weight(F.lit(None), anchored_factor(base, target)))
+    return _spread(joined, _weight(F.lit(None), anchored_factor(base, target)))
 
 
 def anchored_shocks(eligible: DataFrame, base: str = BASE_CURRENCY, equity_anchor: str = EQUITY_ANCHOR,
                     target: str = EQUITY_TARGET, materialize: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    counted = counted_rows(eligible)
+    rows = shock_rows(eligible)
     if materialize is not None:
-        counted = materialize(counted)
-    return anchored_weights(counted, base, equity_anchor, target)
+        rows = materialize(rows)
+    return anchored_weights(rows, base, equity_anchor, target).drop("_COPIES")
 
 
 def currency_shock_rebase(eligible: DataFrame, base: str = BASE_CURRENCY,
@@ -243,28 +249,32 @@ def equity_overlay(eligible: DataFrame, anchor: str = EQUITY_ANCHOR, target: str
 def unified_shocks(eligible: DataFrame, materialize: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Every eligible shock on standard sensitivities: RF buckets, spreads, Curr and PE.
 
-    The eligible rows are aggregated once; the rate and spread weights are computed
-    on that aggregate without a join, and only the Curr and PE rows meet the anchor
-    table, which is derived from the same aggregate. The aggregate is read three
-    times (rate and spread rows, anchored rows, anchor table); ``materialize``
-    (for example a reliable checkpoint) is applied to it first so the feeds behind
-    it are computed once instead of once per read.
+    Every eligible row is weighted by itself, so a row that repeats often stays spread over the tasks
+    that hold its copies. The rows are read three times (rate and spread rows, anchored rows, anchor
+    table); ``materialize`` (for example a reliable checkpoint) is applied to them first, so the feeds
+    behind them are computed once.
     """
-    counted = counted_rows(eligible)
+    rows = shock_rows(eligible)
     if materialize is not None:
-        counted = materialize(counted)
-    return weighted_rows(counted)
+        rows = materialize(rows)
+    return weighted_rows(rows).drop("_COPIES")
+
+
+def counted_shocks(eligible: DataFrame, materialize: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """The distinct unified shocks with ``_COPIES``, for sums that need no row twice."""
+    counted = counted_rows(eligible)
+    return weighted_rows(counted if materialize is None else materialize(counted))
 
 
 def weighted_rows(counted: DataFrame) -> DataFrame:
-    """The unified shock rows from the counted eligible rows."""
+    """Weighted shocks, with ``_COPIES``, from eligible rows and their counts ``_N``."""
     st, s = F.col("RISK_FACTOR_SUBTYPE"), F.col("NORMALIZED_BPS_SHOCK")
     label, weight = spread_weights(s, st)
-    direct = _expand(
+    direct = _spread(
         counted.where(st.isin("RF", "SS", "CS")),
         F.when(st == "RF", rate_buckets(s, F.col("TENOR"))).otherwise(_weight(label, weight)),
     )
-    return direct.unionByName(anchored_weights(counted)).select(*WEIGHTED_COLUMNS)
+    return direct.unionByName(anchored_weights(counted)).select(*WEIGHTED_COLUMNS, "_COPIES")
 
 
 def weight_reconciliation(eligible: DataFrame, materialize: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
@@ -288,8 +298,8 @@ def weight_reconciliation(eligible: DataFrame, materialize: Callable[[DataFrame]
     )
     size = F.regexp_extract("ES_SENSITIVITY_NAME", r"(\d+)bps", 1).try_cast("double")
     carried = weighted_rows(counted).groupBy(*[F.col(k).alias(f"_W_{k}") for k in keys]).agg(
-        F.sum(F.col("SHOCK_FACTOR") * size).alias("WEIGHTED_BPS"),
-        F.count(F.lit(1)).alias("WEIGHTED_ROWS"),
+        F.sum(F.col("SHOCK_FACTOR") * size * F.col("_COPIES")).alias("WEIGHTED_BPS"),
+        F.sum("_COPIES").alias("WEIGHTED_ROWS"),
     )
     cond = None
     for k in keys:
@@ -303,9 +313,13 @@ def weight_reconciliation(eligible: DataFrame, materialize: Callable[[DataFrame]
 
 
 def consolidated_shocks(unified: DataFrame, by_scenario: bool = False) -> DataFrame:
-    """Sum of ``SHOCK_FACTOR`` per standard sensitivity (and per scenario if asked)."""
+    """Sum of ``SHOCK_FACTOR`` per standard sensitivity (and per scenario if asked).
+
+    Takes unified shocks, or distinct ones with their number in ``_COPIES``.
+    """
     keys = [*SCENARIO_KEYS, *SENSITIVITY_KEYS] if by_scenario else list(SENSITIVITY_KEYS)
-    return unified.groupBy(*keys).agg(F.sum("SHOCK_FACTOR").alias("CONSOLIDATED_SHOCK_FACTOR"))
+    factor = F.col("SHOCK_FACTOR") * F.col("_COPIES") if "_COPIES" in unified.columns else F.col("SHOCK_FACTOR")
+    return unified.groupBy(*keys).agg(F.sum(factor).alias("CONSOLIDATED_SHOCK_FACTOR"))
 
 
 def scenario_anchor_report(eligible: DataFrame, base: str = BASE_CURRENCY, equity_anchor: str = EQUITY_ANCHOR) -> DataFrame:

@@ -8,6 +8,7 @@ lazy ``DataFrame``; nothing runs until the caller acts on it, except where noted
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from riskframe.plans import dv01 as plan
 from riskframe.plans import fx as fxplan
 from riskframe.plans import reports
 from riskframe.plans.audit import RunContext, Target, stamp_ingestion, write_audited
-from riskframe.sources.sinks import new_folder
+from riskframe.sources.sinks import shared_dir
 from riskframe.sources.tables import TableSet
 
 
@@ -51,15 +52,16 @@ def long_dv01_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.long_dv01(TableSet(spark, tables_dir).latest("dv01_raw"), plan.Dv01Options(tenor_label="both"))
 
 
-def long_dv01_partitioned_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+def long_dv01_partitioned_write(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Append the long rows, stamped with one run instant, partitioned by inception date.
 
-    Writes to a new table folder under the shared checkpoint folder and returns the
-    batch read back from storage.
+    ``path`` is the table's folder, by default one under the shared folder that all runs add to.
+    Returns the batch of this run, read back from storage. Each date goes to as few files as its
+    size asks for.
     """
     run = RunContext.now()
-    path = new_folder(spark, "long_dv01")
-    rows = plan.long_dv01(TableSet(spark, tables_dir).latest("dv01_raw"))
+    path = path or f"{shared_dir(spark)}/riskframe/tables/long_dv01"
+    rows = plan.long_dv01(TableSet(spark, tables_dir).latest("dv01_raw")).hint("rebalance", "INCEPTION_DATE")
     written = write_audited(rows, Target("long_dv01", path, ("INCEPTION_DATE",), stamp_ingestion), run)
     stamp = written.select("INGESTION_TS").first()
     back = spark.read.parquet(path)
@@ -202,8 +204,39 @@ def dv01_by_portfolio_tenor(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dv01_month_over_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """After-tax DV01 change per portfolio and tenor between consecutive report dates."""
-    return reports.dv01_month_over_month(_partial(spark, tables_dir))
+    """After-tax DV01 change per portfolio and tenor between consecutive report dates.
+
+    Each report date comes from the load that carried its full month, not from late rows of a later one.
+    """
+    return reports.dv01_month_over_month(reports.full_months(partial_dv01_backfill(spark, tables_dir)))
+
+
+def hedge_dv01_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far bond DV01 offsets liability DV01 per report date, portfolio and tenor."""
+    return reports.hedge_mismatch(_partial(spark, tables_dir))
+
+
+def lookup_findings(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Every unmatched key of the job's lookups with the rows it affects, also appended to a findings table.
+
+    ``path`` is the table's folder, by default one under the shared folder that all runs add to.
+    """
+    run = RunContext.now()
+    path = path or f"{shared_dir(spark)}/riskframe/tables/lookup_findings"
+    found = quality.lookup_findings(_partial(spark, tables_dir))
+    stamp = write_audited(found, Target("lookup_findings", path, stamp=stamp_ingestion), run).select("INGESTION_TS").first()
+    if stamp is None:
+        return found
+    batch = spark.read.schema(found.withColumn("INGESTION_TS", F.lit(None).cast("timestamp")).schema).parquet(path)
+    batch = batch.where(F.col("INGESTION_TS") == stamp.INGESTION_TS).drop("INGESTION_TS")
+    for r in batch.groupBy("LOOKUP").count().collect():
+        quality.log.warning("%s lookup: %d unmatched keys", r.LOOKUP, r["count"])
+    return batch
+
+
+def position_load_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile of every load and feed of the positions, before the monthly job reads them."""
+    return reports.load_quality(TableSet(spark, tables_dir).read("dv01_raw"))
 
 
 def dv01_by_holding(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -220,18 +253,18 @@ def run_monthly_job(spark: SparkSession, tables_dir: str, output_dir: str, run:
     from riskframe.plans import calendar
 
     t = TableSet(spark, tables_dir)
-    if run is None:
-        now = RunContext.now()
+    run = run or RunContext.now()
+    if run.reporting_date is None:
         ctx = calendar.require_date_context(t.read("date_calendar"), t.read("forecast_calendar"),
-                                            int(now.local.strftime("%Y%m%d")))
-        run = RunContext(instant=now.instant, reporting_date=ctx["PREVIOUSQUARTERENDDATE"])
+                                            int(run.local.strftime("%Y%m%d")))
+        run = replace(run, reporting_date=ctx["PREVIOUSQUARTERENDDATE"])
     return plan.run_partial_dv01(
         spark,
         plan.Dv01Inputs.from_tables(t),
         options,
         run,
-        Target("ha_dv01_unpivot", f"{output_dir}/long_dv01", stamp=stamp_ingestion),
-        Target("ear_report_partial_dv01", f"{output_dir}/partial_dv01"),
+        Target("long_dv01", f"{output_dir}/long_dv01", stamp=stamp_ingestion),
+        Target("report_partial_dv01", f"{output_dir}/partial_dv01"),
     )
 
 

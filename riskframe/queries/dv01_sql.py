@@ -209,10 +209,25 @@ SELECT REPORT_DATE, LOWEST_LEVEL_PORTFOLIO_NAME, TENOR_CD, sum(SUM_PARTIAL_DV01)
     CAST(count(*) AS BIGINT) AS ROWS, CAST(count(*) FILTER (WHERE SUM_PARTIAL_DV01 IS NULL) AS BIGINT) AS NULL_ROWS
 FROM result GROUP BY ALL"""
 
+# Every position load computed as its own run, keyed by its stamp.
+_EVERY_LOAD = (
+    "WITH "
+    + _LONG_TEMPLATE.format(pos_filter="", load="INGESTION_TS AS LOAD_TS, ")
+    + f", {_LOOKUPS}, "
+    + _TOTALS_TEMPLATE.format(load="LOAD_TS, ")
+    + ", "
+    + _JOINED_TEMPLATE.format(load="LOAD_TS, ")
+)
+PARTIAL_DV01_BACKFILL = _EVERY_LOAD + " SELECT * FROM result"
+
 # A key missing on one of two consecutive report dates counts as zero there.
-DV01_MONTH_OVER_MONTH = f"""{_PARTIAL},
+# Each date comes from the newest load of the month after it.
+DV01_MONTH_OVER_MONTH = f"""{_EVERY_LOAD},
+own AS (SELECT REPORT_DATE AS d, max(LOAD_TS) AS ts FROM result
+    WHERE last_day(CAST(LOAD_TS AS DATE) - INTERVAL 1 MONTH) = REPORT_DATE GROUP BY 1),
+full_months AS (SELECT r.* FROM result r JOIN own ON r.REPORT_DATE = own.d AND r.LOAD_TS = own.ts),
 key_totals AS (SELECT REPORT_DATE, LOWEST_LEVEL_PORTFOLIO_NAME AS P, TENOR_CD AS T, sum(SUM_PARTIAL_DV01) AS DV01
-    FROM result GROUP BY ALL),
+    FROM full_months GROUP BY ALL),
 steps AS (SELECT d AS REPORT_DATE, (SELECT max(REPORT_DATE) FROM key_totals WHERE REPORT_DATE < d) AS PREV
     FROM (SELECT DISTINCT REPORT_DATE AS d FROM key_totals)),
 later AS (SELECT t.*, s.PREV FROM key_totals t JOIN steps s USING (REPORT_DATE) WHERE s.PREV IS NOT NULL),
@@ -245,17 +260,6 @@ PARTIAL_DV01_NEWEST_FX_LOAD = (
     + f", {_TOTALS}, {_JOINED} SELECT * FROM result"
 )
 
-# Every position load computed as its own run, keyed by its stamp.
-PARTIAL_DV01_BACKFILL = (
-    "WITH "
-    + _LONG_TEMPLATE.format(pos_filter="", load="INGESTION_TS AS LOAD_TS, ")
-    + f", {_LOOKUPS}, "
-    + _TOTALS_TEMPLATE.format(load="LOAD_TS, ")
-    + ", "
-    + _JOINED_TEMPLATE.format(load="LOAD_TS, ")
-    + " SELECT * FROM result"
-)
-
 STREAMING_FX_RESTATEMENTS = RESTATED_FX_RATES
 STREAMING_POSITION_TOTALS = TOTAL_DV01
 

@@ -55,6 +55,12 @@ def asset_impact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.impact_history(t.read("scenario_pnl"), t.latest("portfolio_details"))
 
 
+def stress_scenario_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All scenarios ranked by loss within each reporting segment and risk model."""
+    t = TableSet(spark, tables_dir)
+    return plan.rank_scenarios(t.read("scenario_pnl"), plan.portfolio_segments(t.latest("portfolio_details")))
+
+
 def unpaired_portfolios(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.unpaired_portfolios(*_inputs(spark, tables_dir))
 

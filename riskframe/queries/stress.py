@@ -118,12 +118,12 @@ def unified_shocks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def consolidated_shocks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    unified = shocks.unified_shocks(ShockInputs(spark, tables_dir).eligible(), materialize=checkpointed)
+    unified = shocks.counted_shocks(ShockInputs(spark, tables_dir).eligible(), materialize=checkpointed)
     return shocks.consolidated_shocks(unified)
 
 
 def consolidated_shocks_by_scenario(spark: SparkSession, tables_dir: str) -> DataFrame:
-    unified = shocks.unified_shocks(ShockInputs(spark, tables_dir).eligible(), materialize=checkpointed)
+    unified = shocks.counted_shocks(ShockInputs(spark, tables_dir).eligible(), materialize=checkpointed)
     return shocks.consolidated_shocks(unified, by_scenario=True)
 
 
@@ -136,7 +136,7 @@ def scenario_anchor_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shocks.scenario_anchor_report(ShockInputs(spark, tables_dir).eligible())
 
 
-def rate_shock_pnl(partial: DataFrame, eligible: DataFrame) -> DataFrame:
+def rate_shock_pnl(partial: DataFrame, eligible: DataFrame, salts: int = 16) -> DataFrame:
     """Estimated P&L of each scenario's rate shocks per portfolio: sum of DV01 x shock over pairs.
 
     A partial DV01 row pairs with every eligible RF shock of its currency whose
@@ -161,7 +161,10 @@ def rate_shock_pnl(partial: DataFrame, eligible: DataFrame) -> DataFrame:
         .groupBy("SCENARIO_NAME", "SCENARIO_TYPE", F.col("CURRENCY_CODE").alias("_CCY"), F.col("TENOR").alias("_TENOR"))
         .agg(F.sum("NORMALIZED_BPS_SHOCK").alias("_SH"), F.count(F.lit(1)).alias("_SH_ROWS"))
     )
-    pairs = dv.join(sh, ["_CCY", "_TENOR"], "inner")
+    # Currencies and tenors are few, so each pair of them is spread over ``salts`` tasks.
+    dv = dv.withColumn("_SALT", F.pmod(F.xxhash64("REPORT_DATE", "LOWEST_LEVEL_PORTFOLIO_NAME"), F.lit(salts)))
+    sh = sh.withColumn("_SALT", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
+    pairs = dv.join(sh, ["_CCY", "_TENOR", "_SALT"], "inner")
     return pairs.groupBy("SCENARIO_NAME", "SCENARIO_TYPE", "REPORT_DATE", "LOWEST_LEVEL_PORTFOLIO_NAME").agg(
         F.sum(F.col("_DV") * F.col("_SH")).alias("EST_PNL"),
         F.sum(F.col("_DV_ROWS") * F.col("_SH_ROWS")).alias("PAIRS"),
@@ -184,13 +187,18 @@ def run_shock_job(spark: SparkSession, tables_dir: str, output_dir: str, run: Ru
     inputs = ShockInputs(spark, tables_dir, analysis_date)
     quality.require_nonempty(spark, inputs.as_named(), "scenario shocks")
     curated = inputs.curated().persist(StorageLevel.MEMORY_AND_DISK)
-    unified = shocks.unified_shocks(inputs.eligible(curated)).persist(StorageLevel.MEMORY_AND_DISK)
+    unified = shocks.unified_shocks(inputs.eligible(curated), materialize=checkpointed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         consolidated = shocks.consolidated_shocks(unified)
-        write_audited(curated, Target("stress_st_propagation", f"{output_dir}/curated_factors"), run)
+        write_audited(curated, Target("stress_curated_factors", f"{output_dir}/curated_factors"), run)
         write_audited(unified, Target("stress_unified_shocks", f"{output_dir}/unified_shocks"), run)
         write_audited(consolidated, Target("stress_consolidated_shocks", f"{output_dir}/consolidated_shocks"), run)
         return {"curated": curated, "unified": unified, "consolidated": consolidated}
     finally:
         unified.unpersist()
         curated.unpersist()
+
+
+def scenario_factor_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which risk subtypes and currencies drive each propagated scenario's P&L."""
+    return factors.attribution(ShockInputs(spark, tables_dir).curated())

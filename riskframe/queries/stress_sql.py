@@ -52,7 +52,7 @@ cls AS (
         CASE WHEN RISK_FACTOR_SUBTYPE IN ('RF', 'SS', 'CS') THEN -CAST(FACTOR_SHOCK_AMT AS DOUBLE) END AS SCALED_SHOCK,
         CASE WHEN RISK_FACTOR_SUBTYPE IN ('RF', 'SS', 'CS') THEN -CAST(FACTOR_SHOCK_AMT AS DOUBLE) * 100.0 END
             AS NORMALIZED_BPS_SHOCK,
-        CASE WHEN RISK_FACTOR_SUBTYPE = 'RF' THEN regexp_extract({_SUB}, '^[A-Z]{{3}} Rate ([A-Z0-9]+)$', 1) END AS TENOR
+        CASE WHEN RISK_FACTOR_SUBTYPE = 'RF' THEN coalesce(regexp_extract({_SUB}, '^[A-Z]{{3}} Rate ([A-Z0-9]+)$', 1), '') END AS TENOR
     FROM cls_base
 )"""
 

@@ -141,7 +141,9 @@ def linked(values: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
 def _compared(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
     for group in groups(batches, "node"):
         ids = group.column("doc_id").to_numpy()
-        root = linked(*shingle_sets(*text_bytes(group.column("text").combine_chunks()), width), percent)
+        # Long texts are hashed a slice at a time; only their shingles are held together.
+        parts = [shingle_sets(*text_bytes(b.column("text")), width) for b in slices(group.to_batches())]
+        root = linked(np.concatenate([v for v, _ in parts]), np.concatenate([c for _, c in parts]), percent)
         found = root != np.arange(len(root))
         if found.any():
             yield pa.RecordBatch.from_arrays([pa.array(ids[found]), pa.array(ids[root[found]])], names=["a", "b"])

@@ -17,7 +17,7 @@ from riskframe.llm.common import spread
 from riskframe.llm.shingles import mixed, prefix_sums, span_hashes
 
 # Ids that a worker remembers before it starts afresh (a word has about four).
-MAX_IDS = 5_000_000
+MAX_IDS = 2_500_000
 SLOT_BITS = 21
 _SLOT = np.uint64(64 - SLOT_BITS)
 _BYTES = mixed(np.arange(256, dtype=np.uint64), 17)

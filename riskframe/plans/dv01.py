@@ -23,9 +23,8 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -332,6 +331,31 @@ def partial_dv01_backfill(positions_all_loads: DataFrame, mapping: DataFrame, ta
     return finish(default_fx(before, options), options, ["LOAD_TS"])
 
 
+def fx_restatement_impact(backfill: DataFrame, fx: DataFrame, options: Dv01Options = FLAGSHIP) -> DataFrame:
+    """Backfilled results whose FX rate differs from the one known when their positions were loaded.
+
+    One row per load, report date and currency, with both rates and the after-tax DV01 at each. The
+    rate known at a load is the one whose fetch was in force then, so each group meets one fetch.
+    """
+    groups = backfill.groupBy("LOAD_TS", "REPORT_DATE", "SECURITY_CURRENCY").agg(
+        F.max("FX_RATE").alias("RATE_NOW"),
+        F.sum("SUM_PARTIAL_DV01").alias("DV01_NOW"),
+        F.sum(F.col("TOTAL_DV01") * (F.lit(1.0) - F.col("TAX_RATE"))).alias("_AFTER_TAX"),
+    )
+    in_force = (
+        (F.col("SECURITY_CURRENCY") == F.col("FX_CURRENCY"))
+        & (F.col("REPORT_DATE") == F.col("FX_DATE"))
+        & (F.col("INGESTION_TS") <= F.col("LOAD_TS"))
+        & (F.col("REPLACED_BY_TS").isNull() | (F.col("LOAD_TS") < F.col("REPLACED_BY_TS")))
+    )
+    known = default_fx(groups.join(fxplan.restatement_log(fx), in_force, "left"), options)
+    then = F.col("_AFTER_TAX") * F.col("FX_RATE")
+    return known.where(~F.col("FX_RATE").eqNullSafe(F.col("RATE_NOW"))).select(
+        "LOAD_TS", "REPORT_DATE", "SECURITY_CURRENCY", F.col("FX_RATE").alias("RATE_THEN"), "RATE_NOW",
+        then.alias("DV01_THEN"), "DV01_NOW", (F.col("DV01_NOW") - then).alias("CHANGE"),
+    )
+
+
 # ---------------------------------------------------------------- the job
 
 
@@ -354,37 +378,35 @@ def run_partial_dv01(
     Returns the result without audit columns.
     """
     from riskframe.plans.audit import write_audited
+    from riskframe.sources.sinks import checkpointed
 
     quality.require_nonempty(spark, inputs.as_named(), "partial DV01")
-    before = partial_dv01_before_default(inputs, options).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        result = finish(default_fx(before, options), options)
-        keys = ["REPORT_DATE", "PROGRAM_CODE", "LEGAL_ID", "SECURITY_CURRENCY", "TENOR_CD"]
-        doubled = quality.name_all(
-            result.groupBy(*keys).count().where("count > 1"), "partial DV01: a lookup matched this key more than once")
-        if doubled:
-            raise quality.DataQualityError(f"partial DV01: lookups with repeated keys would count {doubled} totals twice")
-        checks = {
-            "LOWEST_LEVEL_PORTFOLIO_NAME": list(POSITION_KEYS),
-            "TAX_RATE": ["LOWEST_LEVEL_PORTFOLIO_NAME"],
-            "FX_RATE": ["REPORT_DATE", "SECURITY_CURRENCY"],
-        }
-        if options.strict:
-            quality.require_matched(result, checks, "partial DV01")
-        else:
-            for col, ks in checks.items():
-                quality.warn_unmatched(result, col, ks, col)
-        quality.warn_unmatched(result, "ASSET_HOLDING", ["PROGRAM_CODE"], "asset holding")
-        unparsed = fxplan.unparsed_fx_dates(inputs.fx).first().UNPARSED_ROWS
-        if unparsed:
-            log.warning("partial DV01: %d FX rows have an unreadable date and were dropped", unparsed)
-        quality.name_all(defaulted_rates(before, options), "partial DV01: FX rate set to 1.0")
-        quality.warn_incomplete(result, "SUM_PARTIAL_DV01", "partial DV01")
-        if run is not None:
-            if long_target is not None:
-                write_audited(long_dv01(inputs.positions, replace(options)), long_target, run)
-            if result_target is not None:
-                write_audited(result, result_target, run)
-        return result
-    finally:
-        before.unpersist()
+    before = checkpointed(partial_dv01_before_default(inputs, options))
+    result = finish(default_fx(before, options), options)
+    keys = ["REPORT_DATE", "PROGRAM_CODE", "LEGAL_ID", "SECURITY_CURRENCY", "TENOR_CD"]
+    doubled = quality.name_all(
+        result.groupBy(*keys).count().where("count > 1"), "partial DV01: a lookup matched this key more than once")
+    if doubled:
+        raise quality.DataQualityError(f"partial DV01: lookups with repeated keys would count {doubled} totals twice")
+    checks = {
+        "LOWEST_LEVEL_PORTFOLIO_NAME": list(POSITION_KEYS),
+        "TAX_RATE": ["LOWEST_LEVEL_PORTFOLIO_NAME"],
+        "FX_RATE": ["REPORT_DATE", "SECURITY_CURRENCY"],
+    }
+    if options.strict:
+        quality.require_matched(result, checks, "partial DV01")
+    else:
+        for col, ks in checks.items():
+            quality.warn_unmatched(result, col, ks, col)
+    quality.warn_unmatched(result, "ASSET_HOLDING", ["PROGRAM_CODE"], "asset holding")
+    unparsed = fxplan.unparsed_fx_dates(inputs.fx).first().UNPARSED_ROWS
+    if unparsed:
+        log.warning("partial DV01: %d FX rows have an unreadable date and were dropped", unparsed)
+    quality.name_all(defaulted_rates(before, options), "partial DV01: FX rate set to 1.0")
+    quality.warn_incomplete(result, "SUM_PARTIAL_DV01", "partial DV01")
+    if run is not None:
+        if long_target is not None:
+            write_audited(long_dv01(inputs.positions, options), long_target, run)
+        if result_target is not None:
+            return write_audited(result, result_target, run).select(*result.columns)
+    return result

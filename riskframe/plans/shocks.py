@@ -322,6 +322,21 @@ def consolidated_shocks(unified: DataFrame, by_scenario: bool = False) -> DataFr
     return unified.groupBy(*keys).agg(F.sum(factor).alias("CONSOLIDATED_SHOCK_FACTOR"))
 
 
+def shock_moves(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """Total weight per scenario type and standard sensitivity in two sets of counted shocks, and its change.
+
+    The scenario type tells which feed a weight comes from. A sensitivity found on one side only has a
+    null total on the other, which counts as zero in ``CHANGE``.
+    """
+    keys = ["SCENARIO_TYPE", *SENSITIVITY_KEYS]
+    factor, none = F.col("SHOCK_FACTOR") * F.col("_COPIES"), F.lit(None).cast("double")
+    sides = previous.select(*keys, factor.alias("_BEFORE"), none.alias("_AFTER")).unionByName(
+        current.select(*keys, none.alias("_BEFORE"), factor.alias("_AFTER")))
+    totals = sides.groupBy(*keys).agg(F.sum("_BEFORE").alias("PREVIOUS_FACTOR"), F.sum("_AFTER").alias("CURRENT_FACTOR"))
+    change = F.coalesce("CURRENT_FACTOR", F.lit(0.0)) - F.coalesce("PREVIOUS_FACTOR", F.lit(0.0))
+    return totals.withColumn("CHANGE", F.round(change, 9))
+
+
 def scenario_anchor_report(eligible: DataFrame, base: str = BASE_CURRENCY, equity_anchor: str = EQUITY_ANCHOR) -> DataFrame:
     """Per scenario, distinct non-null anchor values and the rows they weight."""
     st, ccy, s = F.col("RISK_FACTOR_SUBTYPE"), F.col("CURRENCY_CODE"), F.col("NORMALIZED_BPS_SHOCK")

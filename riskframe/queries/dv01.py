@@ -7,9 +7,6 @@ lazy ``DataFrame``; nothing runs until the caller acts on it, except where noted
 
 from __future__ import annotations
 
-import datetime as dt
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,13 +57,9 @@ def long_dv01_partitioned_write(spark: SparkSession, tables_dir: str, path: str
     size asks for.
     """
     run = RunContext.now()
-    path = path or f"{shared_dir(spark)}/riskframe/tables/long_dv01"
+    path = path or f"{shared_dir(spark)}/riskframe/tables/long_dv01_by_inception"
     rows = plan.long_dv01(TableSet(spark, tables_dir).latest("dv01_raw")).hint("rebalance", "INCEPTION_DATE")
-    written = write_audited(rows, Target("long_dv01", path, ("INCEPTION_DATE",), stamp_ingestion), run)
-    stamp = written.select("INGESTION_TS").first()
-    back = spark.read.parquet(path)
-    back = back.where(F.col("INGESTION_TS") == stamp.INGESTION_TS) if stamp else back
-    return back.select(*rows.columns, "INGESTION_TS")
+    return write_audited(rows, Target("long_dv01", path, ("INCEPTION_DATE",), stamp_ingestion), run)
 
 
 def total_dv01(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,6 +116,12 @@ def fx_rate_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fxplan.fx_rate_gaps(fxplan.restated_fx_rates(TableSet(spark, tables_dir).read("fx_rates_raw")))
 
 
+def fx_restatement_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Past monthly results that a later FX fetch has changed, and by how much."""
+    fx = TableSet(spark, tables_dir).read("fx_rates_raw")
+    return plan.fx_restatement_impact(partial_dv01_backfill(spark, tables_dir), fx)
+
+
 def unparsed_fx_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fxplan.unparsed_fx_dates(TableSet(spark, tables_dir).read("fx_rates_raw"))
 
@@ -139,15 +138,6 @@ def partial_dv01_newest_fx_load(spark: SparkSession, tables_dir: str) -> DataFra
     return _partial(spark, tables_dir, plan.NEWEST_FX_LOAD)
 
 
-def partial_dv01_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Strict version: raises naming unmatched keys, else returns the result.
-
-    The checks run eagerly, since the version's contract is to produce no result
-    at all when any lookup is unmatched.
-    """
-    return plan.run_partial_dv01(spark, _inputs(spark, tables_dir), plan.STRICT)
-
-
 def partial_dv01_same_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Debugging version: same-month report date, every missing FX rate 1.0; raises on
     unmatched portfolio or tax keys."""
@@ -224,11 +214,7 @@ def lookup_findings(spark: SparkSession, tables_dir: str, path: str | None = Non
     run = RunContext.now()
     path = path or f"{shared_dir(spark)}/riskframe/tables/lookup_findings"
     found = quality.lookup_findings(_partial(spark, tables_dir))
-    stamp = write_audited(found, Target("lookup_findings", path, stamp=stamp_ingestion), run).select("INGESTION_TS").first()
-    if stamp is None:
-        return found
-    batch = spark.read.schema(found.withColumn("INGESTION_TS", F.lit(None).cast("timestamp")).schema).parquet(path)
-    batch = batch.where(F.col("INGESTION_TS") == stamp.INGESTION_TS).drop("INGESTION_TS")
+    batch = write_audited(found, Target("lookup_findings", path, stamp=stamp_ingestion), run).drop("INGESTION_TS")
     for r in batch.groupBy("LOOKUP").count().collect():
         quality.log.warning("%s lookup: %d unmatched keys", r.LOOKUP, r["count"])
     return batch
@@ -243,29 +229,4 @@ def dv01_by_holding(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.dv01_by_holding(_partial(spark, tables_dir))
 
 
-def run_monthly_job(spark: SparkSession, tables_dir: str, output_dir: str, run: RunContext | None = None,
-                    options: plan.Dv01Options = plan.FLAGSHIP) -> DataFrame:
-    """The full monthly job with its checks and both appends under ``output_dir``.
-
-    The reporting date stamped on the result is the previous quarter end of the
-    run's date-context row.
-    """
-    from riskframe.plans import calendar
-
-    t = TableSet(spark, tables_dir)
-    run = run or RunContext.now()
-    if run.reporting_date is None:
-        ctx = calendar.require_date_context(t.read("date_calendar"), t.read("forecast_calendar"),
-                                            int(run.local.strftime("%Y%m%d")))
-        run = replace(run, reporting_date=ctx["PREVIOUSQUARTERENDDATE"])
-    return plan.run_partial_dv01(
-        spark,
-        plan.Dv01Inputs.from_tables(t),
-        options,
-        run,
-        Target("long_dv01", f"{output_dir}/long_dv01", stamp=stamp_ingestion),
-        Target("report_partial_dv01", f"{output_dir}/partial_dv01"),
-    )
-
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"dt", "F", "DataFrame", "SparkSession"}]
+__all__ = [n for n in dir() if not n.startswith("_") and n not in {"F", "DataFrame", "SparkSession"}]

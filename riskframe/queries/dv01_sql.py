@@ -243,6 +243,26 @@ SELECT coalesce(l.REPORT_DATE, e.NEXT) AS REPORT_DATE, coalesce(l.PREV, e.REPORT
 FROM later l FULL OUTER JOIN earlier e
     ON l.REPORT_DATE = e.NEXT AND l.P IS NOT DISTINCT FROM e.P AND l.T IS NOT DISTINCT FROM e.T"""
 
+# The rate known at a load is the newest one fetched up to then.
+FX_RESTATEMENT_IMPACT = f"""{_EVERY_LOAD},
+held AS (
+    SELECT LOAD_TS, REPORT_DATE, SECURITY_CURRENCY, max(FX_RATE) AS RATE_NOW, sum(SUM_PARTIAL_DV01) AS DV01_NOW,
+        sum(TOTAL_DV01 * (1.0 - TAX_RATE)) AS AFTER_TAX
+    FROM result GROUP BY ALL
+),
+fetched AS (
+    SELECT h.*, f.FX_RATE, row_number() OVER (PARTITION BY h.LOAD_TS, h.REPORT_DATE, h.SECURITY_CURRENCY
+        ORDER BY f.INGESTION_TS DESC NULLS LAST, f.FX_RATE DESC NULLS LAST) AS RN
+    FROM held h LEFT JOIN fx_clean f
+        ON f.FX_CURRENCY = h.SECURITY_CURRENCY AND f.FX_DATE = h.REPORT_DATE AND f.INGESTION_TS <= h.LOAD_TS
+),
+known AS (
+    SELECT *, coalesce(FX_RATE, CASE WHEN SECURITY_CURRENCY = 'CAD' THEN 1.0 END) AS RATE_THEN FROM fetched WHERE RN = 1
+)
+SELECT LOAD_TS, REPORT_DATE, SECURITY_CURRENCY, RATE_THEN, RATE_NOW, AFTER_TAX * RATE_THEN AS DV01_THEN, DV01_NOW,
+    DV01_NOW - AFTER_TAX * RATE_THEN AS CHANGE
+FROM known WHERE RATE_THEN IS DISTINCT FROM RATE_NOW"""
+
 DV01_BY_HOLDING = f"""{_PARTIAL}
 SELECT REPORT_DATE, ASSET_HOLDING, SECURITY_CURRENCY, sum(TOTAL_DV01) AS TOTAL_DV01,
     sum(SUM_PARTIAL_DV01) AS SUM_PARTIAL_DV01
@@ -289,6 +309,7 @@ SQL = {
     "dv01_by_portfolio_tenor": DV01_BY_PORTFOLIO_TENOR,
     "dv01_month_over_month": DV01_MONTH_OVER_MONTH,
     "fx_restatement_log": FX_RESTATEMENT_LOG,
+    "fx_restatement_impact": FX_RESTATEMENT_IMPACT,
     "dv01_by_holding": DV01_BY_HOLDING,
     "dv01_by_feed": DV01_BY_FEED,
     "streaming_fx_restatements": STREAMING_FX_RESTATEMENTS,

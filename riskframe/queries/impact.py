@@ -7,12 +7,8 @@ load among them) and the newest load of ``portfolio_details``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from riskframe.operators import quality
 from riskframe.plans import impact as plan
-from riskframe.plans.audit import RunContext, Target, write_audited
-from riskframe.sources.sinks import write_outputs
 from riskframe.sources.tables import TableSet
 
 
@@ -67,24 +63,3 @@ def unpaired_portfolios(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def portfolio_detail_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.detail_conflicts(_inputs(spark, tables_dir)[1])
-
-
-def run_asset_impact_job(spark: SparkSession, tables_dir: str, output_dir: str, run: RunContext) -> DataFrame:
-    """Check the inputs, compute the impact once, append it and then its asset-group subset.
-
-    Both tables get the stress audit columns (``INGESTION_TS``, ``RUN_DATE``).
-    Returns the impact rows without audit columns.
-    """
-    pnl, details = _inputs(spark, tables_dir)
-    quality.require_nonempty(spark, {"details": details, "pnl": pnl}, "asset impact")
-    result = plan.asset_impact(pnl, details)
-    paths = {
-        "stress_asset_impact": f"{output_dir}/asset_impact",
-        "stress_asset_impact_alda_pe": f"{output_dir}/asset_impact_alda_pe",
-    }
-    targets = {
-        "stress_asset_impact": None,
-        "stress_asset_impact_alda_pe": F.col("ADJUSTED_ASSET_GROUP").isin(*plan.SUBSET_ASSET_GROUPS),
-    }
-    write_outputs(result, targets, lambda df, name: write_audited(df, Target(name, paths[name]), run))
-    return result

@@ -8,17 +8,15 @@ among them), the newest loads of ``country_currency``, ``market_scenarios`` and
 from __future__ import annotations
 
 import datetime as dt
+from copy import copy
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.operators import quality
 from riskframe.plans import factors, shocks
 from riskframe.plans import dv01 as dv01plan
-from riskframe.plans.audit import RunContext, Target, write_audited
-from riskframe.sources.sinks import shared_dir
-from riskframe.sources.tables import TableSet
+from riskframe.sources.sinks import checkpointed
+from riskframe.sources.tables import TableSet, latest_snapshot, older_loads
 
 
 def parse_analysis_date(value) -> dt.date:
@@ -35,13 +33,22 @@ class ShockInputs:
     """The four inputs of the shock job, reduced as the job reads them."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, analysis_date=factors.DEFAULT_ANALYSIS_DATE):
-        t = TableSet(spark, tables_dir)
+        self.tables = t = TableSet(spark, tables_dir)
         self.analysis_date = parse_analysis_date(analysis_date)
         self.propagation = factors.current_factor_versions(t.read("factor_propagation"), self.analysis_date)
         self.countries = t.latest("country_currency")
         self.market = t.latest("market_scenarios")
         self.factor = t.latest("factor_scenarios")
 
+    def before(self) -> "ShockInputs":
+        """The inputs as if the newest load of each shock feed had not come yet; the countries stay."""
+        older, read = copy(self), self.tables.read
+        older.market = latest_snapshot(older_loads(read("market_scenarios"), self.market))
+        older.factor = latest_snapshot(older_loads(read("factor_scenarios"), self.factor))
+        older.propagation = factors.current_factor_versions(
+            older_loads(read("factor_propagation"), self.propagation), self.analysis_date)
+        return older
+
     def as_named(self) -> dict[str, DataFrame]:
         return {"propagation": self.propagation, "countries": self.countries, "market": self.market,
                 "factor": self.factor}
@@ -93,18 +100,6 @@ def spread_shock_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shocks.spread_shock_weights(ShockInputs(spark, tables_dir).eligible())
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` computed once and saved in the session's checkpoint folder, lineage cut.
-
-    Used where a plan reads one intermediate several times: the saved copy survives
-    a lost executor, and the inputs behind it are not recomputed per read.
-    """
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(shared_dir(df.sparkSession))
-    return df.checkpoint(eager=True)
-
-
 def currency_shock_rebase(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shocks.currency_shock_rebase(ShockInputs(spark, tables_dir).eligible(), materialize=checkpointed)
 
@@ -127,6 +122,12 @@ def consolidated_shocks_by_scenario(spark: SparkSession, tables_dir: str) -> Dat
     return shocks.consolidated_shocks(unified, by_scenario=True)
 
 
+def consolidated_shock_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each standard sensitivity's total weight moved since the previous load of the shock feeds."""
+    now = ShockInputs(spark, tables_dir)
+    return shocks.shock_moves(*[shocks.counted_shocks(i.eligible(), materialize=checkpointed) for i in (now.before(), now)])
+
+
 def shock_weight_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per scenario and bucketed subtype, raw shock size against the size spread over the sensitivities."""
     return shocks.weight_reconciliation(ShockInputs(spark, tables_dir).eligible(), materialize=checkpointed)
@@ -176,29 +177,6 @@ def rate_shock_pnl_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rate_shock_pnl(partial, ShockInputs(spark, tables_dir).eligible())
 
 
-def run_shock_job(spark: SparkSession, tables_dir: str, output_dir: str, run: RunContext,
-                  analysis_date=factors.DEFAULT_ANALYSIS_DATE) -> dict[str, DataFrame]:
-    """The scenario-shock job: check, then append curated, unified and consolidated tables in order.
-
-    Fails on an invalid analysis date and with one error naming every empty input.
-    Each table is computed once: the curated and unified results are persisted
-    because the next table is derived from them, and released at the end.
-    """
-    inputs = ShockInputs(spark, tables_dir, analysis_date)
-    quality.require_nonempty(spark, inputs.as_named(), "scenario shocks")
-    curated = inputs.curated().persist(StorageLevel.MEMORY_AND_DISK)
-    unified = shocks.unified_shocks(inputs.eligible(curated), materialize=checkpointed).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        consolidated = shocks.consolidated_shocks(unified)
-        write_audited(curated, Target("stress_curated_factors", f"{output_dir}/curated_factors"), run)
-        write_audited(unified, Target("stress_unified_shocks", f"{output_dir}/unified_shocks"), run)
-        write_audited(consolidated, Target("stress_consolidated_shocks", f"{output_dir}/consolidated_shocks"), run)
-        return {"curated": curated, "unified": unified, "consolidated": consolidated}
-    finally:
-        unified.unpersist()
-        curated.unpersist()
-
-
 def scenario_factor_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which risk subtypes and currencies drive each propagated scenario's P&L."""
     return factors.attribution(ShockInputs(spark, tables_dir).curated())

@@ -224,6 +224,32 @@ SELECT SCENARIO_NAME, SCENARIO_TYPE, RISK_FACTOR_SUBTYPE, CURRENCY_CODE, TENOR,
     sum(SHOCK_FACTOR) AS CONSOLIDATED_SHOCK_FACTOR
 FROM unified GROUP BY ALL"""
 
+# The three shock feeds without the load that counts now, under the names of their tables.
+_OLDER_FEEDS = """
+market_scenarios AS (
+    SELECT * FROM main.market_scenarios WHERE INGESTION_TS < (SELECT max(INGESTION_TS) FROM main.market_scenarios)
+),
+factor_scenarios AS (
+    SELECT * FROM main.factor_scenarios WHERE INGESTION_TS < (SELECT max(INGESTION_TS) FROM main.factor_scenarios)
+),
+factor_propagation AS (
+    SELECT * FROM main.factor_propagation WHERE INGESTION_TS < (SELECT max(INGESTION_TS) FROM main.factor_propagation
+        WHERE CAST(ANALYSIS_DT AS DATE) = DATE '2026-12-31' AND CURRENT_VERSION = 'Y')
+)"""
+_TYPE_KEYS = "SCENARIO_TYPE, RISK_FACTOR_SUBTYPE, CURRENCY_CODE, TENOR, ES_SENSITIVITY_NAME"
+
+CONSOLIDATED_SHOCK_MOVES = f"""WITH
+newer AS ({_SHOCKS} SELECT {_TYPE_KEYS}, sum(SHOCK_FACTOR) AS FACTOR FROM unified GROUP BY ALL),
+older AS (WITH {_OLDER_FEEDS}, {_SHOCKS[len("WITH "):]}
+    SELECT {_TYPE_KEYS}, sum(SHOCK_FACTOR) AS FACTOR FROM unified GROUP BY ALL),
+sides AS (
+    SELECT {_TYPE_KEYS}, FACTOR AS PREVIOUS, CAST(NULL AS DOUBLE) AS CURRENT FROM older
+    UNION ALL SELECT {_TYPE_KEYS}, NULL, FACTOR FROM newer
+)
+SELECT {_TYPE_KEYS}, sum(PREVIOUS) AS PREVIOUS_FACTOR, sum(CURRENT) AS CURRENT_FACTOR,
+    round(coalesce(sum(CURRENT), 0) - coalesce(sum(PREVIOUS), 0), 9) AS CHANGE
+FROM sides GROUP BY ALL"""
+
 SCENARIO_ANCHOR_REPORT = f"""{_SHOCKS}
 SELECT SCENARIO_NAME, SCENARIO_TYPE,
     CAST(count(DISTINCT NORMALIZED_BPS_SHOCK) FILTER (WHERE RISK_FACTOR_SUBTYPE = 'Curr' AND CURRENCY_CODE = 'CAD')
@@ -289,6 +315,7 @@ SQL = {
     "equity_overlay": EQUITY_OVERLAY,
     "unified_shocks": UNIFIED_SHOCKS,
     "consolidated_shocks": CONSOLIDATED_SHOCKS,
+    "consolidated_shock_moves": CONSOLIDATED_SHOCK_MOVES,
     "consolidated_shocks_by_scenario": CONSOLIDATED_SHOCKS_BY_SCENARIO,
     "scenario_anchor_report": SCENARIO_ANCHOR_REPORT,
     "rate_shock_pnl_estimate": RATE_SHOCK_PNL_ESTIMATE,

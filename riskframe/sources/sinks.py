@@ -16,14 +16,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide shared folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide shared folder named by ``spark.checkpoint.dir``, else the warehouse folder.
 
     Intermediate tables and checkpoints go there, never to a machine-local folder.
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
-    return d.rstrip("/")
+    return (d or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved in the session's checkpoint folder, lineage cut.
+
+    Used where a plan reads one intermediate several times: the saved copy survives
+    a lost executor, and the inputs behind it are not recomputed per read.
+    """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint(eager=True)
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

@@ -79,6 +79,11 @@ def latest_snapshot_where(
     return latest_snapshot(df, watermark_col).where(predicate)
 
 
+def older_loads(history: DataFrame, current: DataFrame, watermark_col: str = WATERMARK_COL) -> DataFrame:
+    """Rows of ``history`` loaded before those of ``current``; none when ``current`` is empty."""
+    return history.where(F.col(watermark_col) < current.select(F.max(watermark_col)).scalar())
+
+
 def inline_mapping(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A typed lookup table from literal rows, exact repeated rows removed."""
     return spark.createDataFrame(list(rows), schema).distinct()

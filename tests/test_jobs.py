@@ -2,17 +2,20 @@
 
 import datetime as dt
 import logging
+import os
 import tempfile
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 from support import tables_dir
 
 from riskframe.operators import quality
+from riskframe.plans import dv01 as dv01_plan
 from riskframe.plans import factors, impact, reports, shocks
 from riskframe.plans.audit import RunContext, add_audit_columns
-from riskframe.queries import calendar, dv01, stress
+from riskframe.queries import calendar, dv01, jobs, stress
 
 D = dt.date(2026, 11, 30)
 PARTIAL = "REPORT_DATE date, SECURITY_CURRENCY string, ASSET_HOLDING string, TENOR_CD double, PROGRAM_CODE string, " \
@@ -125,3 +128,73 @@ def test_attribution_keeps_unclassified_factors(spark):
                                     "FACTOR_PL_CONTRIBUTION_PCT double, BENCHMARK_FACTOR_PL_CONTRIBUTION_PCT double, ACTIVE_FACTOR_PL_CONTRIBUTION_PCT double")
     got = {r.RISK_FACTOR_SUBTYPE: tuple(r)[3:] for r in factors.attribution(curated).collect()}
     assert got == {None: (2, 3.0, None, 2.0), "RF": (1, 4.0, 1.0, 3.0)}
+
+
+def test_monthly_run_appends_seven_tables_each_time(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    one, two = ({r.OUTPUT: r for r in jobs.monthly_risk_run(spark, tables_dir("0.001"), folder).collect()} for _ in range(2))
+    assert set(one) == set(os.listdir(folder)) == set(jobs.CONTROL_COLUMNS)
+    for name, line in one.items():
+        assert line.ROWS == two[name].ROWS and line.CONTROL_TOTAL == pytest.approx(two[name].CONTROL_TOTAL)
+        stored = spark.read.parquet(f"{folder}/{name}")
+        assert stored.count() == 2 * line.ROWS and stored.select("INGESTION_TS").distinct().count() == 2
+        assert ("RUN_DATE" in stored.columns) == (name != "long_dv01")
+    assert one["unified_shocks"].CONTROL_TOTAL == pytest.approx(one["consolidated_shocks"].CONTROL_TOTAL)
+    assert {n for n, line in one.items() if line.REPORTING_DATE} == {"partial_dv01"}
+
+
+def test_a_given_run_gets_its_reporting_date(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    run = RunContext(dt.datetime(2027, 1, 11, 15, tzinfo=dt.timezone.utc))
+    rows = jobs.partial_dv01(spark, tables_dir("0.001"), folder, run)
+    stored = spark.read.parquet(f"{folder}/partial_dv01")
+    assert stored.count() == rows.count() > 0
+    assert [tuple(r) for r in stored.select("REPORTING_DATE", "RUN_DATE").distinct().collect()] == [
+        (dt.date(2026, 12, 31), dt.date(2027, 1, 11))]
+
+
+@pytest.fixture
+def matched(spark):
+    """DV01 inputs in which every lookup finds its row."""
+    ts = dt.datetime(2026, 12, 2)
+    frame = lambda rows, schema: spark.createDataFrame(rows, schema)
+    return dv01_plan.Dv01Inputs(
+        frame([("a", "x", "2026-12-03", "GH_14", "7", "usd", "s", 10.0, ts), ("b", "x", "2026-12-09", "GH_14", "7", "USD", "s", 5.0, ts)],
+              "FEED string, ASSET_TYPE string, INCEPTION_DATE string, PROGRAM_CODE string, LEGAL_ID string, "
+              "SECURITY_CURRENCY string, SOURCE string, DV01_012M double, INGESTION_TS timestamp"),
+        frame([("GH_14", 7, "USD", "Port A")],
+              "PROGRAM_CODE string, LEGAL_ID int, SECURITY_CURRENCY string, LOWEST_LEVEL_PORTFOLIO_NAME string"),
+        frame([("port  a", 20261130, 0.25, ts)],
+              "LOWEST_LEVEL_PORTFOLIO_NAME string, REPORTING_DATE_KEY int, TAX_RATE double, INGESTION_TS timestamp"),
+        frame([("USD", "30-Nov-26", 1.4, ts)], "CODE string, DATE string, BS_RATE double, INGESTION_TS timestamp"),
+    )
+
+
+@pytest.mark.parametrize("options, day", [(dv01_plan.STRICT, D), (dv01_plan.SAME_MONTH, dt.date(2026, 12, 31))])
+def test_strict_versions_return_rows_when_every_lookup_matches(spark, matched, options, day):
+    row, = dv01_plan.run_partial_dv01(spark, matched, options).collect()
+    assert (row.REPORT_DATE, row.TENOR_CD, row.TERM_YEARS, row.TOTAL_DV01) == (day, "012M", 1.0, 15.0)
+    assert row.SUM_PARTIAL_DV01 == pytest.approx(15.0 * 1.4 * 0.75)
+
+
+@pytest.mark.parametrize("change, message", [
+    (lambda i: replace(i, fx=i.fx.limit(0), tax=i.tax.limit(0)), "empty: fx, tax"),
+    (lambda i: replace(i, mapping=i.mapping.union(i.mapping.withColumn("LOWEST_LEVEL_PORTFOLIO_NAME", F.lit("B")))), "twice"),
+])
+def test_empty_inputs_and_doubled_keys_stop_the_job_before_it_writes(spark, matched, change, message):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with pytest.raises(quality.DataQualityError, match=message):
+        dv01_plan.run_partial_dv01(spark, change(matched), run=RunContext.now(), long_target=jobs.Target("report_x", folder + "/x"))
+    assert os.listdir(folder) == []
+
+
+def test_restated_rates_show_their_effect_on_past_results(spark):
+    at = lambda m: dt.datetime(2026, m, 2)
+    rows = [(at(11), "USD", 100.0, 0.5, 1.5), (at(12), "USD", 100.0, 0.5, 1.5), (at(11), "CAD", 10.0, 0.5, 1.0)]
+    backfill = spark.createDataFrame(
+        [(ts, dt.date(2026, 10, 31), c, total, rate, tax, total * rate * (1 - tax)) for ts, c, total, tax, rate in rows],
+        "LOAD_TS timestamp, REPORT_DATE date, SECURITY_CURRENCY string, TOTAL_DV01 double, FX_RATE double, TAX_RATE double, SUM_PARTIAL_DV01 double")
+    fx = spark.createDataFrame([("USD", "31-Oct-26", 1.2, at(11)), ("USD", "31-Oct-26", 1.5, at(12))],
+                               "CODE string, DATE string, BS_RATE double, INGESTION_TS timestamp")
+    row, = dv01_plan.fx_restatement_impact(backfill, fx).collect()
+    assert tuple(row) == (at(11), dt.date(2026, 10, 31), "USD", 1.2, 1.5, 60.0, 75.0, 15.0)

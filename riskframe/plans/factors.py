@@ -170,7 +170,11 @@ def resolve_currency(classified: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def curate_risk_factors(current: DataFrame, countries_newest: DataFrame, dedupe_lookup: bool = True) -> DataFrame:
     """Classified factors with their measures and resolved currency, in the curated layout."""
-    classified = classify_risk_factors(current)
+    return curate_classified(classify_risk_factors(current), countries_newest, dedupe_lookup)
+
+
+def curate_classified(classified: DataFrame, countries_newest: DataFrame, dedupe_lookup: bool = True) -> DataFrame:
+    """The second half of the curation, for factors that were classified before."""
     lookup = currency_lookup(preferred_country_currency(countries_newest), dedupe_lookup)
     return resolve_currency(classified, lookup).select(*CURATED_COLUMNS)
 

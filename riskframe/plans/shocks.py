@@ -48,18 +48,20 @@ EQUITY_TARGET = "VND"
 # ---------------------------------------------------------------- stacking
 
 
-def conform_market(market: DataFrame) -> DataFrame:
-    """Vendor market shocks; the tenor is ``SHOCK_VARIABLE``, upper-cased (not trimmed)."""
+def conform_market(market: DataFrame, *keep: str) -> DataFrame:
+    """Vendor market shocks; the tenor is ``SHOCK_VARIABLE``, upper-cased (not trimmed). ``keep`` adds input columns."""
     return market.select(
+        *keep,
         "SCENARIO_NAME", "SCENARIO_TYPE", F.col("SCENARIO_SUBTYPE").cast("string"),
         F.col("NORMALIZED_BPS_SHOCK").cast("double"), "RISK_FACTOR_SUBTYPE", "CURRENCY_CODE",
         F.upper("SHOCK_VARIABLE").alias("TENOR"),
     )
 
 
-def conform_factor(factor: DataFrame) -> DataFrame:
-    """Vendor factor shocks; no subtype."""
+def conform_factor(factor: DataFrame, *keep: str) -> DataFrame:
+    """Vendor factor shocks; no subtype. ``keep`` adds input columns."""
     return factor.select(
+        *keep,
         "SCENARIO_NAME", "SCENARIO_TYPE", F.lit(None).cast("string").alias("SCENARIO_SUBTYPE"),
         F.col("NORMALIZED_BPS_SHOCK").cast("double"), "RISK_FACTOR_SUBTYPE", "CURRENCY_CODE",
         F.upper("TENOR").alias("TENOR"),
@@ -153,14 +155,14 @@ def spread_shock_weights(eligible: DataFrame, units=SPREAD_UNITS) -> DataFrame:
 # ---------------------------------------------------------------- anchors
 
 
-def counted_rows(eligible: DataFrame) -> DataFrame:
-    """Distinct eligible rows with ``_N``, how often each occurs.
+def counted_rows(eligible: DataFrame, *extra_keys: str) -> DataFrame:
+    """Distinct eligible rows (per ``extra_keys``, if given) with ``_N``, how often each occurs.
 
     Every weighted table is derived from this one aggregate: its shuffle is computed
     once and reused by each branch that reads it (the anchor table and the rows it
     weights), and exact repeats are combined map-side before they move.
     """
-    return eligible.groupBy(*COMMON_COLUMNS).agg(F.count(F.lit(1)).alias("_N"))
+    return eligible.groupBy(*extra_keys, *COMMON_COLUMNS).agg(F.count(F.lit(1)).alias("_N"))
 
 
 def anchors(rows: DataFrame, base: str = BASE_CURRENCY, equity_anchor: str = EQUITY_ANCHOR) -> DataFrame:

@@ -9,16 +9,22 @@ processing-time trigger) as new files land in the table folders.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.sources.sinks import new_folder
 from riskframe.streaming.engine import table_stream
 from riskframe.streaming.jobs import ConsolidatedShocks, CuratedFactors, FxRestatements, PositionTotals, ScenarioPairs
 
+log = logging.getLogger("riskframe.streaming")
+
 
 def streaming_fx_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     job = FxRestatements(spark, new_folder(spark, "fx_restatements"))
     job.process(table_stream(spark, tables_dir, "fx_rates_raw"))
+    if dropped := job.dropped_rows().first().UNPARSED_ROWS:
+        log.warning("FX restatements: %d rows with an unreadable date were dropped", dropped)
     return job.result()
 
 

@@ -22,15 +22,17 @@ equals the batch job over the whole table.
   portfolio and load stamp, so only rows of one load pair; the result keeps the
   pairs of the greatest load seen, with or without pairs of its own. Its
   watermark trails the newest stamp the same way.
-* ``CuratedFactors`` and ``ConsolidatedShocks``: the input rows are landed once
-  each, and the result is derived from the newest landed loads, so a newer load
-  withdraws what came from a superseded one and a late row of an older load
-  changes nothing. The derivation reads only the newest load of each input.
+* ``CuratedFactors`` and ``ConsolidatedShocks``: each micro-batch does the work on
+  its own rows once and lands the outcome: factors classified, vendor shocks
+  reduced to distinct rows with their number. The result joins and adds up what
+  landed for the newest loads only, so a newer load withdraws what came from a
+  superseded one and a late row of an older load changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +42,7 @@ from riskframe.plans import dv01 as dv01plan
 from riskframe.plans import factors, shocks
 from riskframe.plans import fx as fxplan
 from riskframe.plans import impact
+from riskframe.sources.sinks import checkpointed
 from riskframe.sources.tables import latest_snapshot
 from riskframe.streaming.engine import (
     BATCH_COL,
@@ -179,7 +182,7 @@ class ScenarioPairs:
 
 
 class LandedTables:
-    """Input rows landed exactly once per table, read back as snapshot logs."""
+    """Prepared input rows, landed exactly once per table and read back as snapshot logs."""
 
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
@@ -189,9 +192,9 @@ class LandedTables:
     def root(self, name: str) -> str:
         return f"{self.state_dir}/landed/{name}"
 
-    def land(self, name: str, stream: DataFrame) -> None:
-        self.schemas[name] = stream.schema
-        run_until_caught_up(stream, batch_writer(self.root(name)), f"{self.state_dir}/checkpoints/landed_{name}")
+    def land(self, name: str, stream: DataFrame, prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> None:
+        self.schemas[name] = prepare(stream).schema
+        run_until_caught_up(stream, batch_writer(self.root(name), prepare), f"{self.state_dir}/checkpoints/landed_{name}")
 
     def read(self, name: str) -> DataFrame:
         return read_log(self.spark, self.root(name), self.schemas.get(name)).drop(BATCH_COL)
@@ -213,13 +216,13 @@ class CuratedFactors:
                                  & (F.col("CURRENT_VERSION") == "Y"))
 
     def process(self, propagation_stream: DataFrame, country_stream: DataFrame) -> None:
-        self.landed.land("factor_propagation", self.current_versions(propagation_stream))
+        self.landed.land("factor_propagation", self.current_versions(propagation_stream), factors.classify_risk_factors)
         self.landed.land("country_currency", country_stream)
 
     def curated(self) -> DataFrame:
-        propagation = latest_snapshot(self.landed.read("factor_propagation"))
+        classified = latest_snapshot(self.landed.read("factor_propagation"))
         countries = latest_snapshot(self.landed.read("country_currency"))
-        return factors.curate_risk_factors(propagation, countries)
+        return factors.curate_classified(classified, countries)
 
     def result(self) -> DataFrame:
         return self.curated().select(*self.COLUMNS)
@@ -234,12 +237,15 @@ class ConsolidatedShocks:
 
     def process(self, market_stream: DataFrame, factor_stream: DataFrame, propagation_stream: DataFrame,
                 country_stream: DataFrame) -> None:
-        self.landed.land("market_scenarios", market_stream)
-        self.landed.land("factor_scenarios", factor_stream)
+        counted = lambda conform: lambda batch: shocks.counted_rows(conform(batch, LOAD_COL), LOAD_COL)
+        self.landed.land("market_scenarios", market_stream, counted(shocks.conform_market))
+        self.landed.land("factor_scenarios", factor_stream, counted(shocks.conform_factor))
         self.factors.process(propagation_stream, country_stream)
 
     def result(self) -> DataFrame:
-        market = latest_snapshot(self.landed.read("market_scenarios"))
-        factor = latest_snapshot(self.landed.read("factor_scenarios"))
-        eligible = shocks.eligible_shocks(shocks.stack_feeds(market, factor, self.factors.curated()))
-        return shocks.consolidated_shocks(shocks.unified_shocks(eligible))
+        counted = shocks.counted_rows(shocks.conform_curated(self.factors.curated()))
+        for name in ("market_scenarios", "factor_scenarios"):
+            counted = counted.unionByName(latest_snapshot(self.landed.read(name)).drop(LOAD_COL))
+        # The same shock can come from several batches and feeds.
+        distinct = shocks.eligible_shocks(counted).groupBy(*shocks.COMMON_COLUMNS).agg(F.sum("_N").alias("_N"))
+        return shocks.consolidated_shocks(shocks.weighted_rows(checkpointed(distinct)))

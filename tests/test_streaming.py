@@ -75,6 +75,8 @@ def test_resumed_stream_equals_batch(spark, table):
     resumed = job_class(spark, state)
     resumed.process(table_stream(spark, folder, table))
     assert rows(resumed.result()) == expected
+    if table == "fx_rates_raw":
+        assert rows(resumed.dropped_rows()) == rows(dv01.unparsed_fx_dates(spark, tables_dir("0.001")))
 
     # Nothing new has landed: processing again changes nothing.
     resumed.process(table_stream(spark, folder, table))

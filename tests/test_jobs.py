@@ -11,11 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 from support import tables_dir
 
+from riskframe.functions.columns import previous_month_end, same_month_end
 from riskframe.operators import quality
 from riskframe.plans import dv01 as dv01_plan
 from riskframe.plans import factors, impact, reports, shocks
 from riskframe.plans.audit import RunContext, add_audit_columns
 from riskframe.queries import calendar, dv01, jobs, stress
+from riskframe.sources.sinks import append_table, write_outputs
+from riskframe.sources.tables import inline_mapping, query_tables
 
 D = dt.date(2026, 11, 30)
 PARTIAL = "REPORT_DATE date, SECURITY_CURRENCY string, ASSET_HOLDING string, TENOR_CD double, PROGRAM_CODE string, " \
@@ -198,3 +201,23 @@ def test_restated_rates_show_their_effect_on_past_results(spark):
                                "CODE string, DATE string, BS_RATE double, INGESTION_TS timestamp")
     row, = dv01_plan.fx_restatement_impact(backfill, fx).collect()
     assert tuple(row) == (at(11), dt.date(2026, 10, 31), "USD", 1.2, 1.5, 60.0, 75.0, 15.0)
+
+
+def test_small_mappings_and_sql_over_named_tables(spark):
+    mapping = inline_mapping(spark, [("A", 1), ("A", 1), ("B", None)], "CODE string, N int")
+    assert mapping.count() == 2
+    found = query_tables(spark, "SELECT CODE FROM {m} WHERE N = :n", {"m": mapping}, {"n": 1})
+    assert [r.CODE for r in found.collect()] == ["A"]
+
+
+def test_outputs_are_written_whole_and_filtered_and_appended(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for _ in range(2):
+        write_outputs(spark.range(5), {"all": None, "even": F.col("id") % 2 == 0}, lambda df, name: append_table(df, f"{folder}/{name}"))
+    assert [spark.read.parquet(f"{folder}/{name}").count() for name in ("all", "even")] == [10, 6]
+
+
+def test_report_dates_of_both_conventions(spark):
+    day = F.lit("2026-03-31").cast("date")
+    row = spark.range(1).select(previous_month_end(day).alias("before"), same_month_end(day).alias("own")).first()
+    assert tuple(row) == (dt.date(2026, 2, 28), dt.date(2026, 3, 31))

@@ -27,11 +27,6 @@ def clean_code(c: str | Column) -> Column:
     return F.upper(F.trim(_col(c)))
 
 
-def normalize_codes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Clean the listed code columns in place."""
-    return df.withColumns({c: clean_code(c) for c in cols})
-
-
 def name_key(c: str | Column) -> Column:
     """Case- and spacing-insensitive key of a name.
 
@@ -41,10 +36,6 @@ def name_key(c: str | Column) -> Column:
     return F.upper(F.trim(F.regexp_replace(_col(c), r"\s+", " ")))
 
 
-def normalize_names(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
-    return df.withColumn(out or col, name_key(col))
-
-
 def compact_key(c: str | Column) -> Column:
     """Upper-case text with all white space removed; an empty result is null.
 
@@ -55,10 +46,6 @@ def compact_key(c: str | Column) -> Column:
     return F.when(k != "", k)
 
 
-def normalize_compact(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
-    return df.withColumn(out or col, compact_key(col))
-
-
 def legal_id(c: str | Column) -> Column:
     """Integer written in the text, ignoring surrounding spaces and leading zeros.
 

@@ -55,14 +55,3 @@ def keep_preferred(df: DataFrame, group_cols: Sequence[str], preferred: Column)
         .where(F.col("_pref") | ~F.col("_any_pref"))
         .select(*df.columns)
     )
-
-
-def left_lookup(df: DataFrame, lookup: DataFrame, on, how: str = "left") -> DataFrame:
-    """Left equi-join to a lookup.
-
-    No broadcast hint is forced: Spark broadcasts the lookup only when its size,
-    estimated from file statistics or measured at run time by adaptive execution,
-    is under ``spark.sql.autoBroadcastJoinThreshold``; larger lookups fall back to
-    a shuffled join.
-    """
-    return df.join(lookup, on=on, how=how)

@@ -280,12 +280,6 @@ def finish(df: DataFrame, options: Dv01Options = FLAGSHIP, extra_cols: Sequence[
     return out.select(*extra_cols, *options.columns)
 
 
-def after_tax_value(df: DataFrame, amount: str = "TOTAL_DV01", fx: str = "FX_RATE", tax: str = "TAX_RATE",
-                    out: str = "SUM_PARTIAL_DV01") -> DataFrame:
-    """``amount * fx * (1 - tax)``; tax is a fraction and any null gives null."""
-    return df.withColumn(out, F.col(amount) * F.col(fx) * (F.lit(1.0) - F.col(tax)))
-
-
 @dataclass
 class Dv01Inputs:
     """The frames the job reads, already reduced to what each step needs."""

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.columns import compact_key, first_match, on_day
 from riskframe.operators.lookups import keep_preferred
-from riskframe.sources.tables import latest_snapshot, latest_snapshot_where
+from riskframe.sources.tables import latest_snapshot_where
 
 DEFAULT_ANALYSIS_DATE = dt.date(2026, 12, 31)
 # Currencies preferred when a country lists several (no order among them).
@@ -188,10 +188,6 @@ def unresolved_currencies(curated: DataFrame) -> DataFrame:
     )
 
 
-def countries_newest(countries: DataFrame) -> DataFrame:
-    return latest_snapshot(countries)
-
-
 def attribution(curated: DataFrame) -> DataFrame:
     """P&L contributions per scenario, subtype and currency; nulls group together and add nothing."""
     measures = ("FACTOR_PL_CONTRIBUTION_PCT", "BENCHMARK_FACTOR_PL_CONTRIBUTION_PCT", "ACTIVE_FACTOR_PL_CONTRIBUTION_PCT")

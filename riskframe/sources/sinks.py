@@ -64,10 +64,6 @@ def append_table(
         writer.save(path)
 
 
-def append_partitioned(df: DataFrame, path: str, partition_col: str, table_name: str | None = None) -> None:
-    append_table(df, path, partition_cols=[partition_col], table_name=table_name)
-
-
 def write_outputs(
     df: DataFrame,
     targets: Mapping[str, Column | None],

@@ -39,11 +39,6 @@ class TableSet:
     def latest(self, name: str, watermark_col: str = WATERMARK_COL) -> DataFrame:
         return latest_snapshot(self.read(name), watermark_col)
 
-    def latest_where(
-        self, name: str, predicate: Column, watermark_col: str = WATERMARK_COL, filter_first: bool = True
-    ) -> DataFrame:
-        return latest_snapshot_where(self.read(name), predicate, watermark_col, filter_first)
-
 
 def read_history(spark: SparkSession, source: str) -> DataFrame:
     """Every row of every load of a table: a Parquet path, or a catalog name."""

@@ -5,7 +5,8 @@ independent trees then branches the sets: at every node the path so far chooses
 tokens, and sets with the same token go down together. Similar sets stay together with a probability
 that their similarity sets; repeating the trees brings the recall to its target. Small nodes are
 compared exhaustively, on the full shingle sets. Leaves of different trees that overlap are merged as
-long as they stay small, so most texts move once.
+long as they stay small, so most texts move once. Crowds too large for that are first linked roughly by
+branching further; an exact join on their rarest shingles then finds every link that is still missing.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.common import groups, saved, slices, text_bytes
 from riskframe.llm.components import components
+from riskframe.llm.rare_shingles import possible_pairs
 from riskframe.llm.shingles import mixed, shingle_sets
 
 TOKENS = 64
@@ -87,7 +89,7 @@ def _leaves(sets: DataFrame, trees: int, depth: int, leaf_sets: int, rounds: int
 
     Copies are often close to their original and less so to each other, so the sets of a large node
     are also compared with its first one. So are those that still share a node after ``rounds`` more
-    branchings, which agree on almost every token.
+    branchings, which agree on almost every token. This links most of a crowd, but not every pair.
     """
     rows = saved(_nodes(sets, trees, depth).drop("first"), "near-nodes")
     out = []
@@ -107,6 +109,13 @@ def _leaves(sets: DataFrame, trees: int, depth: int, leaf_sets: int, rounds: int
     return reduce(DataFrame.unionByName, out)
 
 
+def _around_each(pairs: DataFrame, leaf_sets: int) -> DataFrame:
+    """(node, doc_id): every set with the ones it is paired with, about ``leaf_sets`` at a time."""
+    sizes = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / leaf_sets).alias("blocks"))
+    node = F.xxhash64("a", F.pmod(F.xxhash64("b"), F.col("blocks")))
+    return pairs.join(sizes, "a").select(node.alias("node"), F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+
+
 def linked(values: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
     """Smallest index reachable from each set over pairs whose similarity is at least ``percent``.
 
@@ -173,16 +182,23 @@ def near_duplicate_groups(
     small = (F.col("n") <= leaf_sets) & (F.col("weight") <= LEAF_SHINGLES)
     placed = saved(candidates.join(sizes, "component").select(
         F.col("component").alias("node"), F.col("node").alias("doc_id"), small.alias("small")), "near-candidates")
+    texts = docs.select("doc_id", "text")
+
+    def links(compared: DataFrame) -> DataFrame:
+        # Identifiers grow with the corpus, so the plan for a large table is used at every size.
+        return saved(
+            compared.hint("merge").join(texts, "doc_id").repartition("node").sortWithinPartitions("node")
+            .mapInArrow(lambda b: _compared(b, width, percent), "a long, b long"),
+            "near-links")
+
     compared = placed.where("small").select("node", "doc_id")
-    if not (large := placed.where("not small").select("doc_id")).isEmpty():
-        compared = compared.unionByName(_leaves(sets.join(large, "doc_id", "left_semi"), trees, depth, leaf_sets))
-
-    # Identifiers grow with the corpus, so the plan for a large table is used at every size.
-    links = saved(
-        compared.hint("merge").join(docs.select("doc_id", "text"), "doc_id").repartition("node").sortWithinPartitions("node")
-        .mapInArrow(lambda b: _compared(b, width, percent), "a long, b long"),
-        "near-links")
-    of_set = components(links)
+    if (large := placed.where("not small").select("doc_id")).isEmpty():
+        found = links(compared)
+    else:
+        found = links(compared.unionByName(_leaves(sets.join(large, "doc_id", "left_semi"), trees, depth, leaf_sets)))
+        pairs = saved(possible_pairs(texts.join(large, "doc_id", "left_semi"), components(found), width, percent), "near-pairs")
+        found = found.unionByName(links(_around_each(pairs, leaf_sets)))
+    of_set = components(found)
     owner = sets.select("set_a", "set_b", "doc_id").join(
         of_set.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left").select(
         "set_a", "set_b", F.coalesce("component", "doc_id").alias("component_id"))

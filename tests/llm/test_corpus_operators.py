@@ -83,6 +83,17 @@ def test_near_duplicates_match_all_pairs(table, leaf_sets):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got.values())
 
 
+def test_near_duplicates_in_a_crowd_that_shares_boilerplate(table):
+    boilerplate = prose(120)
+    texts = [f"{boilerplate} {prose(40)}" for _ in range(150)]
+    for text in texts[:100]:
+        w = text.split()
+        w[125:137] = prose(12).split()
+        texts.append(" ".join(w))
+    got = {r.doc_id: r.component_id for r in near_duplicate_groups(table(texts), 4, 80, leaf_sets=4).collect()}
+    assert [got[i] for i in range(len(texts))] == [*range(150), *range(100)]
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, k) for k in range(101, 160)]
     found = dict(components(spark.createDataFrame(edges, "a long, b long")).collect())

@@ -31,9 +31,11 @@ _FORMATS = r"^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[abprs]-|
 def candidates(docs: DataFrame) -> DataFrame:
     """(doc_id, position, name, value, before, after): possible secrets with the words around them.
 
-    ``position`` counts words from 0; ``name`` is what the value is assigned to, if anything.
+    ``position`` counts words from 0; ``name`` is what the value is assigned to, if anything. A word
+    without spaces, such as minified JSON or an address with parameters, can hold several values.
     """
-    run = r"([A-Za-z0-9+/_@.-]{%d,})[=]{0,2}[\"'`;,.)\]}]*$" % MIN_LENGTH
+    runs = F.lit(r"([^A-Za-z0-9+/_@.-]*)([A-Za-z0-9+/_@.-]+)")
+    assigns = r"^[\\\"'`]*(=>|[=:>])[\\\"'`]*$"
     clean = lambda w: F.lower(F.regexp_replace(F.coalesce(w, F.lit("")), r"[^\p{L}\p{N}_=]", ""))
 
     def found(words: Column) -> Column:
@@ -41,18 +43,25 @@ def candidates(docs: DataFrame) -> DataFrame:
         likely = F.filter(marked, lambda x: (F.length(x["word"]) >= MIN_LENGTH) & x["word"].rlike("[0-9]"))
         at = lambda i: clean(F.get(words, i))
 
-        def row(x: Column) -> Column:
-            inline = F.regexp_extract(x["word"], r"^[\"']?([\w-]+)[\"']?[=:]", 1)
+        def rows(x: Column) -> Column:
             earlier = F.when(F.get(words, x["i"] - 1).isin("=", ":", "=>"), at(x["i"] - 2)).otherwise(F.lit(""))
-            return F.struct(
-                x["i"].alias("position"), F.lower(F.when(inline != "", inline).otherwise(earlier)).alias("name"),
-                F.regexp_extract(x["word"], run, 1).alias("value"), at(x["i"] - 1).alias("before"), at(x["i"] + 1).alias("after"))
+            pieces = F.arrays_zip(
+                F.regexp_extract_all(x["word"], runs, 1).alias("mark"), F.regexp_extract_all(x["word"], runs, 2).alias("value"))
 
-        return F.transform(likely, row)
+            def row(piece: Column, k: Column, every: Column) -> Column:
+                inline = F.when(piece["mark"].rlike(assigns), F.regexp_extract(F.get(every, k - 1)["value"], r"([\w-]+)$", 1))
+                return F.struct(
+                    x["i"].alias("position"), F.lower(F.coalesce(F.nullif(inline, F.lit("")), earlier)).alias("name"),
+                    piece["value"].alias("value"), at(x["i"] - 1).alias("before"), at(x["i"] + 1).alias("after"))
+
+            long = lambda r: (F.length(r["value"]) >= MIN_LENGTH) & r["value"].rlike("[0-9]")
+            return F.filter(let(pieces, lambda every: F.transform(every, lambda p, k: row(p, k, every))), long)
+
+        return F.flatten(F.transform(likely, rows))
 
     return (
         docs.select("doc_id", F.explode(let(words_of(F.coalesce("text", F.lit(""))), found)).alias("x"))
-        .select("doc_id", "x.*").where(F.col("value").rlike("[0-9]"))
+        .select("doc_id", "x.*")
     )
 
 
@@ -96,8 +105,7 @@ def confirmed_secrets(docs: DataFrame, labelled: DataFrame | None = None, trees:
     their findings.
     """
     found = saved(described(candidates(docs)), "secret-candidates")
-    known = weak_labels(found) if labelled is None else described(labelled.drop("label")).join(
-        labelled.select("doc_id", "position", "label"), ["doc_id", "position"])
+    known = weak_labels(found) if labelled is None else described(labelled)
     key = (F.xxhash64("value", "before", "after"), "value", "position")
     chosen = [known.where(F.col("label") == k).orderBy(*key).limit(MAX_LABELLED) for k in (0.0, 1.0)]
     sample = saved(chosen[0].unionByName(chosen[1]), "secret-labels")

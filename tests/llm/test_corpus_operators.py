@@ -19,7 +19,7 @@ from riskframe.llm.bpe import SPLIT_PATTERN, encode_documents, read_ranks
 from riskframe.llm.components import components
 from riskframe.llm.exact_copies import exact_groups
 from riskframe.llm.grades import grade_documents, train_grades
-from riskframe.llm.leaked_secrets import confirmed_secrets
+from riskframe.llm.leaked_secrets import candidates, confirmed_secrets
 from riskframe.llm.line_windows import remove_repeated_lines
 from riskframe.llm.near_duplicates import near_duplicate_groups
 from riskframe.llm.packing import pack_documents
@@ -174,6 +174,16 @@ def test_secrets_are_told_from_other_long_values(table):
     assert confirmed_secrets(table(["no finding here"])).count() == 0
 
 
+def test_secrets_inside_words_are_candidates(table):
+    # Made-up credentials.
+    a, b = "A1b2C3d4E5f6G7h8I9j0K1l2", "Z9y8X7w6V5u4T3s2R1q0P9o8"
+    texts = [f'{{"api_key":"{a}","region":"eu","token":"{b}"}}', f"https://h.example/x?token={a}&user=bob", f"<token>{a}</token>",
+             f'{{"{a}": 1}}', f'{{"{a}":"{b}"}}', f'token = "{a}"']
+    found = {(r.doc_id, r.name, r.value) for r in candidates(table(texts)).collect()}
+    assert found == {(0, "api_key", a), (0, "token", b), (1, "token", a), (2, "token", a), (3, "", a), (4, "", a),
+                     (4, a.lower(), b), (5, "token", a)}
+
+
 def quality_reference(text):
     w = words(text)
     windows = Counter(tuple(w[i : i + 8]) for i in range(len(w) - 7))

@@ -85,17 +85,40 @@ def _date(text: str) -> bool:
 
 
 def _day(text: str) -> int:
-    """Day number of yyyy-mm-dd or dd/mm/yyyy."""
-    y, m, d = text.split("-") if "-" in text else reversed(text.split("/"))
+    """Day number of yyyy-mm-dd, dd/mm/yyyy, dd.mm.yyyy, or mm/dd/yyyy where that is the only reading."""
+    y, m, d = text.split("-") if "-" in text else reversed(re.split("[/.]", text))
+    if _month_first(text):
+        m, d = d, m
     return dt.date(int(y), int(m), int(d)).toordinal()
 
 
+def _month_first(text: str) -> bool:
+    return text[2] == "/" and text[3:5] > "12"
+
+
 _FIRST, _LAST = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
 
 
 def _other_date(text: str, key: bytes) -> str:
-    day = dt.date.fromordinal(_FIRST + permute(_day(text) - _FIRST, _LAST - _FIRST + 1, key, "date"))
-    return day.strftime("%Y-%m-%d" if "-" in text else "%d/%m/%Y")
+    form = "%Y-%m-%d" if "-" in text else "%d.%m.%Y" if "." in text else "%m/%d/%Y" if _month_first(text) else "%d/%m/%Y"
+    day = _day(text) - _FIRST
+    while True:
+        day = permute(day, _LAST - _FIRST + 1, key, "date")
+        found = dt.date.fromordinal(_FIRST + day).strftime(form)
+        # With the month first, only days after the 12th cannot be read as another date.
+        if _month_first(found) == _month_first(text):
+            return found
+
+
+# The country code of an international number, which stays as it is.
+_COUNTRY = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})[ .-]?", re.ASCII)
+_PHONE = "|".join((
+    r"\+\d(?:[ ./()-]{0,2}\d){7,14}",
+    r"0[1-9](?:[ .-]\d\d){4}",
+    r"\d{3}(?:[ .-]\d\d){3}",
+    r"0[1-9]\d{1,3}[ /-]\d{5,8}",
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4}",
+))
 
 
 # Kind, pattern (its group "keep" stays as it is) and the test that a value of the kind passes.
@@ -104,9 +127,9 @@ KINDS: tuple[tuple[str, str, Callable[[str], bool]], ...] = (
     ("iban", r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _iban),
     ("card", r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])", luhn),
     ("social", r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])", _social),
-    ("date", r"(?<![\w/-])(?:(?:19|20)\d\d-\d\d-\d\d|\d\d/\d\d/(?:19|20)\d\d)(?![\w/-])", _date),
+    ("date", r"(?<![\w/-])(?:(?:19|20)\d\d-\d\d-\d\d|\d\d/\d\d/(?:19|20)\d\d|(?<!\.)\d\d\.\d\d\.(?:19|20)\d\d(?!\.\d))(?![\w/-])", _date),
     ("address", r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)", _address),
-    ("phone", r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4}(?![\w-])", lambda t: True),
+    ("phone", rf"(?<![\w.])(?:{_PHONE})(?![\w-])", lambda t: True),
 )
 _PATTERN = re.compile("|".join(f"(?P<{name}>{pattern})" for name, pattern, _ in KINDS), re.ASCII)
 _VALID = {name: valid for name, _, valid in KINDS}
@@ -121,7 +144,7 @@ def pseudonym(kind: str, value: str, key: bytes) -> str:
     if kind == "date":
         return _other_date(value, key)
     end = value.index("@") if kind == "email" else len(value)
-    start = {"phone": len(m[0]) if (m := re.match(r"\+\d{1,3}[ .-]?", value)) else 0, "iban": 2}.get(kind, 0)
+    start = {"phone": len(m[0]) if (m := _COUNTRY.match(value)) else 0, "iban": 2}.get(kind, 0)
     body = value[start:end]
     while True:
         body = permute_text(body, key, kind)
@@ -147,8 +170,9 @@ def replace_private(text: str, key: bytes) -> tuple[str, int]:
 def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     """``document`` (all columns of ``docs``), ``safe_text`` and ``n_values`` replaced in it.
 
-    Covers e-mail addresses (their local part), phone numbers, payment cards, IBANs, social security
-    numbers, IP addresses and dates from 1900 to 2099. A null text stays null with 0 values.
+    Covers e-mail addresses (their local part), phone numbers (international ones in any grouping,
+    national ones in groups), payment cards, IBANs, social security numbers, IP addresses and dates
+    from 1900 to 2099 in digits. A null text stays null with 0 values.
     """
 
     @F.arrow_udf("struct<safe_text:string,n_values:long>")

@@ -165,6 +165,20 @@ def test_pseudonyms_keep_format_and_links(table):
     assert replace_private(private, b"other")[0] != by_id[0].safe_text
 
 
+# Made-up phone numbers and dates.
+@pytest.mark.parametrize("value", [
+    "+14155550123", "+33 6 12 34 56 78", "+34 612 34 56 78", "+49 170 1234567", "+44 (0)20 7946 0958", "06 12 34 56 78",
+    "612 34 56 78", "0170 1234567", "25.12.1999", "12/25/1999", "25/12/1999"])
+def test_pseudonyms_of_phone_numbers_and_dates_in_other_forms(value):
+    text, count = replace_private(f"on {value}, or", b"k")
+    assert count == 1 and value not in text and re.sub(r"\d", "0", text) == re.sub(r"\d", "0", f"on {value}, or")
+
+
+def test_month_first_dates_never_share_a_pseudonym():
+    days = [f"{a:02}/{b:02}/1999" for a in range(1, 29) for b in range(1, 29) if min(a, b) <= 12]
+    assert len({replace_private(d, b"k")[0] for d in days}) == len(days)
+
+
 def test_secrets_are_told_from_other_long_values(table):
     # Made-up credentials and look-alikes.
     digest = lambda i: hashlib.sha1(str(i).encode()).hexdigest()

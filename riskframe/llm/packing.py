@@ -4,7 +4,8 @@ Every source has a queue of documents and a deficit counter in tokens. The count
 target share for each window; queues take turns, and one in credit gives its next document until it
 has used its credit up. A document is cut only where a window ends. What a source has taken too much
 or too little stays in its counter for the next window, and the counters of one partition start where
-the partitions before it left off, so the mixture holds over the whole output.
+the partitions before it left off, so the mixture holds over the whole output. Documents are dealt to
+partitions by hash, so each has a share of every source however the input is ordered.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, source string")
 # Distinct words that the tokenizer gets as one text; their borders are borders of tokens.
 JOINED = 500
+# About how many tokens are packed together, by one task.
+PART_TOKENS = 1 << 20
 
 
 def _encode_words(tokenizer: Tokenizer, sizes: np.ndarray, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -60,7 +63,7 @@ def _encoder(tokenizer_json: str) -> WordEncoder:
 
 
 def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
-    """(part, doc_id, source, n_tokens, ids): ids of the text and ``end_id``, as binary; part is the input split."""
+    """(doc_id, source, n_tokens, ids): ids of the text and ``end_id``, as binary."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,14 +75,14 @@ def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
             kind = "<u2" if len(ids) == 0 or ids.max() < 1 << 16 else "<u4"
             parts = np.split(ids.astype(kind), (ends + np.arange(1, len(ends) + 1))[:-1])
             yield pa.RecordBatch.from_arrays([
-                batch.column("part"), batch.column("doc_id"), batch.column("source"),
+                batch.column("doc_id"), batch.column("source"),
                 pa.array(counts + 1, pa.int64()),
                 pa.array([p.tobytes() for p in parts], pa.binary()),
-            ], names=["part", "doc_id", "source", "n_tokens", "ids"])
+            ], names=["doc_id", "source", "n_tokens", "ids"])
 
     source = F.col("source").cast("string") if "source" in docs.columns else F.lit(None).cast("string")
-    return docs.select(F.spark_partition_id().alias("part"), "doc_id", source.alias("source"), "text").mapInArrow(
-        run, "part int, doc_id long, source string, n_tokens long, ids binary")
+    return docs.select("doc_id", source.alias("source"), "text").mapInArrow(
+        run, "doc_id long, source string, n_tokens long, ids binary")
 
 
 def _deficits(tokens: DataFrame, targets: Mapping[str, float] | None) -> DataFrame:
@@ -180,6 +183,8 @@ def pack_documents(
     without a target comes last. Repeated rows are packed each. The input may lack ``source``.
     """
     tokens = saved(tokenize(docs, tokenizer_json, end_id), "packing-tokens")
+    parts = -(-(tokens.agg(F.sum("n_tokens")).first()[0] or 1) // PART_TOKENS)
+    tokens = tokens.withColumn("part", F.pmod(F.xxhash64("doc_id", "ids"), F.lit(parts)).cast("int"))
     deficits = _deficits(tokens, targets)
     rows = tokens.unionByName(deficits, allowMissingColumns=True)
     return (

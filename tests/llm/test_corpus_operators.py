@@ -142,6 +142,13 @@ def test_packing_holds_every_token_once_without_padding(table):
         assert [at for at, _ in own] == [0, *np.cumsum([n for _, n in own])[:-1]] and size <= 256 and size & (size - 1) == 0
 
 
+def test_packing_mixes_sources_of_a_table_sorted_by_source(table):
+    docs = table([prose(30) for _ in range(90)]).repartitionByRange(3, "source")
+    rows = pack_documents(docs, vocabulary("byte_bpe_50k.json"), window=1024).collect()
+    full = {r.sequence_id for r in rows if r.offset + r.length == 1024}
+    assert full and all({r.source for r in rows if r.sequence_id == s} == {"s0", "s1", "s2"} for s in full)
+
+
 def test_repeated_lines_go_and_first_occurrences_stay(table):
     block = "first line\nsecond line\n\nthird line"
     texts = [block, f"own\n{block}\nend", "first line\nsecond line", block + " ", None, "", "\n\n\n", "a\n" * 7]

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.bpe import encode_documents
 from riskframe.llm.exact_copies import exact_groups
+from riskframe.llm.filter_audit import failure_masks, filter_interactions
 from riskframe.llm.grades import grade_documents, train_grades
 from riskframe.llm.leaked_secrets import confirmed_secrets
+from riskframe.llm.license_notices import license_labels
 from riskframe.llm.line_windows import remove_repeated_lines
 from riskframe.llm.near_duplicates import near_duplicate_groups
 from riskframe.llm.packing import pack_documents
@@ -99,3 +101,14 @@ def private_values(spark: SparkSession, tables_dir: str, key: str = "riskframe")
 def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Possible secrets of all documents with the forest's verdict."""
     return confirmed_secrets(_documents(spark, tables_dir))
+
+
+def filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five filters keeps and removes at every step of every order, per source."""
+    labels = TableSet(spark, tables_dir).read("labels")
+    return filter_interactions(failure_masks(_documents(spark, tables_dir), labels))
+
+
+def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License phrases and notices of every document."""
+    return license_labels(_documents(spark, tables_dir))

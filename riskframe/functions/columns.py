@@ -81,6 +81,11 @@ def date_expr(df: DataFrame, col: str, formats: Sequence[str]) -> Column:
     return parse_date_text(col, formats)
 
 
+def utc_date(c: str | Column) -> Column:
+    """Calendar day of an instant in UTC, whatever time zone the session shows."""
+    return F.to_date(F.to_utc_timestamp(_col(c), F.current_timezone()))
+
+
 def previous_month_end(c: str | Column) -> Column:
     """Last day of the month before the date: 2026-05-01 gives 2026-04-30."""
     return F.last_day(F.add_months(_col(c), -1))

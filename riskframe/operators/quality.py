@@ -1,8 +1,8 @@
 """Data-quality findings as frames, and the thin steps that warn or stop a job.
 
 Each check returns a ``DataFrame`` of findings so it can be reported, joined or
-written like any other result. Warning and stopping are separate steps that name every
-finding in the log, a partition of them at a time.
+written like any other result. A job writes all its findings as one table; the log and
+errors give their exact number, some examples and where the table is.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 log = logging.getLogger("riskframe.quality")
@@ -38,7 +38,10 @@ def empty_inputs(spark: SparkSession, frames: Mapping[str, DataFrame]) -> DataFr
 
 def require_nonempty(spark: SparkSession, frames: Mapping[str, DataFrame], job: str = "job") -> None:
     """Raise one error naming every empty input."""
-    empty = [r.INPUT for r in empty_inputs(spark, frames).where("IS_EMPTY").collect()]
+    raise_if_empty([r.INPUT for r in empty_inputs(spark, frames).where("IS_EMPTY").collect()], job)
+
+
+def raise_if_empty(empty: Sequence[str], job: str) -> None:
     if empty:
         raise DataQualityError(f"{job}: these inputs are empty: {', '.join(sorted(empty))}")
 
@@ -48,47 +51,6 @@ def unmatched_keys(df: DataFrame, value_col: str, keys: Sequence[str]) -> DataFr
     return df.where(F.col(value_col).isNull()).select(*keys).distinct()
 
 
-def name_all(found: DataFrame, message: str, per_line: int = 100) -> int:
-    """Log every row of ``found`` under ``message``, some rows a line, and return their exact number.
-
-    Rows are fetched one partition at a time, so their number is not bounded by the driver's memory.
-    """
-    n, held = 0, []
-    for row in found.toLocalIterator():
-        held.append(row.asDict())
-        n += 1
-        if len(held) == per_line:
-            log.warning("%s: %s", message, held)
-            held = []
-    if held:
-        log.warning("%s: %s", message, held)
-    return n
-
-
-def warn_unmatched(df: DataFrame, value_col: str, keys: Sequence[str], source: str) -> int:
-    """Log every unmatched key of a lookup and their number; rows are kept."""
-    n = name_all(unmatched_keys(df, value_col, keys), f"{source} lookup: no {value_col}")
-    if n:
-        log.warning("%s lookup: %d keys without %s", source, n, value_col)
-    return n
-
-
-def require_matched(df: DataFrame, checks: Mapping[str, Sequence[str]], job: str = "job") -> None:
-    """Stop if any lookup left a null. The log names every unmatched key, the error counts them.
-
-    The error also quotes the first keys of each lookup and says how many more there are.
-    """
-    problems = []
-    for value_col, keys in checks.items():
-        found = unmatched_keys(df, value_col, keys)
-        if n := name_all(found, f"{job}: no {value_col}"):
-            quoted = [r.asDict() for r in found.limit(20).collect()]
-            more = f" and {n - len(quoted)} more, all in the log" if n > len(quoted) else ""
-            problems.append(f"{n} keys without {value_col}: {quoted}{more}")
-    if problems:
-        raise DataQualityError(f"{job}: unmatched lookups: " + "; ".join(problems))
-
-
 def incomplete_rows(df: DataFrame, measure: str) -> DataFrame:
     """One row: how many rows have a null ``measure`` (``NULL_ROWS``) out of all (``TOTAL_ROWS``)."""
     return df.agg(
@@ -97,12 +59,6 @@ def incomplete_rows(df: DataFrame, measure: str) -> DataFrame:
     )
 
 
-def warn_incomplete(df: DataFrame, measure: str, job: str = "job") -> None:
-    r = incomplete_rows(df, measure).first()
-    if r.NULL_ROWS:
-        log.warning("%s: %d of %d rows have a null %s", job, r.NULL_ROWS, r.TOTAL_ROWS, measure)
-
-
 def grain_conflicts(lookup: DataFrame, keys: Sequence[str], value_col: str, count_name: str) -> DataFrame:
     """Keys of a lookup (exact repeats removed) that carry two or more distinct values."""
     return (
@@ -114,6 +70,7 @@ def grain_conflicts(lookup: DataFrame, keys: Sequence[str], value_col: str, coun
     )
 
 
+FINDING_COLUMNS = ("PROGRAM_CODE", "LEGAL_ID", "SECURITY_CURRENCY", "LOWEST_LEVEL_PORTFOLIO_NAME", "REPORT_DATE")
 # Lookup name -> the column it fills and the columns of its key.
 DV01_LOOKUPS = {
     "portfolio": ("LOWEST_LEVEL_PORTFOLIO_NAME", ("PROGRAM_CODE", "LEGAL_ID", "SECURITY_CURRENCY")),
@@ -123,19 +80,51 @@ DV01_LOOKUPS = {
 }
 
 
-def lookup_findings(result: DataFrame, lookups: Mapping[str, tuple[str, Sequence[str]]] = DV01_LOOKUPS) -> DataFrame:
-    """One row per lookup and unmatched key, with the number of result rows that lack its value.
+def failures(rows: DataFrame, checks: Mapping[str, tuple[Column, Sequence[str]]]) -> DataFrame:
+    """One row per check that a row fails, with its key.
 
-    The result is read once: every row yields one finding for each value it lacks.
+    ``checks`` maps a name to its failing condition and the columns of its key; other columns are
+    null. ``rows`` is read once, however many checks there are.
     """
-    columns = ("PROGRAM_CODE", "LEGAL_ID", "SECURITY_CURRENCY", "LOWEST_LEVEL_PORTFOLIO_NAME", "REPORT_DATE")
-    kinds = dict(result.dtypes)
-    missing = F.array(*[
-        F.when(F.col(value).isNull(), F.struct(F.lit(name).alias("LOOKUP"), *[
-            (F.col(c) if c in keys else F.lit(None).cast(kinds[c])).alias(c) for c in columns]))
-        for name, (value, keys) in lookups.items()
+    kinds = dict(rows.dtypes)
+    failed = F.array(*[
+        F.when(condition, F.struct(F.lit(name).alias("LOOKUP"), *[
+            (F.col(c) if c in keys else F.lit(None).cast(kinds[c])).alias(c) for c in FINDING_COLUMNS]))
+        for name, (condition, keys) in checks.items()
     ])
-    return (
-        result.select(F.inline(F.filter(missing, lambda x: x.isNotNull())))
-        .groupBy("LOOKUP", *columns).agg(F.count(F.lit(1)).alias("ROWS"))
-    )
+    return rows.select(F.inline(F.filter(failed, lambda x: x.isNotNull())))
+
+
+def findings(failed: DataFrame) -> DataFrame:
+    """One row per check and distinct key of ``failures``, with the number of rows that fail there (``ROWS``)."""
+    return failed.groupBy("LOOKUP", *FINDING_COLUMNS).agg(F.count(F.lit(1)).alias("ROWS"))
+
+
+def missing_values(lookups: Mapping[str, tuple[str, Sequence[str]]]) -> dict[str, tuple[Column, Sequence[str]]]:
+    """Checks that fail where a lookup left its column null, whether no row matched or the match was null."""
+    return {name: (F.col(value).isNull(), keys) for name, (value, keys) in lookups.items()}
+
+
+def lookup_findings(result: DataFrame, lookups: Mapping[str, tuple[str, Sequence[str]]] = DV01_LOOKUPS) -> DataFrame:
+    """One row per lookup and unmatched key, with the number of result rows that lack its value."""
+    return findings(failures(result, missing_values(lookups)))
+
+
+def save_findings(found: DataFrame, path: str, names: Sequence[str]) -> dict[str, tuple[int, int]]:
+    """Write ``found`` to ``path`` and return, per check with findings, the numbers of keys and of rows.
+
+    The numbers are counted while the table is written; its keys never pass through the driver.
+    """
+    of = lambda name: F.col("LOOKUP") == name
+    seen = Observation()
+    counts = [c for i, name in enumerate(names) for c in (
+        F.count_if(of(name)).alias(f"keys_{i}"), F.sum(F.when(of(name), F.col("ROWS"))).alias(f"rows_{i}"))]
+    found.observe(seen, *counts).write.parquet(path)
+    got = seen.get
+    return {name: (got[f"keys_{i}"], got[f"rows_{i}"]) for i, name in enumerate(names) if got[f"keys_{i}"]}
+
+
+def examples(found: DataFrame, name: str, keys: Sequence[str], n: int = 20) -> list[dict]:
+    """At most ``n`` keys of one check, those of most rows first."""
+    order = (F.desc("ROWS"), *keys)
+    return [r.asDict() for r in found.where(F.col("LOOKUP") == name).orderBy(*order).limit(n).select(*keys).collect()]

@@ -38,11 +38,11 @@ from riskframe.functions.columns import (
     previous_month_end,
     same_month_end,
 )
-from riskframe.operators import quality
+from riskframe.operators import quality, similarity
 from riskframe.operators.lookups import top_per_key
 from riskframe.operators.reshape import TENOR_COLUMN_PATTERN, stack_tenors, tenor_columns
 from riskframe.plans import fx as fxplan
-from riskframe.sources.tables import TableSet, latest_snapshot
+from riskframe.sources.tables import TableSet, at_load, latest_snapshot, newest_loads
 
 log = logging.getLogger("riskframe.dv01")
 
@@ -183,14 +183,21 @@ def total_dv01(
 # ---------------------------------------------------------------- lookups
 
 
-def portfolio_mapping(mapping: DataFrame) -> DataFrame:
-    """The typed portfolio lookup, exact repeated rows removed."""
-    return mapping.select(
+def portfolio_mapping(mapping: DataFrame, counted: bool = False) -> DataFrame:
+    """The typed portfolio lookup, exact repeated rows removed.
+
+    ``counted`` adds ``PORTFOLIOS``, the number of different portfolios that a key names.
+    """
+    typed = mapping.select(
         F.col("PROGRAM_CODE").cast("string"),
         F.col("LEGAL_ID").cast("int"),
         F.col("SECURITY_CURRENCY").cast("string"),
         F.col("LOWEST_LEVEL_PORTFOLIO_NAME").cast("string"),
-    ).distinct()
+    )
+    if not counted:
+        return typed.distinct()
+    named = typed.groupBy(*POSITION_KEYS).agg(F.collect_set(F.struct("LOWEST_LEVEL_PORTFOLIO_NAME")).alias("NAMES"))
+    return named.select(*POSITION_KEYS, F.size("NAMES").alias("PORTFOLIOS"), F.inline("NAMES"))
 
 
 def latest_tax_rates(tax: DataFrame) -> DataFrame:
@@ -207,6 +214,26 @@ def latest_tax_rates(tax: DataFrame) -> DataFrame:
     return top_per_key(prepared, ["NAME_KEY"], ["REPORTING_DATE_KEY"], ["TAX_RATE"])
 
 
+def tax_name_suggestions(unmatched: DataFrame, tax_rates: DataFrame) -> DataFrame:
+    """For each portfolio name that the tax hierarchy lacks, the most similar names it has, all that tie.
+
+    Names are compared by the runs of three characters they share, ignoring case and repeated spaces.
+    ``unmatched`` may hold names that are known but have no rate; they need no suggestion.
+    """
+    name, key = F.col("LOWEST_LEVEL_PORTFOLIO_NAME"), name_key("LOWEST_LEVEL_PORTFOLIO_NAME")
+    known = tax_rates.where(F.col("NAME_KEY").isNotNull()).select(F.col("NAME_KEY").alias("SUGGESTED_NAME"), "TAX_RATE")
+    missing = unmatched.where(name.isNotNull()).distinct().select(name, key.alias("_KEY")).join(
+        known, F.col("_KEY") == F.col("SUGGESTED_NAME"), "left_anti")
+    pieces = lambda df, column: df.withColumn("ELEMENTS", similarity.text_pieces(F.col(column)))
+    pairs = similarity.shared_elements(
+        pieces(missing.select("LOWEST_LEVEL_PORTFOLIO_NAME", "_KEY"), "_KEY"), pieces(known, "SUGGESTED_NAME"),
+        ["LOWEST_LEVEL_PORTFOLIO_NAME"], ["SUGGESTED_NAME", "TAX_RATE"])
+    best = pairs.groupBy(name.alias("_NAME")).agg(F.max("SIMILARITY").alias("_BEST"))
+    found = pairs.join(best, (name == F.col("_NAME")) & (F.col("SIMILARITY") == F.col("_BEST"))).drop("_NAME", "_BEST", "SHARED")
+    return missing.select("LOWEST_LEVEL_PORTFOLIO_NAME").join(found, "LOWEST_LEVEL_PORTFOLIO_NAME", "left").select(
+        "LOWEST_LEVEL_PORTFOLIO_NAME", "SUGGESTED_NAME", F.coalesce("SIMILARITY", F.lit(0.0)).alias("SIMILARITY"), "TAX_RATE")
+
+
 def fx_lookup(fx: DataFrame, options: Dv01Options = FLAGSHIP) -> DataFrame:
     """FX rates keyed for the chosen match: by (currency, date) or by currency alone."""
     source = latest_snapshot(fx) if options.fx_loads == "newest" else fx
@@ -231,7 +258,9 @@ def attach_lookups(
     All three are left joins on the aggregated totals; Spark broadcasts a lookup
     when its size is under the broadcast threshold and shuffles otherwise.
     """
-    with_llp = totals.join(portfolio_mapping(mapping), list(POSITION_KEYS), "left")
+    # ``PORTFOLIOS`` tells how many rows each total becomes.
+    portfolios = portfolio_mapping(mapping, counted=True)
+    with_llp = totals.join(portfolios, list(POSITION_KEYS), "left")
     tax = tax_rates.select(F.col("NAME_KEY").alias("_NAME_KEY"), "TAX_RATE")
     with_tax = (
         with_llp.withColumn("_NAME_KEY", name_key("LOWEST_LEVEL_PORTFOLIO_NAME"))
@@ -247,26 +276,24 @@ def attach_lookups(
     return with_tax.join(rates, ["SECURITY_CURRENCY", "REPORT_DATE"], "left")
 
 
-def default_fx(df: DataFrame, options: Dv01Options = FLAGSHIP) -> DataFrame:
-    """Fill missing FX rates: base currency only (``base``), every row (``all``) or none."""
+def default_rate(options: Dv01Options = FLAGSHIP) -> Column:
+    """``FX_RATE``, or 1.0 where it is missing: for the base currency (``base``), every row (``all``) or none."""
+    rate = F.col("FX_RATE")
     if options.fx_default == "all":
-        return df.withColumn("FX_RATE", F.coalesce("FX_RATE", F.lit(1.0)))
+        return F.coalesce(rate, F.lit(1.0))
     if options.fx_default == "base" and options.base_currency:
-        return df.withColumn(
-            "FX_RATE",
-            F.coalesce(F.col("FX_RATE"), F.when(F.col("SECURITY_CURRENCY") == options.base_currency, F.lit(1.0))),
-        )
-    return df
+        return F.coalesce(rate, F.when(F.col("SECURITY_CURRENCY") == options.base_currency, F.lit(1.0)))
+    return rate
+
+
+def default_fx(df: DataFrame, options: Dv01Options = FLAGSHIP) -> DataFrame:
+    return df.withColumn("FX_RATE", default_rate(options))
 
 
 def defaulted_rates(before_default: DataFrame, options: Dv01Options = FLAGSHIP) -> DataFrame:
     """Rows whose FX rate the default will fill, counted per currency (``ROWS``)."""
-    missing = F.col("FX_RATE").isNull()
-    if options.fx_default == "base" and options.base_currency:
-        missing = missing & (F.col("SECURITY_CURRENCY") == options.base_currency)
-    elif options.fx_default != "all":
-        missing = F.lit(False)
-    return before_default.where(missing).groupBy("SECURITY_CURRENCY").agg(F.count(F.lit(1)).alias("ROWS"))
+    filled = F.col("FX_RATE").isNull() & default_rate(options).isNotNull()
+    return before_default.where(filled).groupBy("SECURITY_CURRENCY").agg(F.count(F.lit(1)).alias("ROWS"))
 
 
 def finish(df: DataFrame, options: Dv01Options = FLAGSHIP, extra_cols: Sequence[str] = ()) -> DataFrame:
@@ -288,6 +315,18 @@ class Dv01Inputs:
     mapping: DataFrame
     tax: DataFrame
     fx: DataFrame
+    known_filled: bool = False
+
+    @staticmethod
+    def current(tables: TableSet) -> "Dv01Inputs":
+        """As ``from_tables``, with the newest loads looked up now; one error names every empty table."""
+        names = {"positions": "dv01_raw", "mapping": "llp_mapping", "tax": "tax_hierarchy", "fx": "fx_rates_raw"}
+        frames = {name: tables.read(table) for name, table in names.items()}
+        loads = newest_loads(frames)
+        quality.raise_if_empty([name for name in names if name not in loads], "partial DV01")
+        return Dv01Inputs(
+            at_load(frames["positions"], loads["positions"]), frames["mapping"], at_load(frames["tax"], loads["tax"]), frames["fx"],
+            known_filled=True)
 
     @staticmethod
     def from_tables(tables: TableSet) -> "Dv01Inputs":
@@ -353,6 +392,20 @@ def fx_restatement_impact(backfill: DataFrame, fx: DataFrame, options: Dv01Optio
 # ---------------------------------------------------------------- the job
 
 
+def job_checks(options: Dv01Options = FLAGSHIP) -> dict[str, tuple[Column, Sequence[str]]]:
+    """What the job looks for in its rows before the FX default: unmatched lookups, totals that several
+    portfolios would count, rates set by default and rows without a result."""
+    rate, holding = default_rate(options), holding_expr(F.col("PROGRAM_CODE"), options.holding_rules)
+    checks = quality.missing_values(quality.DV01_LOOKUPS | {"fx": ("FX_RATE", ()), "holding": ("PROGRAM_CODE", ())})
+    return checks | {
+        "fx": (rate.isNull(), quality.DV01_LOOKUPS["fx"][1]),
+        "holding": (holding.isNull(), quality.DV01_LOOKUPS["holding"][1]),
+        "several portfolios": (F.col("PORTFOLIOS") > 1, POSITION_KEYS),
+        "default fx": (F.col("FX_RATE").isNull() & rate.isNotNull(), ("SECURITY_CURRENCY",)),
+        "no result": (F.col("TOTAL_DV01").isNull() | rate.isNull() | F.col("TAX_RATE").isNull(), ()),
+    }
+
+
 def run_partial_dv01(
     spark,
     inputs: Dv01Inputs,
@@ -365,39 +418,40 @@ def run_partial_dv01(
 
     Stops with one error naming every empty input, when the lookups would change
     the row count (a repeated mapping key double counts DV01), and, in strict
-    versions, on any unmatched lookup. Otherwise warns with the unmatched keys,
-    unreadable FX dates, defaulted rates and incomplete rows. With targets and a
-    ``RunContext``, appends the long rows and the result, each stamped with the
+    versions, on any unmatched lookup. Otherwise warns with the number of unmatched keys,
+    unreadable FX dates, defaulted rates and incomplete rows. All findings come from one pass over
+    the looked-up totals and lie, key by key, in a table of their own under the shared folder that
+    the log names. With targets and a ``RunContext``, appends the long rows and the result, each stamped with the
     run's audit columns; all blocking checks run before the first write.
     Returns the result without audit columns.
     """
     from riskframe.plans.audit import write_audited
-    from riskframe.sources.sinks import checkpointed
+    from riskframe.sources.sinks import checkpointed, new_folder
 
-    quality.require_nonempty(spark, inputs.as_named(), "partial DV01")
+    if not inputs.known_filled:
+        quality.require_nonempty(spark, inputs.as_named(), "partial DV01")
     before = checkpointed(partial_dv01_before_default(inputs, options))
+    checks = job_checks(options)
+    path = new_folder(spark, "dv01_findings")
+    unread = quality.failures(
+        fxplan.clean_fx(inputs.fx).select(F.col("FX_CURRENCY").alias("SECURITY_CURRENCY"), "FX_DATE", *[
+            F.lit(None).cast(before.schema[c].dataType).alias(c) for c in quality.FINDING_COLUMNS if c != "SECURITY_CURRENCY"]),
+        {"fx date": (F.col("FX_DATE").isNull(), ("SECURITY_CURRENCY",))})
+    found = quality.save_findings(
+        quality.findings(quality.failures(before, checks).unionByName(unread)), path, [*checks, "fx date"])
+    for name, (keys, rows) in found.items():
+        log.warning("partial DV01, %s: %d keys in %d rows, listed in %s", name, keys, rows, path)
+
+    blocking = ["several portfolios", *(("portfolio", "tax", "fx") if options.strict else ())]
+    if problems := [name for name in blocking if name in found]:
+        table, told = spark.read.parquet(path), []
+        for name in problems:
+            quoted = quality.examples(table, name, checks[name][1])
+            more = f" and {found[name][0] - len(quoted)} more" if found[name][0] > len(quoted) else ""
+            what = "would be counted twice" if name == "several portfolios" else f"without {quality.DV01_LOOKUPS[name][0]}"
+            told.append(f"{found[name][0]} keys {what}: {quoted}{more}")
+        raise quality.DataQualityError(f"partial DV01: {'; '.join(told)}. All are in {path}")
     result = finish(default_fx(before, options), options)
-    keys = ["REPORT_DATE", "PROGRAM_CODE", "LEGAL_ID", "SECURITY_CURRENCY", "TENOR_CD"]
-    doubled = quality.name_all(
-        result.groupBy(*keys).count().where("count > 1"), "partial DV01: a lookup matched this key more than once")
-    if doubled:
-        raise quality.DataQualityError(f"partial DV01: lookups with repeated keys would count {doubled} totals twice")
-    checks = {
-        "LOWEST_LEVEL_PORTFOLIO_NAME": list(POSITION_KEYS),
-        "TAX_RATE": ["LOWEST_LEVEL_PORTFOLIO_NAME"],
-        "FX_RATE": ["REPORT_DATE", "SECURITY_CURRENCY"],
-    }
-    if options.strict:
-        quality.require_matched(result, checks, "partial DV01")
-    else:
-        for col, ks in checks.items():
-            quality.warn_unmatched(result, col, ks, col)
-    quality.warn_unmatched(result, "ASSET_HOLDING", ["PROGRAM_CODE"], "asset holding")
-    unparsed = fxplan.unparsed_fx_dates(inputs.fx).first().UNPARSED_ROWS
-    if unparsed:
-        log.warning("partial DV01: %d FX rows have an unreadable date and were dropped", unparsed)
-    quality.name_all(defaulted_rates(before, options), "partial DV01: FX rate set to 1.0")
-    quality.warn_incomplete(result, "SUM_PARTIAL_DV01", "partial DV01")
     if run is not None:
         if long_target is not None:
             write_audited(long_dv01(inputs.positions, options), long_target, run)

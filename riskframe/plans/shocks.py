@@ -25,6 +25,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.operators import similarity
+
 COMMON_COLUMNS = (
     "SCENARIO_NAME", "SCENARIO_TYPE", "SCENARIO_SUBTYPE", "NORMALIZED_BPS_SHOCK", "RISK_FACTOR_SUBTYPE",
     "CURRENCY_CODE", "TENOR",
@@ -348,3 +350,24 @@ def scenario_anchor_report(eligible: DataFrame, base: str = BASE_CURRENCY, equit
         F.count_if(st == "Curr").alias("CURR_ROWS"),
         F.count_if(st == "PE").alias("PE_ROWS"),
     )
+
+
+def nearest_scenarios(eligible: DataFrame) -> DataFrame:
+    """For every scenario the other one that shares most of its shocks; a copy under another name has similarity 1.
+
+    Equal scores go to the first by name, then type, nulls last. Only scenarios with a common shock are
+    compared; one without any gets null names and zeros.
+    """
+    shock = F.struct("RISK_FACTOR_SUBTYPE", "CURRENCY_CODE", "TENOR", "NORMALIZED_BPS_SHOCK")
+    sets = eligible.groupBy(*SCENARIO_KEYS).agg(F.collect_set(shock).alias("ELEMENTS"))
+    own, others = [f"_{k}" for k in SCENARIO_KEYS], [f"_OTHER_{k}" for k in SCENARIO_KEYS]
+    named = lambda names: sets.select(*[F.col(k).alias(n) for k, n in zip(SCENARIO_KEYS, names)], "ELEMENTS")
+    pairs = similarity.shared_elements(named(own), named(others), own, others)
+    pairs = pairs.where(~similarity.equal_keys(list(zip(own, others))))
+    order = [(-F.col("SIMILARITY")).alias("S")]
+    for k, n in zip(SCENARIO_KEYS, others):
+        order += [F.col(n).isNull().alias(f"NO_{k}"), F.col(n).alias(k)]
+    best = pairs.groupBy(*own).agg(F.min(F.struct(*order, "SHARED")).alias("X"))
+    return sets.select(*SCENARIO_KEYS).join(best, similarity.equal_keys(list(zip(SCENARIO_KEYS, own))), "left").select(
+        *SCENARIO_KEYS, F.col("X.SCENARIO_NAME").alias("NEAREST_NAME"), F.col("X.SCENARIO_TYPE").alias("NEAREST_TYPE"),
+        F.coalesce("X.SHARED", F.lit(0)).cast("long").alias("SHARED_SHOCKS"), F.coalesce(-F.col("X.S"), F.lit(0.0)).alias("SIMILARITY"))

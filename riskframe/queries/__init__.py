@@ -10,9 +10,9 @@ from __future__ import annotations
 
 def reference_sql() -> dict[str, str]:
     """Report name to its reference SQL text."""
-    from riskframe.queries import calendar_sql, dv01_sql, impact_sql, stress_sql
+    from riskframe.queries import calendar_sql, dv01_sql, impact_sql, reviews_sql, stress_sql
 
     out: dict[str, str] = {}
-    for module in (dv01_sql, stress_sql, impact_sql, calendar_sql):
+    for module in (dv01_sql, stress_sql, impact_sql, calendar_sql, reviews_sql):
         out.update(module.SQL)
     return dict(sorted(out.items()))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from riskframe.operators import quality
 from riskframe.plans import dv01 as plan
 from riskframe.plans import fx as fxplan
-from riskframe.plans import reports
+from riskframe.plans import hedging, history, reports
 from riskframe.plans.audit import RunContext, Target, stamp_ingestion, write_audited
 from riskframe.sources.sinks import shared_dir
 from riskframe.sources.tables import TableSet
@@ -225,6 +225,26 @@ def position_load_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.load_quality(TableSet(spark, tables_dir).read("dv01_raw"))
 
 
+def position_reload_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows that the newest position load added, dropped or repeats more or less often than the one before."""
+    return history.reload_differences(TableSet(spark, tables_dir).read("dv01_raw"))
+
+
+def tax_name_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names of the tax hierarchy that come closest to each portfolio name it lacks."""
+    return plan.tax_name_suggestions(unmatched_tax_portfolios(spark, tables_dir), latest_tax_rates(spark, tables_dir))
+
+
+def hedge_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each bond program best offsets a portfolio's liabilities."""
+    return hedging.hedge_weights(_partial(spark, tables_dir))
+
+
+def dv01_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What moved each portfolio's after-tax DV01 from one month to the next."""
+    return hedging.dv01_bridge(partial_dv01_backfill(spark, tables_dir))
+
+
 def dv01_by_holding(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.dv01_by_holding(_partial(spark, tables_dir))
 

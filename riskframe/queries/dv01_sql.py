@@ -280,10 +280,68 @@ PARTIAL_DV01_NEWEST_FX_LOAD = (
     + f", {_TOTALS}, {_JOINED} SELECT * FROM result"
 )
 
+# Copies of each row in the two newest loads, for the feeds that both have.
+POSITION_RELOAD_DIFFERENCES = """
+WITH two AS (SELECT DISTINCT INGESTION_TS AS TS FROM dv01_raw ORDER BY TS DESC LIMIT 2),
+ends AS (SELECT max(TS) AS NEW_TS, CASE WHEN count(*) = 2 THEN min(TS) END AS OLD_TS FROM two),
+two_loads AS (SELECT r.*, INGESTION_TS = NEW_TS AS IS_NEW FROM dv01_raw r, ends WHERE INGESTION_TS IN (NEW_TS, OLD_TS)),
+feeds AS (SELECT FEED FROM two_loads GROUP BY FEED HAVING bool_or(IS_NEW) AND bool_or(NOT IS_NEW))
+SELECT * EXCLUDE (INGESTION_TS, IS_NEW), count(*) FILTER (WHERE NOT IS_NEW) AS OLD_COPIES, count(*) FILTER (WHERE IS_NEW) AS NEW_COPIES
+FROM two_loads WHERE FEED IN (SELECT FEED FROM feeds) GROUP BY ALL
+HAVING count(*) FILTER (WHERE NOT IS_NEW) <> count(*) FILTER (WHERE IS_NEW)"""
+
+TAX_NAME_SUGGESTIONS = f"""{_PARTIAL},
+names AS (
+    SELECT DISTINCT LOWEST_LEVEL_PORTFOLIO_NAME AS NAME, upper(trim(regexp_replace(LOWEST_LEVEL_PORTFOLIO_NAME, '\\s+', ' ', 'g'))) AS K
+    FROM result WHERE TAX_RATE IS NULL AND LOWEST_LEVEL_PORTFOLIO_NAME IS NOT NULL
+),
+missing AS (SELECT * FROM names WHERE K NOT IN (SELECT NAME_KEY FROM tax WHERE NAME_KEY IS NOT NULL)),
+pieces AS (
+    SELECT K, list_distinct([substring(K, CAST(i AS BIGINT), 3) FOR i IN range(1, greatest(length(K) - 2, 1) + 1)]) AS P
+    FROM (SELECT K FROM missing UNION SELECT NAME_KEY FROM tax WHERE NAME_KEY IS NOT NULL)
+),
+scored AS (
+    SELECT NAME, t.NAME_KEY, t.TAX_RATE, len(list_intersect(a.P, b.P)) AS SHARED,
+        len(list_intersect(a.P, b.P)) / len(list_distinct(list_concat(a.P, b.P))) AS SIMILARITY
+    FROM missing m JOIN pieces a ON a.K = m.K, tax t JOIN pieces b ON b.K = t.NAME_KEY
+),
+best AS (SELECT * FROM scored WHERE SHARED > 0 QUALIFY SIMILARITY = max(SIMILARITY) OVER (PARTITION BY NAME))
+SELECT NAME AS LOWEST_LEVEL_PORTFOLIO_NAME, NAME_KEY AS SUGGESTED_NAME, coalesce(SIMILARITY, 0.0) AS SIMILARITY, TAX_RATE
+FROM missing LEFT JOIN best USING (NAME)"""
+
+# Figures of a report date: the newest load of the month after it.
+DV01_BRIDGE = f"""{_EVERY_LOAD},
+own AS (SELECT * FROM result WHERE last_day(CAST(LOAD_TS AS DATE) - INTERVAL 1 MONTH) = REPORT_DATE),
+positions AS (
+    SELECT REPORT_DATE AS D, LOWEST_LEVEL_PORTFOLIO_NAME AS P, PROGRAM_CODE AS A, LEGAL_ID AS B, SECURITY_CURRENCY AS C,
+        sum(TOTAL_DV01) * (1 - any_value(TAX_RATE)) AS L, any_value(FX_RATE) AS F
+    FROM (SELECT * FROM own QUALIFY LOAD_TS = max(LOAD_TS) OVER (PARTITION BY REPORT_DATE)) GROUP BY 1, 2, 3, 4, 5
+),
+days AS (SELECT DISTINCT D FROM positions),
+steps AS (SELECT b.D, a.D AS D0 FROM days a JOIN days b ON a.D = last_day(b.D - INTERVAL 1 MONTH)),
+later AS (SELECT p.* FROM positions p JOIN steps USING (D)),
+earlier AS (SELECT s.D, p.* EXCLUDE (D) FROM positions p JOIN steps s ON s.D0 = p.D),
+pairs AS (
+    SELECT coalesce(y.D, x.D) AS D, CASE WHEN y.D IS NULL THEN x.P ELSE y.P END AS P, x.D IS NOT NULL AS H0, y.D IS NOT NULL AS H1,
+        x.L AS L0, x.F AS F0, y.L AS L1, y.F AS F1, x.L * x.F AS V0, y.L * y.F AS V1
+    FROM earlier x FULL JOIN later y ON x.D = y.D AND x.P IS NOT DISTINCT FROM y.P AND x.A IS NOT DISTINCT FROM y.A
+        AND x.B IS NOT DISTINCT FROM y.B AND x.C IS NOT DISTINCT FROM y.C
+)
+SELECT D AS REPORT_DATE, P AS LOWEST_LEVEL_PORTFOLIO_NAME, round(coalesce(sum(V0), 0), 4) AS START_DV01,
+    round(coalesce(sum(V1) FILTER (WHERE NOT H0), 0), 4) AS NEW_DV01, round(coalesce(sum(-V0) FILTER (WHERE NOT H1), 0), 4) AS CLOSED_DV01,
+    round(coalesce(sum((L1 - L0) * F0) FILTER (WHERE V0 + V1 IS NOT NULL), 0), 4) AS CHANGED_DV01,
+    round(coalesce(sum(L1 * (F1 - F0)) FILTER (WHERE V0 + V1 IS NOT NULL), 0), 4) AS FX_EFFECT,
+    round(coalesce(sum(coalesce(V1, -V0)) FILTER (WHERE H0 AND H1 AND V0 + V1 IS NULL), 0), 4) AS RATE_GAPS,
+    round(coalesce(sum(V1), 0), 4) AS END_DV01
+FROM pairs GROUP BY 1, 2"""
+
 STREAMING_FX_RESTATEMENTS = RESTATED_FX_RATES
 STREAMING_POSITION_TOTALS = TOTAL_DV01
 
 SQL = {
+    "position_reload_differences": POSITION_RELOAD_DIFFERENCES,
+    "tax_name_suggestions": TAX_NAME_SUGGESTIONS,
+    "dv01_bridge": DV01_BRIDGE,
     "long_dv01": LONG_DV01,
     "long_dv01_labels": LONG_DV01_LABELS,
     "total_dv01": TOTAL_DV01,

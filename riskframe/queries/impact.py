@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.plans import impact as plan
+from riskframe.plans.history import validity
 from riskframe.sources.tables import TableSet
 
 
@@ -63,3 +64,9 @@ def unpaired_portfolios(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def portfolio_detail_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.detail_conflicts(_inputs(spark, tables_dir)[1])
+
+
+def portfolio_detail_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every portfolio detail row with the loads from and until which it was in force."""
+    columns = ("PORTFOLIO_CODE", "TAM_SEGMENT", "LEGAL_ID", "SUBFUND")
+    return validity(TableSet(spark, tables_dir).read("portfolio_details"), columns)

@@ -99,7 +99,30 @@ SELECT LOAD_TS, ES_SEGMENT_NAME, ADJUSTED_ASSET_GROUP, PORTFOLIO_CODE, sum(IMV)
     sum(NF) * 100.0 / nullif(sum(IMV), 0.0) AS PCNT_MV_CHANGE_NO_FX, CAST(count(*) AS BIGINT) AS ROWS
 FROM load_impact GROUP BY ALL"""
 
+PORTFOLIO_DETAIL_VALIDITY = """
+WITH loads AS (
+    SELECT TS, row_number() OVER (ORDER BY TS) AS N, lead(TS) OVER (ORDER BY TS) AS NEXT
+    FROM (SELECT DISTINCT INGESTION_TS AS TS FROM portfolio_details)
+),
+carried AS (
+    SELECT DISTINCT PORTFOLIO_CODE, TAM_SEGMENT, LEGAL_ID, SUBFUND, TS, N, NEXT
+    FROM portfolio_details JOIN loads ON TS = INGESTION_TS
+),
+starts AS (
+    SELECT *, coalesce(N - lag(N) OVER w > 1, true) AS IS_NEW FROM carried
+    WINDOW w AS (PARTITION BY PORTFOLIO_CODE, TAM_SEGMENT, LEGAL_ID, SUBFUND ORDER BY N)
+),
+runs AS (
+    SELECT *, sum(CAST(IS_NEW AS INT)) OVER (PARTITION BY PORTFOLIO_CODE, TAM_SEGMENT, LEGAL_ID, SUBFUND ORDER BY N) AS RUN
+    FROM starts
+)
+SELECT PORTFOLIO_CODE, TAM_SEGMENT, LEGAL_ID, SUBFUND, min(TS) AS VALID_FROM, arg_max(coalesce(NEXT, TIMESTAMPTZ '9999-01-01'), N) AS VALID_TO
+FROM runs GROUP BY PORTFOLIO_CODE, TAM_SEGMENT, LEGAL_ID, SUBFUND, RUN"""
+PORTFOLIO_DETAIL_VALIDITY = f"""
+SELECT * REPLACE (CASE WHEN VALID_TO < TIMESTAMPTZ '9999-01-01' THEN VALID_TO END AS VALID_TO) FROM ({PORTFOLIO_DETAIL_VALIDITY})"""
+
 SQL = {
+    "portfolio_detail_validity": PORTFOLIO_DETAIL_VALIDITY,
     "latest_scenario_pnl": LATEST_SCENARIO_PNL,
     "scenario_pairs": SCENARIO_PAIRS,
     "portfolio_segments": PORTFOLIO_SEGMENTS,

@@ -13,7 +13,7 @@ from copy import copy
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.plans import factors, shocks
+from riskframe.plans import curves, factors, shocks
 from riskframe.plans import dv01 as dv01plan
 from riskframe.sources.sinks import checkpointed
 from riskframe.sources.tables import TableSet, latest_snapshot, older_loads
@@ -180,3 +180,18 @@ def rate_shock_pnl_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scenario_factor_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which risk subtypes and currencies drive each propagated scenario's P&L."""
     return factors.attribution(ShockInputs(spark, tables_dir).curated())
+
+
+def nearest_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every scenario the other one that shares most of its shocks."""
+    return shocks.nearest_scenarios(ShockInputs(spark, tables_dir).eligible())
+
+
+def scenario_rate_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every scenario's rate shocks per currency at all ten DV01 tenors."""
+    return curves.rate_curves(ShockInputs(spark, tables_dir).stacked())
+
+
+def rate_curve_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main shapes of the rate-shock curves of each currency."""
+    return curves.curve_shapes(scenario_rate_curves(spark, tables_dir))

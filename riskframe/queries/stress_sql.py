@@ -294,6 +294,50 @@ FROM result r JOIN eligible e
 GROUP BY ALL"""
 )
 
+NEAREST_SCENARIOS = f"""{_SHOCKS},
+sets AS (
+    SELECT SCENARIO_NAME AS N, SCENARIO_TYPE AS T,
+        list(DISTINCT (RISK_FACTOR_SUBTYPE, CURRENCY_CODE, TENOR, NORMALIZED_BPS_SHOCK)) AS S
+    FROM eligible GROUP BY 1, 2
+),
+pairs AS (
+    SELECT a.N, a.T, b.N AS N2, b.T AS T2, len(list_intersect(a.S, b.S)) AS SHARED,
+        len(list_intersect(a.S, b.S)) / (len(a.S) + len(b.S) - len(list_intersect(a.S, b.S))) AS J
+    FROM sets a, sets b WHERE a.N IS DISTINCT FROM b.N OR a.T IS DISTINCT FROM b.T
+),
+best AS (
+    SELECT * FROM pairs WHERE SHARED > 0
+    QUALIFY row_number() OVER (PARTITION BY N, T ORDER BY J DESC, N2 NULLS LAST, T2 NULLS LAST) = 1
+)
+SELECT s.N AS SCENARIO_NAME, s.T AS SCENARIO_TYPE, N2 AS NEAREST_NAME, T2 AS NEAREST_TYPE,
+    CAST(coalesce(SHARED, 0) AS BIGINT) AS SHARED_SHOCKS, coalesce(J, 0.0) AS SIMILARITY
+FROM sets s LEFT JOIN best b ON s.N IS NOT DISTINCT FROM b.N AND s.T IS NOT DISTINCT FROM b.T"""
+
+SCENARIO_RATE_CURVES = f"""{_SHOCKS},
+labelled AS (
+    SELECT SCENARIO_NAME, SCENARIO_TYPE, SCENARIO_SUBTYPE, CURRENCY_CODE, NORMALIZED_BPS_SHOCK AS S,
+        regexp_extract(TENOR, '^\\s*0*([1-9][0-9]*)([MY])\\s*$', ['N', 'U']) AS X
+    FROM stacked WHERE RISK_FACTOR_SUBTYPE = 'RF' AND NORMALIZED_BPS_SHOCK IS NOT NULL AND CURRENCY_CODE IS NOT NULL
+),
+points AS (
+    SELECT SCENARIO_NAME, SCENARIO_TYPE, SCENARIO_SUBTYPE, CURRENCY_CODE,
+        CAST(X.N AS DOUBLE) * CASE X.U WHEN 'Y' THEN 12 ELSE 1 END AS M, avg(DISTINCT S) AS V
+    FROM labelled WHERE X.N <> '' GROUP BY ALL
+),
+curves AS (SELECT DISTINCT SCENARIO_NAME, SCENARIO_TYPE, SCENARIO_SUBTYPE, CURRENCY_CODE FROM points),
+grid AS (SELECT *, unnest([3, 6, 12, 24, 36, 60, 84, 120, 240, 360]) AS AT_MONTH FROM curves),
+sides AS (
+    SELECT g.*, max(M) FILTER (WHERE M <= AT_MONTH) AS M0, arg_max(V, M) FILTER (WHERE M <= AT_MONTH) AS V0,
+        min(M) FILTER (WHERE M >= AT_MONTH) AS M1, arg_min(V, M) FILTER (WHERE M >= AT_MONTH) AS V1
+    FROM grid g JOIN points p ON g.SCENARIO_NAME IS NOT DISTINCT FROM p.SCENARIO_NAME AND g.CURRENCY_CODE = p.CURRENCY_CODE
+        AND g.SCENARIO_TYPE IS NOT DISTINCT FROM p.SCENARIO_TYPE AND g.SCENARIO_SUBTYPE IS NOT DISTINCT FROM p.SCENARIO_SUBTYPE
+    GROUP BY ALL
+)
+SELECT SCENARIO_NAME, SCENARIO_TYPE, SCENARIO_SUBTYPE, CURRENCY_CODE, AT_MONTH / 12 AS TENOR_CD,
+    round(CASE WHEN M1 IS NULL OR M0 = AT_MONTH THEN V0 WHEN M0 IS NULL THEN V1 ELSE V0 + (V1 - V0) * (AT_MONTH - M0) / (M1 - M0) END, 6) AS BPS_SHOCK,
+    coalesce(M0 = AT_MONTH, false) AS IS_GIVEN
+FROM sides"""
+
 STREAMING_CURATED_FACTORS = f"""WITH {_FACTOR_INPUTS}, {_CLASSIFIED}, {_CURATED}
 SELECT ST_PROPAGATION_KEY, STRESS_SCENARIO_NM, RISK_FACTOR_SUBTYPE, TENOR, NORMALIZED_BPS_SHOCK, CURRENCY_CODE
 FROM curated"""
@@ -301,6 +345,8 @@ FROM curated"""
 STREAMING_CONSOLIDATED_SHOCKS = CONSOLIDATED_SHOCKS
 
 SQL = {
+    "nearest_scenarios": NEAREST_SCENARIOS,
+    "scenario_rate_curves": SCENARIO_RATE_CURVES,
     "shock_weight_reconciliation": SHOCK_WEIGHT_RECONCILIATION,
     "preferred_country_currency": PREFERRED_COUNTRY_CURRENCY,
     "current_factor_versions": CURRENT_FACTOR_VERSIONS,

@@ -10,6 +10,7 @@ scan; when the log is partitioned by load the same filter prunes partitions.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -79,6 +80,24 @@ def older_loads(history: DataFrame, current: DataFrame, watermark_col: str = WAT
     return history.where(F.col(watermark_col) < current.select(F.max(watermark_col)).scalar())
 
 
+def newest_loads(tables: Mapping[str, DataFrame], watermark_col: str = WATERMARK_COL) -> dict[str, int | None]:
+    """Newest load of each table that has rows, in microseconds; null for a table without load stamps.
+
+    One pass over one column of every table tells both which are empty and which rows are current.
+    """
+    stamps = [
+        df.select(F.lit(name).alias("TABLE"), (
+            F.unix_micros(watermark_col) if watermark_col in df.columns else F.lit(None).cast("long")).alias("LOAD"))
+        for name, df in tables.items()
+    ]
+    return {r.TABLE: r.LOAD for r in reduce(DataFrame.unionAll, stamps).groupBy("TABLE").agg(F.max("LOAD").alias("LOAD")).collect()}
+
+
+def at_load(df: DataFrame, load: int, watermark_col: str = WATERMARK_COL) -> DataFrame:
+    """The rows of one load of ``newest_loads``; the filter is a constant, so scans skip other loads."""
+    return df.where(F.col(watermark_col) == F.timestamp_micros(F.lit(load)))
+
+
 def inline_mapping(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A typed lookup table from literal rows, exact repeated rows removed."""
     return spark.createDataFrame(list(rows), schema).distinct()

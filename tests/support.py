@@ -13,6 +13,7 @@ import duckdb
 TABLES = (
     "dv01_raw", "llp_mapping", "tax_hierarchy", "fx_rates_raw", "country_currency", "factor_propagation",
     "market_scenarios", "factor_scenarios", "portfolio_details", "scenario_pnl", "date_calendar", "forecast_calendar",
+    "review_documents", "secret_reviews",
 )
 
 
@@ -80,16 +81,19 @@ def _sort_key(row):
     return out
 
 
-def _close(a, b) -> bool:
+def _close(a, b, unit: float = 1e-9) -> bool:
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=unit)
     if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
-        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=unit)
     return a == b
 
 
-def compare(spark_df, sql: str, folder: str) -> list[str]:
-    """Differences between a Spark result and DuckDB's result of ``sql``, as readable lines."""
+def compare(spark_df, sql: str, folder: str, unit: float = 1e-9) -> list[str]:
+    """Differences between a Spark result and DuckDB's result of ``sql``, as readable lines.
+
+    Numbers may differ by ``unit``: sums added up in another order can round to the next one.
+    """
     expected, exp_cols = duckdb_rows(sql, folder)
     got_cols = spark_df.columns
     problems = []
@@ -100,7 +104,7 @@ def compare(spark_df, sql: str, folder: str) -> list[str]:
     if len(got) != len(exp):
         problems.append(f"row count: spark {len(got)} vs sql {len(exp)}")
     for g, e in zip(got, exp):
-        if len(g) != len(e) or not all(_close(a, b) for a, b in zip(g, e)):
+        if len(g) != len(e) or not all(_close(a, b, unit) for a, b in zip(g, e)):
             problems.append(f"first differing row: spark {g} vs sql {e}")
             break
     return problems

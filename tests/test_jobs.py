@@ -25,11 +25,46 @@ PARTIAL = "REPORT_DATE date, SECURITY_CURRENCY string, ASSET_HOLDING string, TEN
     "LOWEST_LEVEL_PORTFOLIO_NAME string, LEGAL_ID int, FX_RATE double, TAX_RATE double, SUM_PARTIAL_DV01 double"
 
 
-def test_every_unmatched_key_is_named_and_counted(spark, caplog):
-    rows = spark.range(130).select(F.concat(F.lit("P"), "id").alias("P"), F.lit(None).cast("double").alias("RATE"))
-    with caplog.at_level(logging.WARNING), pytest.raises(quality.DataQualityError, match="130 keys.*110 more"):
-        quality.require_matched(rows, {"RATE": ["P"]})
-    assert all(f"'P{i}'" in caplog.text for i in range(130))
+def test_every_unmatched_key_is_counted_and_listed(spark, matched, caplog):
+    one = matched.positions
+    many = spark.range(130).select(F.concat(F.lit("P"), F.lpad("id", 3, "0")).alias("PROGRAM_CODE"))
+    positions = one.drop("PROGRAM_CODE").limit(1).crossJoin(many).select(*one.columns)
+    with pytest.raises(quality.DataQualityError, match="130 keys without LOWEST_LEVEL_PORTFOLIO_NAME.* and 110 more") as stop:
+        dv01_plan.run_partial_dv01(spark, replace(matched, positions=positions), dv01_plan.STRICT)
+    assert "'P000'" in str(stop.value)
+    path = str(stop.value).rsplit("All are in ", 1)[1]
+    listed = spark.read.parquet(path).where("LOOKUP = 'portfolio'").collect()
+    assert {r.PROGRAM_CODE for r in listed} == {f"P{i:03}" for i in range(130)} and {r.ROWS for r in listed} == {1}
+
+
+def test_a_tolerant_run_warns_with_every_number(spark, matched, caplog):
+    ts = dt.datetime(2026, 12, 2)
+    odd = spark.createDataFrame(
+        [("a", "x", "2026-12-03", p, "7", c, "s", 10.0, ts) for p, c in [("GH_14", "CAD"), ("ZZ", "USD"), ("GH_14", "SEK")]],
+        matched.positions.schema)
+    fx = matched.fx.union(spark.createDataFrame([("EUR", "n/a", 1.0, ts)], matched.fx.schema))
+    with caplog.at_level(logging.WARNING):
+        dv01_plan.run_partial_dv01(spark, replace(matched, positions=matched.positions.union(odd), fx=fx))
+    for told in ("portfolio: 3 keys in 3 rows", "tax: 1 keys in 3 rows", "fx: 1 keys in 1 rows", "holding: 1 keys in 1 rows",
+                 "default fx: 1 keys in 1 rows", "no result: 1 keys in 3 rows", "fx date: 1 keys in 1 rows"):
+        assert f"partial DV01, {told}," in caplog.text
+
+
+def test_every_missing_rate_can_default_to_one(spark, matched):
+    """Rates default for the base currency, for all currencies or for none."""
+    fx = matched.fx.where("CODE != 'USD'").union(matched.fx.withColumn("CODE", F.lit("EUR")))
+    run = lambda options: dv01_plan.partial_dv01(replace(matched, fx=fx), options).first()
+    assert (run(dv01_plan.SAME_MONTH).FX_RATE, run(dv01_plan.FLAGSHIP).FX_RATE) == (1.0, None)
+    assert run(dv01_plan.SAME_MONTH).SUM_PARTIAL_DV01 == pytest.approx(15.0 * 0.75)
+    assert run(replace(dv01_plan.FLAGSHIP, base_currency="USD")).FX_RATE == 1.0
+
+
+def test_mapping_keys_of_two_portfolios(spark, matched):
+    """Only keys that name different portfolios are conflicts; repeated rows are not."""
+    rows = [("A", 1, "CAD", "X"), ("A", 1, "CAD", "X"), ("A", 1, "CAD", "Y"), ("B", 1, "CAD", "X"), ("B", 1, "CAD", "X")]
+    mapping = dv01_plan.portfolio_mapping(spark.createDataFrame(rows, matched.mapping.schema))
+    found = quality.grain_conflicts(mapping, list(dv01_plan.POSITION_KEYS), "LOWEST_LEVEL_PORTFOLIO_NAME", "PORTFOLIOS")
+    assert [tuple(r) for r in found.collect()] == [("A", 1, "CAD", 2)]
 
 
 def test_lookup_findings_add_up(spark):

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from math import ceil, log, log1p
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,10 @@ from riskframe.llm.rare_shingles import possible_pairs
 from riskframe.llm.shingles import mixed, shingle_sets
 
 TOKENS = 64
-TREES = 14
-DEPTH = 3
+# Chance that some tree keeps a pair of just enough similarity together.
+RECALL = 0.9999
+# Unrelated texts agree on fewer than one in so many tokens.
+UNRELATED = 30
 # Most sets, and most shingles, that are compared exhaustively in one node.
 LEAF_SETS = 800
 LEAF_SHINGLES = 1_500_000
@@ -58,6 +61,22 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
         run, "doc_id long, n_shingles long, set_a long, set_b long, tokens array<int>")
 
 
+def tree_size(sets: int, percent: int) -> tuple[int, int]:
+    """Depth and number of trees for so many sets.
+
+    The depth follows the corpus, so the unrelated texts that a text meets stay few at every size; the
+    trees follow the depth, so the recall stays too.
+    """
+    depth = max(3, ceil(log(max(sets, 1)) / log(UNRELATED)))
+    together = min((percent / 100) ** depth, 1 - 1e-9)
+    return depth, ceil(log(1 - RECALL) / log1p(-together))
+
+
+def _blocks(sets: Column, shingles: Column, leaf_sets: int) -> Column:
+    """Parts that a node must be cut into so each can be compared at once; 1 for most."""
+    return F.ceil(F.greatest(sets / leaf_sets, shingles / LEAF_SHINGLES, F.lit(1))).cast("int")
+
+
 def _branch(path: Column, tokens: Column, levels: int) -> Column:
     """The path after ``levels`` more steps; the path itself chooses the token that each step splits on."""
     chosen = lambda p: F.get(tokens, F.pmod(F.xxhash64(p, F.lit(0)), F.lit(TOKENS)).cast("int"))
@@ -77,7 +96,7 @@ def _around_first(large: DataFrame, leaf_sets: int) -> DataFrame:
 
     Trees whose nodes start with the same set share their blocks.
     """
-    blocks = F.pow(F.lit(2), F.ceil(F.log2(F.col("n") / leaf_sets))).cast("int")
+    blocks = F.pow(F.lit(2), F.ceil(F.log2(_blocks(F.col("n"), F.col("weight"), leaf_sets)))).cast("int")
     block = F.when(F.col("doc_id") == F.col("first"), F.sequence(F.lit(0), blocks - 1)).otherwise(
         F.array(F.pmod(F.xxhash64("doc_id"), blocks).cast("int")))
     return large.select("first", "doc_id", blocks.alias("blocks"), F.explode(block).alias("block")).select(
@@ -85,33 +104,37 @@ def _around_first(large: DataFrame, leaf_sets: int) -> DataFrame:
 
 
 def _leaves(sets: DataFrame, trees: int, depth: int, leaf_sets: int, rounds: int = 8) -> DataFrame:
-    """(node, doc_id) with at most about ``leaf_sets`` sets a node: large nodes branch further.
+    """(node, doc_id) with at most about ``leaf_sets`` sets and ``LEAF_SHINGLES`` shingles a node: larger ones branch further.
 
     Copies are often close to their original and less so to each other, so the sets of a large node
     are also compared with its first one. So are those that still share a node after ``rounds`` more
     branchings, which agree on almost every token. This links most of a crowd, but not every pair.
     """
-    rows = saved(_nodes(sets, trees, depth).drop("first"), "near-nodes")
+    sizes_of = sets.select("doc_id", "n_shingles")
+    rows = saved(_nodes(sets, trees, depth).drop("first").join(sizes_of, "doc_id"), "near-nodes")
     out = []
     for k in range(rounds + 1):
-        sizes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first")).where("n > 1")
+        sizes = rows.groupBy("node").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("weight"), F.min("doc_id").alias("first")).where("n > 1")
         rows = rows.join(sizes, "node")
-        out.append(rows.where(F.col("n") <= leaf_sets).select("node", "doc_id"))
-        large = rows.where(F.col("n") > leaf_sets)
+        fits = _blocks(F.col("n"), F.col("weight"), leaf_sets) == 1
+        out.append(rows.where(fits).select("node", "doc_id"))
+        large = rows.where(~fits)
         if k in (0, rounds):
             out.append(_around_first(large, leaf_sets))
         if k < rounds:
             further = large.join(sets.select("doc_id", "tokens"), "doc_id").select(
-                _branch(F.col("node"), F.col("tokens"), 2).alias("node"), "doc_id")
+                _branch(F.col("node"), F.col("tokens"), 2).alias("node"), "doc_id", "n_shingles")
             rows = saved(further, "near-nodes")
             if rows.isEmpty():
                 break
     return reduce(DataFrame.unionByName, out)
 
 
-def _around_each(pairs: DataFrame, leaf_sets: int) -> DataFrame:
-    """(node, doc_id): every set with the ones it is paired with, about ``leaf_sets`` at a time."""
-    sizes = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / leaf_sets).alias("blocks"))
+def _around_each(pairs: DataFrame, sets: DataFrame, leaf_sets: int) -> DataFrame:
+    """(node, doc_id): every set with the ones it is paired with, as many at a time as can be compared."""
+    sized = pairs.join(sets.select(F.col("doc_id").alias("b"), "n_shingles"), "b")
+    sizes = sized.groupBy("a").agg(_blocks(F.count(F.lit(1)), F.sum("n_shingles"), leaf_sets).alias("blocks"))
     node = F.xxhash64("a", F.pmod(F.xxhash64("b"), F.col("blocks")))
     return pairs.join(sizes, "a").select(node.alias("node"), F.explode(F.array("a", "b")).alias("doc_id")).distinct()
 
@@ -159,7 +182,7 @@ def _compared(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> It
 
 
 def near_duplicate_groups(
-    docs: DataFrame, width: int = 5, percent: int = 80, trees: int = TREES, depth: int = DEPTH, leaf_sets: int = LEAF_SETS
+    docs: DataFrame, width: int = 5, percent: int = 80, leaf_sets: int = LEAF_SETS
 ) -> DataFrame:
     """Per document: size of its shingle set, its group's smallest ``doc_id``, and whether it is that one.
 
@@ -175,17 +198,20 @@ def near_duplicate_groups(
         .select("set_a", "set_b", "x.*"),
         "near-sets")
 
+    depth, trees = tree_size(sets.count(), percent)
     nodes = _nodes(sets, trees, depth)
     candidates = components(nodes.select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
     sized = candidates.join(sets.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
     sizes = sized.groupBy("component").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("weight"))
-    small = (F.col("n") <= leaf_sets) & (F.col("weight") <= LEAF_SHINGLES)
+    small = _blocks(F.col("n"), F.col("weight"), leaf_sets) == 1
     placed = saved(candidates.join(sizes, "component").select(
         F.col("component").alias("node"), F.col("node").alias("doc_id"), small.alias("small")), "near-candidates")
-    texts = docs.select("doc_id", "text")
+    # Most texts are like no other. The rest is set apart once, so whole texts are dealt out one time only.
+    # Identifiers grow with the corpus, so the plan for a large table is used at every size.
+    texts = saved(
+        docs.select("doc_id", "text").join(placed.select("doc_id").hint("merge"), "doc_id", "left_semi"), "near-texts")
 
     def links(compared: DataFrame) -> DataFrame:
-        # Identifiers grow with the corpus, so the plan for a large table is used at every size.
         return saved(
             compared.hint("merge").join(texts, "doc_id").repartition("node").sortWithinPartitions("node")
             .mapInArrow(lambda b: _compared(b, width, percent), "a long, b long"),
@@ -197,7 +223,7 @@ def near_duplicate_groups(
     else:
         found = links(compared.unionByName(_leaves(sets.join(large, "doc_id", "left_semi"), trees, depth, leaf_sets)))
         pairs = saved(possible_pairs(texts.join(large, "doc_id", "left_semi"), components(found), width, percent), "near-pairs")
-        found = found.unionByName(links(_around_each(pairs, leaf_sets)))
+        found = found.unionByName(links(_around_each(pairs, sets, leaf_sets)))
     of_set = components(found)
     owner = sets.select("set_a", "set_b", "doc_id").join(
         of_set.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left").select(

@@ -20,7 +20,7 @@ from riskframe.llm.shingles import shingle_sets
 # The order is taken from about this many texts; any order gives the same similar pairs.
 ORDER_TEXTS = 20_000
 ORDER_SHINGLES = 1 << 18
-# Texts of one shingle that a task compares with all others of it.
+# Texts of one shingle that a task compares with as many others of it.
 BLOCK = 4000
 CELLS = 1 << 21
 
@@ -71,20 +71,21 @@ def _first_shingles(texts: DataFrame, width: int, percent: int) -> DataFrame:
 
 def _pairs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     for group in groups(batches, "part"):
-        ids, n, rest, linked, short = (group.column(c).to_numpy() for c in ("doc_id", "n", "rest", "linked", "short"))
-        small = np.flatnonzero(short)
+        ids, n, rest, linked, short, other = (
+            group.column(c).to_numpy() for c in ("doc_id", "n", "rest", "linked", "short", "other"))
+        small, others = np.flatnonzero(short), np.flatnonzero(other)
         step = max(1, CELLS // max(len(small), 1))
-        for first in range(0, len(ids), step):
-            x, y = small[:, None], np.arange(first, min(first + step, len(ids)))[None, :]
+        for first in range(0, len(others), step):
+            x, y = small[:, None], others[None, first : first + step]
             near = (n[x] <= n[y]) & (100 * n[x] >= percent * n[y]) & (linked[x] != linked[y])
             near &= np.minimum(rest[x], rest[y]) * (100 + percent) >= percent * (n[x] + n[y])
             a, b = np.nonzero(near)
             if len(a):
-                a, b = ids[small[a]], ids[first + b]
+                a, b = ids[small[a]], ids[others[first + b]]
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
 
 
-def possible_pairs(texts: DataFrame, known: DataFrame, width: int, percent: int) -> DataFrame:
+def possible_pairs(texts: DataFrame, known: DataFrame, width: int, percent: int, block: int = BLOCK) -> DataFrame:
     """(a, b), a < b: every pair of ``texts`` (doc_id, text) that can be ``percent`` similar, and some that are not.
 
     Pairs within a component of ``known`` (node, component) are left out. The smaller set of a pair
@@ -95,12 +96,21 @@ def possible_pairs(texts: DataFrame, known: DataFrame, width: int, percent: int)
         "shingle", "doc_id", "n", "rest", F.coalesce("component", "doc_id").alias("linked"),
         (F.col("rest") * (100 + percent) >= F.col("n") * (2 * percent)).alias("short")), "near-shingles")
     shared = rows.groupBy("shingle").agg(
-        F.count_if("short").alias("n_short"), F.min("linked").alias("least"), F.max("linked").alias("most"),
-    ).where("n_short > 0 and least < most").select("shingle", F.ceil(F.col("n_short") / BLOCK).cast("int").alias("blocks"))
-    # Every text of a shingle goes to all of its blocks, and counts as the smaller one in one of them.
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    dealt = rows.join(shared, "shingle").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        F.xxhash64("shingle", "block").alias("part"), "doc_id", "n", "rest", "linked",
-        (F.col("short") & (own == F.col("block"))).alias("short"))
+        F.count_if("short").alias("n_short"), F.count(F.lit(1)).alias("n_all"), F.min("linked").alias("least"),
+        F.max("linked").alias("most"),
+    ).where("n_short > 0 and least < most").select(
+        "shingle", F.ceil(F.col("n_short") / block).cast("int").alias("down"), F.ceil(F.col("n_all") / block).cast("int").alias("across"))
+    # The texts of a shingle meet in a grid: each has a line of cells as the smaller one of a pair and a
+    # column as the other, so no cell holds more than two blocks of them.
+    line, column = F.pmod(F.xxhash64("doc_id"), F.col("down")), F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("across"))
+    cell = lambda i, j: F.struct(
+        i.cast("int").alias("i"), j.cast("int").alias("j"), (F.col("short") & (i == line)).alias("short"), (j == column).alias("other"))
+    to = lambda n: F.sequence(F.lit(0), n - 1)
+    cells = F.array_union(
+        F.transform(to(F.col("down")), lambda i: cell(i, column)),
+        F.when(F.col("short"), F.transform(to(F.col("across")), lambda j: cell(line, j))).otherwise(F.array().cast(
+            "array<struct<i:int,j:int,short:boolean,other:boolean>>")))
+    dealt = rows.join(shared, "shingle").withColumn("cell", F.explode(cells)).select(
+        F.xxhash64("shingle", "cell.i", "cell.j").alias("part"), "doc_id", "n", "rest", "linked", "cell.short", "cell.other")
     return dealt.repartition("part").sortWithinPartitions("part").mapInArrow(
         lambda batches: _pairs(batches, percent), "a long, b long").distinct()

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import os
 import re
+import secrets
 from collections.abc import Callable
 from functools import lru_cache
 from math import isqrt
@@ -112,13 +114,26 @@ def _other_date(text: str, key: bytes) -> str:
 
 # The country code of an international number, which stays as it is.
 _COUNTRY = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})[ .-]?", re.ASCII)
+# One more digit of a number, after at most two separators.
+_NEXT = r"(?:[ ./()-]{0,2}\d)"
+# Forms that no count, year or page range has: a country code with the digits it asks for, a leading 0, or
+# an area code with an exchange and four digits.
 _PHONE = "|".join((
-    r"\+\d(?:[ ./()-]{0,2}\d){7,14}",
+    rf"\+[17]{_NEXT}{{10}}",
+    rf"\+3[34]{_NEXT}{{9}}",
+    rf"\+44{_NEXT}{{10,11}}",
+    rf"\+(?!3[34]|44)[2-9]{_NEXT}{{7,13}}",
     r"0[1-9](?:[ .-]\d\d){4}",
-    r"\d{3}(?:[ .-]\d\d){3}",
+    r"[6-9]\d\d(?:[ .-]\d\d){3}",
     r"0[1-9]\d{1,3}[ /-]\d{5,8}",
-    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4}",
+    r"\(?0\d{1,4}\)?[ -]\d{3,4}[ -]\d{3,4}",
+    r"\([2-9]\d\d\) ?[2-9]\d\d[ .-]\d{4}",
+    *(rf"[2-9]\d\d{mark}[2-9]\d\d{mark}\d{{4}}" for mark in (" ", r"\.", "-")),
 ))
+# Other grouped digits are a phone number only where the text says so just before.
+_CALLED = re.compile(
+    r"\b(?:tel|phone|telephone|telefon|téléphone|teléfono|mobile|móvil|handy|fax|call|cell)\b[^\d\n]{0,12}$", re.IGNORECASE)
+_GROUPED = r"\d{2,4}(?:[ .-]\d{3,4}){2}"
 
 
 # Kind, pattern (its group "keep" stays as it is) and the test that a value of the kind passes.
@@ -129,7 +144,8 @@ KINDS: tuple[tuple[str, str, Callable[[str], bool]], ...] = (
     ("social", r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])", _social),
     ("date", r"(?<![\w/-])(?:(?:19|20)\d\d-\d\d-\d\d|\d\d/\d\d/(?:19|20)\d\d|(?<!\.)\d\d\.\d\d\.(?:19|20)\d\d(?!\.\d))(?![\w/-])", _date),
     ("address", r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)", _address),
-    ("phone", rf"(?<![\w.])(?:{_PHONE})(?![\w-])", lambda t: True),
+    ("phone", rf"(?<![\w.+])(?:{_PHONE})(?![\w-]|[.,]\d)", lambda t: True),
+    ("grouped", rf"(?<![\w.+]){_GROUPED}(?![\w-]|[.,]\d)", lambda t: True),
 )
 _PATTERN = re.compile("|".join(f"(?P<{name}>{pattern})" for name, pattern, _ in KINDS), re.ASCII)
 _VALID = {name: valid for name, _, valid in KINDS}
@@ -160,20 +176,37 @@ def replace_private(text: str, key: bytes) -> tuple[str, int]:
 
     def other(match: re.Match) -> str:
         nonlocal count
-        found = pseudonym(match.lastgroup if match.lastgroup in _VALID else "email", match[0], key)
+        kind = match.lastgroup if match.lastgroup in _VALID else "email"
+        if kind == "grouped":
+            if not _CALLED.search(text, max(0, match.start() - 30), match.start()):
+                return match[0]
+            kind = "phone"
+        found = pseudonym(kind, match[0], key)
         count += found != match[0]
         return found
 
     return _PATTERN.sub(other, text), count
 
 
+def secret_key() -> bytes:
+    """The key of ``PSEUDONYM_KEY``, or a new one that nobody knows.
+
+    Pseudonyms link the documents of one run either way; set the variable to link several runs.
+    """
+    return os.environ.get("PSEUDONYM_KEY", "").encode() or secrets.token_bytes(32)
+
+
 def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     """``document`` (all columns of ``docs``), ``safe_text`` and ``n_values`` replaced in it.
 
-    Covers e-mail addresses (their local part), phone numbers (international ones in any grouping,
-    national ones in groups), payment cards, IBANs, social security numbers, IP addresses and dates
-    from 1900 to 2099 in digits. A null text stays null with 0 values.
+    Covers e-mail addresses (their local part), phone numbers (with a country or area code, or named as
+    such), payment cards, IBANs, social security numbers, IP addresses and dates from 1900 to 2099 in
+    digits; counts, years and page ranges stay. A null text stays null with 0 values, an empty one
+    empty. Repeated rows get the same pseudonyms, and an empty table gives an empty result. Texts are
+    read whole, one at a time. An empty ``key`` is an error, as anybody could then reverse the pseudonyms.
     """
+    if not key:
+        raise ValueError("pseudonyms need a secret key")
 
     @F.arrow_udf("struct<safe_text:string,n_values:long>")
     def replaced(texts: pa.Array) -> pa.Array:

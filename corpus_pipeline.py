@@ -16,7 +16,7 @@ from riskframe.llm.common import saved
 from riskframe.llm.line_windows import remove_repeated_lines
 from riskframe.llm.near_duplicates import near_duplicate_groups
 from riskframe.llm.packing import pack_documents
-from riskframe.llm.pseudonyms import pseudonymize
+from riskframe.llm.pseudonyms import pseudonymize, secret_key
 from riskframe.llm.quality_rules import passing_documents
 from riskframe.sources.tables import TableSet
 
@@ -42,15 +42,24 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest identifier."""
-    kept = near_duplicate_groups(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    """One row of each near-duplicate group: of the smallest identifier, null ones last.
+
+    Rows are told apart by a hash of all their columns, so repeated rows become one, and different texts
+    under one identifier are judged each. Texts without words have no duplicates but repeated rows.
+    """
+    row = F.xxhash64(*[F.col(f"`{name}`") for name, kind in docs.dtypes if "map<" not in kind])
+    groups = near_duplicate_groups(docs.select(row.alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("row"), "component_id").distinct()
+    named = docs.select(row.alias("row"), "doc_id").join(groups, "row")
+    kept = named.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")).select("first.row")
+    rows = docs.select(F.struct("*").alias("document"), row.alias("row"))
+    return rows.join(kept, "row", "left_semi").dropDuplicates(["row"]).select("document.*")
 
 
 def private_values(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Texts with pseudonyms; the key comes from ``PSEUDONYM_KEY`` where that is set."""
-    key = os.environ.get("PSEUDONYM_KEY", "riskframe").encode()
-    return _with_text(pseudonymize(docs, key), F.col("safe_text"))
+    """Texts with pseudonyms, by the key of ``PSEUDONYM_KEY`` or one made for this run."""
+    return _with_text(pseudonymize(docs, secret_key()), F.col("safe_text"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -30,6 +30,8 @@ PIECES = (
 JOINED = 500
 # About how many tokens are packed together, by one task.
 PART_TOKENS = 1 << 20
+# Partitions whose sums are added up together.
+STRETCH = 1000
 
 
 def _encode_words(tokenizer: Tokenizer, sizes: np.ndarray, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -85,11 +87,25 @@ def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
         run, "doc_id long, source string, n_tokens long, ids binary")
 
 
+def _sum_before(sums: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """``n`` of all earlier partitions with the same ``keys``, as ``before``.
+
+    Partitions are added up in stretches first, so the windows hold one stretch, or one row per stretch.
+    """
+    of = sums.withColumn("stretch", F.floor(F.col("part") / STRETCH))
+    earlier = lambda order, *by: F.coalesce(F.sum("n").over(
+        Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    stretches = of.groupBy("stretch", *keys).agg(F.sum("n").alias("n")).select(
+        "stretch", *keys, earlier("stretch", *keys).alias("before_stretch"))
+    inside = of.withColumn("before", earlier("part", "stretch", *keys))
+    return inside.join(stretches, ["stretch", *keys]).select(
+        "part", *keys, (F.col("before") + F.col("before_stretch")).alias("before"))
+
+
 def _deficits(tokens: DataFrame, targets: Mapping[str, float] | None) -> DataFrame:
     """(part, source, share, deficit): what each source is owed when a partition starts, in tokens.
 
-    Without ``targets`` the shares are those of the corpus, so all queues run dry together. The
-    windows run over one row per partition and source.
+    Without ``targets`` the shares are those of the corpus, so all queues run dry together.
     """
     by_part = tokens.groupBy("part", F.coalesce("source", F.lit("")).alias("source")).agg(F.sum("n_tokens").alias("n"))
     by_part = saved(by_part, "packing-sums")
@@ -100,12 +116,8 @@ def _deficits(tokens: DataFrame, targets: Mapping[str, float] | None) -> DataFra
         whole = sum(targets.values())
         shares = by_part.select("source").distinct().withColumn("share", F.coalesce(F.element_at(F.create_map(
             *[F.lit(x) for k, v in targets.items() for x in (k, v / whole)]), F.col("source")), F.lit(0.0)))
-    earlier = lambda w: w.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    before = by_part.groupBy("part").agg(F.sum("n").alias("n")).select(
-        "part", F.coalesce(F.sum("n").over(earlier(Window.partitionBy())), F.lit(0)).alias("all_before"))
-    own = by_part.select(
-        "part", "source", F.coalesce(F.sum("n").over(earlier(Window.partitionBy("source"))), F.lit(0)).alias("before"))
-    return own.join(before, "part").join(shares, "source").select(
+    every = _sum_before(by_part.groupBy("part").agg(F.sum("n").alias("n"))).withColumnRenamed("before", "all_before")
+    return _sum_before(by_part, ("source",)).join(every, "part").join(shares, "source").select(
         "part", "source", "share", (F.col("share") * F.col("all_before") - F.col("before")).alias("deficit"))
 
 
@@ -180,7 +192,9 @@ def pack_documents(
 
     All documents are packed whole, a null or empty text as its end id alone. ``window`` must be a
     power of two. ``targets`` gives shares per source; a null source is one of its own, and a source
-    without a target comes last. Repeated rows are packed each. The input may lack ``source``.
+    without a target comes last. Repeated rows are packed each, and an empty table gives no pieces. The input
+    may lack ``source``. The same rows give the same pieces in every run and order; a text of any length
+    is one row of ids, cut only here.
     """
     tokens = saved(tokenize(docs, tokenizer_json, end_id), "packing-tokens")
     parts = -(-(tokens.agg(F.sum("n_tokens")).first()[0] or 1) // PART_TOKENS)
@@ -188,6 +202,6 @@ def pack_documents(
     deficits = _deficits(tokens, targets)
     rows = tokens.unionByName(deficits, allowMissingColumns=True)
     return (
-        rows.repartition("part").sortWithinPartitions("part")
+        rows.repartition("part").sortWithinPartitions("part", "doc_id", F.xxhash64("ids"), "source")
         .mapInArrow(lambda batches: _packed(batches, window), PIECES)
     )

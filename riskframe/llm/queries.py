@@ -15,14 +15,15 @@ from riskframe.llm.bpe import encode_documents
 from riskframe.llm.exact_copies import exact_groups
 from riskframe.llm.filter_audit import failure_masks, filter_interactions
 from riskframe.llm.grades import grade_documents, train_grades
-from riskframe.llm.leaked_secrets import confirmed_secrets
+from riskframe.llm.leaked_secrets import confirmed_secrets, reviewed_candidates
 from riskframe.llm.license_notices import license_labels
 from riskframe.llm.line_windows import remove_repeated_lines
 from riskframe.llm.near_duplicates import near_duplicate_groups
 from riskframe.llm.packing import pack_documents
-from riskframe.llm.pseudonyms import pseudonymize
+from riskframe.llm.pseudonyms import pseudonymize, secret_key
 from riskframe.llm.quality_rules import quality_verdicts
 from riskframe.llm.repeated_passages import remove_repeated_passages
+from riskframe.plans.reviews import settled_findings
 from riskframe.sources.tables import TableSet
 
 
@@ -92,15 +93,19 @@ def document_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("at_least")[1] >= 0.5).alias("kept"))
 
 
-def private_values(spark: SparkSession, tables_dir: str, key: str = "riskframe") -> DataFrame:
-    """Every document with pseudonyms for its private numbers, dates and addresses."""
-    return pseudonymize(_documents(spark, tables_dir), key.encode()).select(
+def private_values(spark: SparkSession, tables_dir: str, key: bytes | None = None) -> DataFrame:
+    """Every document with pseudonyms for its private numbers, dates and addresses; see ``secret_key``."""
+    return pseudonymize(_documents(spark, tables_dir), key or secret_key()).select(
         "document.doc_id", "n_values", F.col("safe_text").alias("text"))
 
 
 def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Possible secrets of all documents with the forest's verdict."""
-    return confirmed_secrets(_documents(spark, tables_dir))
+    """Possible secrets of all documents, judged by a forest that learned from reviewed findings."""
+    tables = TableSet(spark, tables_dir)
+    texts = tables.read("review_documents")
+    reviewed = settled_findings(tables.read("secret_reviews"), texts)
+    labelled = reviewed_candidates(texts.select(F.col("DOC_ID").alias("doc_id"), F.col("TEXT").alias("text")), reviewed)
+    return confirmed_secrets(_documents(spark, tables_dir), labelled)
 
 
 def filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

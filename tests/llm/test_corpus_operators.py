@@ -19,13 +19,16 @@ from riskframe.llm.bpe import SPLIT_PATTERN, encode_documents, read_ranks
 from riskframe.llm.components import components
 from riskframe.llm.exact_copies import exact_groups
 from riskframe.llm.grades import grade_documents, train_grades
-from riskframe.llm.leaked_secrets import candidates, confirmed_secrets
+from riskframe.llm.leaked_secrets import candidates, confirmed_secrets, reviewed_candidates
 from riskframe.llm.line_windows import remove_repeated_lines
 from riskframe.llm.near_duplicates import near_duplicate_groups
 from riskframe.llm.packing import pack_documents
 from riskframe.llm.pseudonyms import permute, pseudonymize, replace_private
 from riskframe.llm.quality_rules import passing_documents, quality_verdicts
+from riskframe.llm.rare_shingles import possible_pairs
 from riskframe.llm.repeated_passages import remove_repeated_passages
+from riskframe.plans.reviews import settled_findings
+from riskframe.sources.tables import TableSet
 
 RND = random.Random(5)
 WORDS = ["".join(RND.choice("abcdefgh") for _ in range(RND.randint(2, 8))) for _ in range(400)]
@@ -83,6 +86,18 @@ def test_near_duplicates_match_all_pairs(table, leaf_sets):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got.values())
 
 
+def test_a_frequent_shingle_is_compared_in_blocks(table):
+    """However few texts of a shingle meet in one task, every similar pair is among those found."""
+    base = prose(50).split()
+    texts = [" ".join(w if k != i % 45 else f"own{i}" for k, w in enumerate(base)) for i in range(40)]
+    docs = table(texts).select("doc_id", "text")
+    none = docs.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component"))
+    sets = [{tuple(t.split()[i : i + 4]) for i in range(47)} for t in texts]
+    near = {(i, j) for i in range(40) for j in range(i + 1, 40) if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])}
+    for block in (4000, 7):
+        assert near and near <= {tuple(r) for r in possible_pairs(docs, none, 4, 80, block).collect()}
+
+
 def test_near_duplicates_in_a_crowd_that_shares_boilerplate(table):
     boilerplate = prose(120)
     texts = [f"{boilerplate} {prose(40)}" for _ in range(150)]
@@ -181,6 +196,26 @@ def test_pseudonyms_of_phone_numbers_and_dates_in_other_forms(value):
     assert count == 1 and value not in text and re.sub(r"\d", "0", text) == re.sub(r"\d", "0", f"on {value}, or")
 
 
+# Made-up numbers that are nobody's.
+@pytest.mark.parametrize("text", [
+    "population 100 000 000 in 2020", "years 2019 2020 2021", "pages 350-400 2019", "vol. 12 (2019) 345-3567", "sum 1 234 567 890",
+    "600 123 456 euros", "123.456.789", "1999-2004-2010", "isbn 978-3-16-148410-0", "+1 2 3", "call me in 2019 2020 2021"[8:]])
+def test_ordinary_numbers_stay(text):
+    assert replace_private(text, b"k") == (text, 0)
+
+
+def test_grouped_digits_are_phone_numbers_where_named_so():
+    text, count = replace_private("Phone: 612 345 678. Pages 612 345 678", b"k")
+    assert count == 1 and text.endswith("Pages 612 345 678") and "Phone: 612 345 678" not in text
+    with pytest.raises(ValueError, match="secret key"):
+        pseudonymize(None, b"")
+
+
+def test_a_phone_number_ends_before_the_next_value():
+    text, count = replace_private("+1 (826) 555-4081 190.137.223.204", b"k")  # made up
+    assert count == 2 and text.startswith("+1 (") and re.sub(r"\d", "0", text) == "+0 (000) 000-0000 000.000.000.000"
+
+
 def test_month_first_dates_never_share_a_pseudonym():
     days = [f"{a:02}/{b:02}/1999" for a in range(1, 29) for b in range(1, 29) if min(a, b) <= 12]
     assert len({replace_private(d, b"k")[0] for d in days}) == len(days)
@@ -195,6 +230,23 @@ def test_secrets_are_told_from_other_long_values(table):
     assert confirmed_secrets(table(["no finding here"])).count() == 0
 
 
+def test_secrets_of_reviewed_documents_held_out(spark):
+    """Trained on half of the reviewed documents, the forest finds the secrets of the other half."""
+    tables = TableSet(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    texts = tables.read("review_documents")
+    reviewed = settled_findings(tables.read("secret_reviews"), texts)
+    docs = texts.select(F.col("DOC_ID").alias("doc_id"), F.col("TEXT").alias("text"))
+    labelled = reviewed_candidates(docs, reviewed).cache()
+    half = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0
+    got = confirmed_secrets(docs.where(half), labelled.where(~half)).select("doc_id", "position", "value", "is_secret")
+    truth = labelled.where(half).select("doc_id", "position", "value", "name", "label").distinct()
+    rows = truth.join(got, ["doc_id", "position", "value"]).collect()
+    right = sum(r.is_secret and r.label == 1 for r in rows)
+    precision, recall = right / sum(r.is_secret for r in rows), right / sum(r.label == 1 for r in rows)
+    print(f"{len(rows)} findings, precision {precision:.3f}, recall {recall:.3f}")
+    assert precision > 0.85 and recall > 0.9
+
+
 def test_secrets_inside_words_are_candidates(table):
     # Made-up credentials.
     a, b = "A1b2C3d4E5f6G7h8I9j0K1l2", "Z9y8X7w6V5u4T3s2R1q0P9o8"

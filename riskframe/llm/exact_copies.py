@@ -1,16 +1,18 @@
 """Exact duplicates found with Patricia tries.
 
-Texts are dealt by byte length and content hash, and every task inserts the full byte strings into a
-compressed radix trie whose terminal nodes hold the owner of the text. Copies within a task's input
-are combined before the shuffle, so a text that fills a third of the corpus reaches its trie as one
-row per batch. Rows arrive sorted by (length, hash): a finished subtree is written out and leaves
-memory before the next one starts, and Spark's own sort spills what doesn't fit.
+Texts are dealt by byte length and a few bits of a content hash, and every task inserts the full byte
+strings into a compressed radix trie whose terminal nodes hold the owner of the text. Copies within a
+task's input are combined before the shuffle, so a text that fills a third of the corpus reaches its trie
+as one row per batch. Texts arrive in the order of their bytes, so all subtrees but the last are
+finished: when a trie grows large they are written out and leave memory. Spark's own sort spills what
+doesn't fit before that.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from math import ceil, log2
 from os.path import commonprefix
 
 import pyarrow as pa
@@ -20,6 +22,11 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.common import slices
 
+# Rows of a corpus whose texts of one length share a trie; larger ones have as many more tries.
+TRIE_ROWS = 1 << 18
+# Bytes of texts that a trie takes before its finished subtrees are written out.
+TRIE_BYTES = 32 << 20
+
 
 class RadixTrie:
     """Byte strings with common prefixes stored once; a terminal node holds [owner, copies]."""
@@ -49,8 +56,21 @@ class RadixTrie:
                 child = node[1][key[at]]
             node, at = child, at + len(child[0])
 
-    def terminals(self) -> Iterator[tuple[bytes, int | None, int]]:
-        stack = [(b"", self.root)]
+    def finished(self) -> Iterator[tuple[bytes, int | None, int]]:
+        """Texts of all subtrees before the last text's path, which are taken out of the trie.
+
+        Only right while texts come in order.
+        """
+        prefix, node = b"", self.root
+        while node[1]:
+            last = max(node[1])
+            prefix += node[0]
+            for first in [k for k in node[1] if k != last]:
+                yield from self.terminals(prefix, node[1].pop(first))
+            node = node[1][last]
+
+    def terminals(self, prefix: bytes = b"", node: list | None = None) -> Iterator[tuple[bytes, int | None, int]]:
+        stack = [(prefix, node or self.root)]
         while stack:
             prefix, (label, children, terminal) = stack.pop()
             prefix += label
@@ -80,12 +100,12 @@ def _combined(batches: Iterator[pa.RecordBatch], hash_bits: int) -> Iterator[pa.
         ], names=["n_bytes", "content_hash", "text", "owner", "copies"])
 
 
-def _owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Owner and size of each text that several rows carry; rows come sorted by length and hash."""
-    trie, current = RadixTrie(), None
+def _owners(batches: Iterator[pa.RecordBatch], trie_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Owner and size of each text that several rows carry; rows come sorted by length, hash and text."""
+    trie, current, held = RadixTrie(), None, 0
 
-    def finished(done: RadixTrie) -> pa.RecordBatch:
-        rows = [(hashlib.sha256(t).hexdigest(), owner, n) for t, owner, n in done.terminals() if n > 1]
+    def copied(texts: Iterator[tuple[bytes, int | None, int]]) -> pa.RecordBatch:
+        rows = [(hashlib.sha256(t).hexdigest(), owner, n) for t, owner, n in texts if n > 1]
         return pa.RecordBatch.from_arrays(
             [pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.string(), pa.int64(), pa.int64()))],
             names=["text_sha256", "keep_id", "group_size"])
@@ -93,27 +113,35 @@ def _owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         for n_bytes, content_hash, text, owner, copies in zip(*(c.to_pylist() for c in batch.columns)):
             if (n_bytes, content_hash) != current:
-                if current is not None and (out := finished(trie)).num_rows:
+                if (out := copied(trie.terminals())).num_rows:
                     yield out
-                trie, current = RadixTrie(), (n_bytes, content_hash)
+                trie, current, held = RadixTrie(), (n_bytes, content_hash), 0
+            elif held > trie_bytes:
+                yield copied(trie.finished())
+                held = 0
             trie.insert(text, owner, copies)
-    yield finished(trie)
+            held += n_bytes
+    yield copied(trie.terminals())
 
 
-def exact_groups(docs: DataFrame, hash_bits: int = 64) -> DataFrame:
+def exact_groups(docs: DataFrame, hash_bits: int | None = None, trie_bytes: int = TRIE_BYTES) -> DataFrame:
     """Per document: the identifier that stays of all equal texts, the group's size, and whether it stays.
 
     Texts are equal when their bytes are; a null text equals the empty one. Of equal texts the row
     with the greatest ``doc_id`` stays, a null ``doc_id`` only among nulls; repeated rows with one
     ``doc_id`` all count in the size and share the verdict. An empty table gives an empty result.
-    ``hash_bits`` sets how finely equal lengths are dealt to tries; the result doesn't depend on it.
+    ``hash_bits`` sets how finely equal lengths are dealt to tries, by default as the number of rows
+    asks for; the result doesn't depend on it. Texts of any length are compared whole.
     """
+    if hash_bits is None:
+        tries = max(docs.count() / TRIE_ROWS, 1)
+        hash_bits = ceil(log2(tries)) + 1 if tries > 1 else 0  # the sign takes one bit
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     owners = (
         rows.mapInArrow(lambda b: _combined(b, hash_bits), PARTS)
         .repartition("n_bytes", "content_hash")
-        .sortWithinPartitions("n_bytes", "content_hash")
-        .mapInArrow(_owners, OWNERS)
+        .sortWithinPartitions("n_bytes", "content_hash", "text")
+        .mapInArrow(lambda b: _owners(b, trie_bytes), OWNERS)
     )
     named = rows.select("doc_id", F.sha2("text", 256).alias("text_sha256"))
     keep = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))

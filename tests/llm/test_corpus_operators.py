@@ -277,12 +277,12 @@ def test_quality_counts_and_limits(table):
     assert {r.doc_id for r in kept.collect()} == set(range(11, 71))
 
 
-@pytest.mark.parametrize("hash_bits", [64, 0])
-def test_exact_copies(table, hash_bits):
-    texts = [*ODD_TEXTS, "abc", "abd", "abc", "ab", "abcd", "abc", "é", "è"]
+@pytest.mark.parametrize("hash_bits, trie_bytes", [(64, 1 << 20), (0, 1 << 20), (None, 1 << 20), (0, 5), (0, 0)])
+def test_exact_copies(table, hash_bits, trie_bytes):
+    texts = [*ODD_TEXTS, "abc", "abd", "abc", "ab", "abcd", "abc", "é", "è", "bbc", "abd", "aac", "bbc", "acc", "aac"]
     owner = {t or "": i for i, t in enumerate(texts)}
     sizes = Counter(t or "" for t in texts)
-    for r in exact_groups(table(texts), hash_bits).collect():
+    for r in exact_groups(table(texts), hash_bits, trie_bytes).collect():
         text = texts[r.doc_id] or ""
         assert (r.keep_id, r.group_size, r.kept) == (owner[text], sizes[text], owner[text] == r.doc_id)
         assert r.text_sha256 == hashlib.sha256(text.encode()).hexdigest()

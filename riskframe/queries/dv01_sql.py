@@ -338,7 +338,16 @@ FROM pairs GROUP BY 1, 2"""
 STREAMING_FX_RESTATEMENTS = RESTATED_FX_RATES
 STREAMING_POSITION_TOTALS = TOTAL_DV01
 
+# Feeds that a load lacks although an older one has them.
+STREAMING_MISSING_FEEDS = """
+WITH loads AS (SELECT INGESTION_TS AS LOAD_TS, CAST(count(*) AS BIGINT) AS ROWS FROM dv01_raw GROUP BY 1)
+SELECT l.LOAD_TS, r.FEED, max(r.INGESTION_TS) AS LAST_SEEN_TS, any_value(l.ROWS) AS ROWS
+FROM loads l JOIN dv01_raw r ON r.INGESTION_TS < l.LOAD_TS
+WHERE NOT EXISTS (SELECT 1 FROM dv01_raw x WHERE x.INGESTION_TS = l.LOAD_TS AND x.FEED = r.FEED)
+GROUP BY 1, 2"""
+
 SQL = {
+    "streaming_missing_feeds": STREAMING_MISSING_FEEDS,
     "position_reload_differences": POSITION_RELOAD_DIFFERENCES,
     "tax_name_suggestions": TAX_NAME_SUGGESTIONS,
     "dv01_bridge": DV01_BRIDGE,

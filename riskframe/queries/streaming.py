@@ -15,7 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.sources.sinks import new_folder
 from riskframe.streaming.engine import table_stream
-from riskframe.streaming.jobs import ConsolidatedShocks, CuratedFactors, FxRestatements, PositionTotals, ScenarioPairs
+from riskframe.streaming.jobs import (
+    ConsolidatedShocks,
+    CuratedFactors,
+    FxRestatements,
+    MissingFeeds,
+    PositionTotals,
+    ScenarioPairs,
+)
 
 log = logging.getLogger("riskframe.streaming")
 
@@ -34,6 +41,12 @@ def streaming_position_totals(spark: SparkSession, tables_dir: str) -> DataFrame
     return job.result()
 
 
+def streaming_missing_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    job = MissingFeeds(spark, new_folder(spark, "missing_feeds"))
+    job.process(table_stream(spark, tables_dir, "dv01_raw"))
+    return job.result()
+
+
 def streaming_scenario_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     job = ScenarioPairs(spark, new_folder(spark, "scenario_pairs"))
     job.process(table_stream(spark, tables_dir, "scenario_pnl"))

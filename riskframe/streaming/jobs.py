@@ -18,6 +18,7 @@ equals the batch job over the whole table.
   minute by default): rows of the newest load that land in later files still
   count, while a load stamped more than that before a newer one stops
   accumulating, which the result never shows anyway.
+* ``MissingFeeds``: rows per load and feed, and alarms for feeds that a load lacks.
 * ``ScenarioPairs``: stream-stream join of the with-FX and no-FX rows on
   portfolio and load stamp, so only rows of one load pair; the result keeps the
   pairs of the greatest load seen, with or without pairs of its own. Its
@@ -36,12 +37,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from riskframe.functions.columns import FX_DATE_FORMAT, on_day
 from riskframe.plans import dv01 as dv01plan
 from riskframe.plans import factors, shocks
 from riskframe.plans import fx as fxplan
-from riskframe.plans import impact
+from riskframe.plans import impact, reports
 from riskframe.sources.sinks import checkpointed
 from riskframe.sources.tables import latest_snapshot
 from riskframe.streaming.engine import (
@@ -130,6 +132,76 @@ class PositionTotals:
         return dv01plan.unpivot_totals(newest, self.options)
 
 
+class MissingFeeds:
+    """Alarms for position feeds that a load lacks although an older load brought them.
+
+    The stream counts rows per load and feed. A clock beside it makes a micro-batch due even when no row
+    arrives, so an alarm is raised once a load's first row is ``waiting`` old. Every micro-batch stores all
+    counts and all alarms, which are few, in folders of its own; a replayed one reads the same state of the
+    batch before it and gives the same alarms again, at the same times.
+    """
+
+    ALARMS = "LOAD_TS timestamp, FEED string, RAISED_AT timestamp, WITHDRAWN_AT timestamp"
+
+    def __init__(self, spark: SparkSession, state_dir: str, waiting: str = "10 minutes"):
+        self.spark = spark
+        self.state_dir = state_dir.rstrip("/")
+        self.waiting = waiting
+
+    def _root(self, name: str) -> str:
+        return f"{self.state_dir}/missing_feeds/{name}"
+
+    def counts(self, positions_stream: DataFrame) -> DataFrame:
+        """Rows and first arrival per load and feed; the clock's rows have neither."""
+        rows = positions_stream.select(F.col(LOAD_COL).alias("LOAD_TS"), "FEED")
+        clock = self.spark.readStream.format("rate").load().select(
+            F.lit(None).cast("timestamp").alias("LOAD_TS"), F.lit(None).cast("string").alias("FEED"))
+        # The time of a micro-batch is part of its log, so a replay sees the same.
+        return rows.unionByName(clock).withColumn("AT", F.current_timestamp()).groupBy("LOAD_TS", "FEED").agg(
+            F.count(F.lit(1)).alias("ROWS"), F.min("AT").alias("FIRST_AT"), F.max("AT").alias("LAST_AT"))
+
+    def _update(self, batch: DataFrame, batch_id: int) -> None:
+        folder = lambda name, k: f"{self._root(name)}/{BATCH_COL}={k}"
+        batch.write.mode("overwrite").parquet(folder("counts", batch_id))
+        counts = self.spark.read.parquet(folder("counts", batch_id))
+        now = counts.agg(F.max("LAST_AT")).scalar()
+        counts = counts.where("LOAD_TS is not null")
+        before = self.spark.read.parquet(folder("alarms", batch_id - 1)) if batch_id else self.spark.createDataFrame([], self.ALARMS)
+        started = counts.groupBy(F.col("LOAD_TS").alias("_LOAD")).agg(F.min("FIRST_AT").alias("_AT"))
+        missing = reports.missing_feeds(counts).join(started, F.col("LOAD_TS") == F.col("_LOAD")).select(
+            "LOAD_TS", "FEED", (F.col("_AT") + F.expr(f"INTERVAL {self.waiting}") <= now).alias("_DUE"))
+        open_now = before.where("WITHDRAWN_AT is null").join(missing, ["LOAD_TS", "FEED"], "full_outer")
+        known = F.col("RAISED_AT").isNotNull()
+        alarms = open_now.where(known | F.col("_DUE")).select(
+            "LOAD_TS", "FEED", F.coalesce("RAISED_AT", now).alias("RAISED_AT"), F.when(F.col("_DUE").isNull(), now).alias("WITHDRAWN_AT"))
+        before.where("WITHDRAWN_AT is not null").unionByName(alarms).write.mode("overwrite").parquet(folder("alarms", batch_id))
+
+    def _start(self, positions_stream: DataFrame, **trigger) -> StreamingQuery:
+        writer = self.counts(positions_stream).writeStream.outputMode("complete").foreachBatch(self._update)
+        return writer.option("checkpointLocation", f"{self.state_dir}/checkpoints/missing_feeds").trigger(**trigger).start()
+
+    def process(self, positions_stream: DataFrame) -> None:
+        """Read all rows that are there, then stop."""
+        self._start(positions_stream, availableNow=True).awaitTermination()
+
+    def watch(self, positions_stream: DataFrame, every: str = "1 minute") -> StreamingQuery:
+        """Keep reading, and look for due alarms at least ``every`` so often, until the query is stopped."""
+        return self._start(positions_stream, processingTime=every)
+
+    def _newest(self, name: str) -> DataFrame:
+        """The state after the last micro-batch."""
+        log = self.spark.read.parquet(self._root(name))
+        return log.where(F.col(BATCH_COL) == log.select(F.max(BATCH_COL)).scalar()).drop(BATCH_COL)
+
+    def result(self) -> DataFrame:
+        """Every feed that a load lacks by now, whether its alarm is due or not."""
+        return reports.missing_feeds(self._newest("counts").where("LOAD_TS is not null"))
+
+    def alarms(self) -> DataFrame:
+        """Every alarm raised so far, each once, and when it was withdrawn."""
+        return self._newest("alarms")
+
+
 class ScenarioPairs:
     """With-FX and no-FX stress P&L rows of the newest load, paired as they arrive."""
 

@@ -8,8 +8,10 @@ maintained result must equal the batch report over the whole table.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,7 +19,14 @@ import pytest
 from riskframe.queries import dv01, impact, stress
 from riskframe.sources.sinks import new_folder
 from riskframe.streaming.engine import table_stream
-from riskframe.streaming.jobs import ConsolidatedShocks, CuratedFactors, FxRestatements, PositionTotals, ScenarioPairs
+from riskframe.streaming.jobs import (
+    ConsolidatedShocks,
+    CuratedFactors,
+    FxRestatements,
+    MissingFeeds,
+    PositionTotals,
+    ScenarioPairs,
+)
 from support import tables_dir
 
 
@@ -118,3 +127,38 @@ def test_resumed_consolidated_shocks_equal_batch(spark):
     for path in pending:
         land(path, folder)
     assert rows(run().result()) == expected
+
+
+def test_alarms_are_raised_after_a_while_withdrawn_and_kept_over_a_stop(spark):
+    """One load lacks a feed; its alarm comes without further rows, survives a restart and ends with the feed."""
+    folder, state = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+
+    def deliver(name, rows):
+        frame = spark.createDataFrame([(f, dt.datetime(2026, m, 1)) for f, m in rows], "FEED string, INGESTION_TS timestamp")
+        frame.coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
+
+    def until(job, wanted):
+        end = time.monotonic() + 90
+        while time.monotonic() < end:
+            try:
+                rows = job.alarms().collect()
+            except Exception:  # no micro-batch has ended yet
+                rows = []
+            if wanted(rows):
+                return rows
+            time.sleep(0.5)
+        raise AssertionError(f"still {rows}")
+
+    stream = lambda: spark.readStream.schema("FEED string, INGESTION_TS timestamp").parquet(f"{folder}/*.parquet")
+    deliver("one", [("a", 1), ("b", 1), ("a", 2), ("a", 2)])
+    job = MissingFeeds(spark, state, "3 seconds")
+    query = job.watch(stream(), "1 second")
+    first, = until(job, len)
+    query.stop()
+    assert (first.FEED, first.LOAD_TS, first.WITHDRAWN_AT) == ("b", dt.datetime(2026, 2, 1), None)
+    assert [tuple(r)[2:] for r in job.result().collect()] == [(dt.datetime(2026, 1, 1), 2)]
+    deliver("two", [("b", 2)])
+    query = MissingFeeds(spark, state, "3 seconds").watch(stream(), "1 second")
+    last, = until(job, lambda rows: rows and rows[0].WITHDRAWN_AT)
+    query.stop()
+    assert last.RAISED_AT == first.RAISED_AT < last.WITHDRAWN_AT and job.result().collect() == []

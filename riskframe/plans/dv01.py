@@ -450,7 +450,7 @@ def run_partial_dv01(
             more = f" and {found[name][0] - len(quoted)} more" if found[name][0] > len(quoted) else ""
             what = "would be counted twice" if name == "several portfolios" else f"without {quality.DV01_LOOKUPS[name][0]}"
             told.append(f"{found[name][0]} keys {what}: {quoted}{more}")
-        raise quality.DataQualityError(f"partial DV01: {'; '.join(told)}. All are in {path}")
+        raise quality.DataQualityError(f"partial DV01, unmatched or repeated lookups: {'; '.join(told)}. All are in {path}")
     result = finish(default_fx(before, options), options)
     if run is not None:
         if long_target is not None:

@@ -2,8 +2,9 @@
 
 A window is ``width`` consecutive bytes of a text. The least hash of the short grams in a window
 depends on the window alone, so equal windows carry the same key wherever they are. Neighbouring
-windows with one key form a region. Regions whose key occurs once hold nothing repeated; the others
-are dealt to shards by key, each distinct region text once. A shard sorts its suffixes and finds the
+windows with one key form a region; long ones, as in a text that repeats one character, are cut, so
+their pieces repeat each other. Regions whose key occurs once hold nothing repeated; the others are
+dealt to shards by key, each distinct region text once. A shard sorts its suffixes and finds the
 repeated windows from common prefixes of neighbours. The regions of a very frequent key fill several
 shards; their windows are then merged across shards by binary search in sorted fingerprints.
 """
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.common import saved, slices, spread, text_bytes
+from riskframe.llm.common import SLICE_BYTES, saved, slices, spread, text_bytes
 from riskframe.llm.shingles import mixed, prefix_sums, span_hashes
 from riskframe.llm.suffixes import repeated_starts
 
@@ -39,11 +40,25 @@ def _least_of(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _regions(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """(doc_key, text_key, at, n, key, digest, n_keys): n windows from byte ``at`` on that share a key."""
-    gram = min(GRAM, width)
+def _stretches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.RecordBatch, int, np.ndarray, np.ndarray]]:
+    """Rows with their bytes and offsets; a long text comes in stretches, each from the byte given before its bytes.
+
+    Stretches overlap by less than a window, so each window starts in one of them.
+    """
     for batch in slices(batches):
         data, offsets = text_bytes(batch.column("text"))
+        if batch.num_rows > 1:
+            yield batch, 0, data, offsets
+            continue
+        for begin in range(0, len(data) - width + 1, SLICE_BYTES):
+            part = data[begin : begin + SLICE_BYTES + width - 1]
+            yield batch, begin, part, np.array([0, len(part)])
+
+
+def _regions(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """(doc_key, text_key, at, n, key, digest, n_keys): up to ``width`` windows from byte ``at`` on that share a key."""
+    gram = min(GRAM, width)
+    for batch, begin, data, offsets in _stretches(batches, width):
         windows = np.maximum(np.diff(offsets) - width + 1, 0)
         if not windows.sum():
             continue
@@ -55,6 +70,8 @@ def _regions(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Recor
         new = np.ones(len(at), bool)
         new[1:] = (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])
         first = np.flatnonzero(new)
+        pieces = -(-np.diff(np.append(first, len(at))) // width)
+        first = np.repeat(first, pieces) + width * spread(np.zeros(len(pieces), np.int64), pieces)
         n = np.diff(np.append(first, len(at)))
         start, key, text = at[first], keys[first], text[first]
         # A key that occurs twice within a region may belong to two equal windows of it.
@@ -64,7 +81,7 @@ def _regions(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Recor
         digest = mixed(span_hashes(sums, start, start + n + width - 1) + n.astype(np.uint64))
         take = lambda c: batch.column(c).take(pa.array(text))
         yield pa.RecordBatch.from_arrays([
-            take("doc_key"), take("text_key"), pa.array((start - offsets[text]).astype(np.int32)), pa.array(n.astype(np.int32)),
+            take("doc_key"), take("text_key"), pa.array((begin + start - offsets[text]).astype(np.int32)), pa.array(n.astype(np.int32)),
             pa.array(key.view(np.int64)), pa.array(digest.view(np.int64)), pa.array(times.astype(np.int32)),
         ], names=["doc_key", "text_key", "at", "n", "key", "digest", "n_keys"])
 
@@ -189,7 +206,7 @@ def remove_repeated_passages(
     A byte goes if any ``width`` bytes around it also start at another place of the input, in the same
     text or another; matches never cross texts. ``kept`` is binary, since a cut may fall inside a
     character; a span runs from byte ``first`` to before ``last``. Null and short texts lose nothing.
-    Repeated rows repeat each other's text, so both lose it.
+    Repeated rows repeat each other's text, so both lose it. Texts may be of any length.
     """
     texts = docs.select(
         "doc_id", F.coalesce("doc_id", F.lit(0)).alias("doc_key"), F.xxhash64("doc_id", "text").alias("text_key"),

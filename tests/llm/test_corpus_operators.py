@@ -118,7 +118,7 @@ def test_components_of_a_long_chain_and_a_star(spark):
 @pytest.mark.parametrize("limits", [{}, {"shard_regions": 5, "shard_bytes": 3000}])
 def test_repeated_passages_match_a_search_of_all_windows(table, limits):
     width, passage = 60, prose(20)
-    texts = [*ODD_TEXTS[:-2], "ab" * 90, *[prose(8) + passage + prose(9) for _ in range(25)], prose(40), passage, passage]
+    texts = [*ODD_TEXTS[:-2], "ab" * 90, "z" * 900, "y" + "z" * 700, "seven. " * 99, *[prose(8) + passage + prose(9) for _ in range(25)], prose(40), passage, passage]
     data = [(t or "").encode() for t in texts]
     seen = Counter(d[i : i + width] for d in data for i in range(len(d) - width + 1))
     for r in remove_repeated_passages(table(texts), width, **limits).collect():
@@ -128,6 +128,16 @@ def test_repeated_passages_match_a_search_of_all_windows(table, limits):
         assert sum(s.last - s.first for s in r.spans) == len(gone)
 
 
+def test_repeated_passages_of_very_long_texts(table):
+    """A passage around byte 2 ** 21, where the text is cut for the search, recurs at the end."""
+    counted, at = " ".join(map(str, range(10**6, 10**6 + 300_000))), (1 << 21) - 150
+    passage = counted[at : at + 400]
+    rows = {r.doc_id: r for r in remove_repeated_passages(table([f"{counted}<{passage}>", "x" * 5_000_000])).collect()}
+    assert [tuple(s) for s in rows[0].spans] == [(at, at + 400), (len(counted) + 1, len(counted) + 401)]
+    assert bytes(rows[0].kept).decode() == counted[:at] + counted[at + 400 :] + "<>"
+    assert [tuple(s) for s in rows[1].spans] == [(0, 5_000_000)] and not rows[1].kept
+
+
 def test_grades_on_held_out_texts(spark, table):
     marks = {0: ["awful", "vile"], 1: ["###", "$$$"], 2: ["calm", "clear"]}
     grades = [i % 3 for i in range(1500)]

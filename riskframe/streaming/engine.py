@@ -15,6 +15,9 @@ Two kinds of log are written:
   its greatest batch id (``latest_per_key``);
 * landing logs of raw input rows: each batch holds the rows that arrived in it,
   and the log read whole is every row seen, each once.
+
+What still matters in a log is merged every few batches, so the cost of a read follows
+the current state and not the age of the stream.
 """
 
 from __future__ import annotations
@@ -44,14 +47,55 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trig
     return reader.parquet(folder)
 
 
-def batch_writer(log_root: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function writing each micro-batch to ``<log_root>/BATCH_ID=<id>``."""
+class BatchLog:
+    """The output of a stream: one folder ``BATCH_ID=<id>`` per micro-batch under ``root``.
+
+    Every ``merge_every`` batches, ``merge`` reduces all rows so far to those that later reads still need, in a
+    folder ``BATCH_ID=<id>`` under ``<root>_merged``; a read takes the newest of these and the batches after it.
+    A merged folder counts only once a later batch exists, and is written before that, so a read never meets an
+    unfinished one. Earlier folders stay as they are.
+    """
+
+    merge_every = 20
+
+    def __init__(self, spark: SparkSession, root: str, merge: Callable[[DataFrame], DataFrame]):
+        self.spark, self.root, self.merge = spark, root, merge
+
+    def _batches(self, root: str) -> list[int]:
+        """The batch ids under ``root``; only folder names are listed, not their files."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(root)
+        files = path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+        names = [f.getPath().getName() for f in files.listStatus(path)] if files.exists(path) else []
+        return sorted(int(n.removeprefix(f"{BATCH_COL}=")) for n in names if n.startswith(f"{BATCH_COL}="))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = prepare(batch) if prepare else batch
-        out.write.mode("overwrite").parquet(f"{log_root}/{BATCH_COL}={int(batch_id)}")
+    def _read(self, before: int | None = None) -> DataFrame | None:
+        """The rows that still matter, with their ``BATCH_ID``, of all batches or of those ``before`` one; none without any."""
+        batches = [i for i in self._batches(self.root) if before is None or i < before]
+        if not batches:
+            return None
+        merged = max((i for i in self._batches(f"{self.root}_merged") if i < batches[-1]), default=-1)
+        of = lambda root, ids: self.spark.read.option("basePath", root).parquet(*[f"{root}/{BATCH_COL}={i}" for i in ids])
+        rows = of(self.root, [i for i in batches if i > merged])
+        return rows if merged < 0 else of(f"{self.root}_merged", [merged]).unionByName(rows)
 
-    return write
+    def read(self, schema=None) -> DataFrame:
+        """The rows that still matter, each with a ``BATCH_ID``; an empty frame of ``schema`` when no batch was written."""
+        rows = self._read()
+        if rows is None:
+            return self.spark.createDataFrame([], schema).withColumn(BATCH_COL, F.lit(0))
+        return rows
+
+    def writer(self, prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> Callable[[DataFrame, int], None]:
+        """A ``foreachBatch`` function that stores each micro-batch, as ``prepare`` makes it."""
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            # Earlier batches don't change any more. Once this one has a folder, as in a replay, they are merged.
+            if batch_id % self.merge_every == 0 and batch_id not in self._batches(self.root):
+                if (rows := self._read(batch_id)) is not None:
+                    self.merge(rows).drop(BATCH_COL).write.mode("overwrite").parquet(f"{self.root}_merged/{BATCH_COL}={batch_id - 1}")
+            prepare(batch).write.mode("overwrite").parquet(f"{self.root}/{BATCH_COL}={batch_id}")
+
+        return write
 
 
 def run_until_caught_up(stream: DataFrame, sink, checkpoint: str, output_mode: str = "append",
@@ -69,16 +113,6 @@ def run_until_caught_up(stream: DataFrame, sink, checkpoint: str, output_mode: s
     return query
 
 
-def read_log(spark: SparkSession, log_root: str, schema=None) -> DataFrame:
-    """Every batch of a log with its ``BATCH_ID``; an empty frame of ``schema`` when none was written."""
-    try:
-        return spark.read.parquet(log_root)
-    except Exception as exc:
-        if schema is None or "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-        return spark.createDataFrame([], schema).withColumn(BATCH_COL, F.lit(0))
-
-
 def latest_per_key(log: DataFrame, keys: Sequence[str], value_cols: Sequence[str]) -> DataFrame:
     """Current value of each key of an update log: the row of its greatest batch id.
 

@@ -48,9 +48,8 @@ from riskframe.sources.sinks import checkpointed
 from riskframe.sources.tables import latest_snapshot
 from riskframe.streaming.engine import (
     BATCH_COL,
-    batch_writer,
+    BatchLog,
     latest_per_key,
-    read_log,
     run_until_caught_up,
 )
 
@@ -70,10 +69,10 @@ class FxRestatements:
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
         self.date_format = date_format
+        self.log = BatchLog(spark, f"{self.state_dir}/fx_restated", self._newest)
 
-    @property
-    def log_root(self) -> str:
-        return f"{self.state_dir}/fx_restated"
+    def _newest(self, log: DataFrame) -> DataFrame:
+        return latest_per_key(log, self.KEYS, ["FX_RATE", LOAD_COL, "ROWS"])
 
     def aggregate(self, fx_stream: DataFrame) -> DataFrame:
         clean = fxplan.clean_fx(fx_stream, date_format=self.date_format)
@@ -85,11 +84,11 @@ class FxRestatements:
     def process(self, fx_stream: DataFrame) -> None:
         prepare = lambda b: b.select(*self.KEYS, F.col("_best.FX_RATE").alias("FX_RATE"),
                                      F.col(f"_best.{LOAD_COL}").alias(LOAD_COL), "ROWS")
-        run_until_caught_up(self.aggregate(fx_stream), batch_writer(self.log_root, prepare),
+        run_until_caught_up(self.aggregate(fx_stream), self.log.writer(prepare),
                             f"{self.state_dir}/checkpoints/fx_restated", "update")
 
     def _current(self) -> DataFrame:
-        return latest_per_key(read_log(self.spark, self.log_root), list(self.KEYS), ["FX_RATE", "ROWS"])
+        return self._newest(self.log.read())
 
     def result(self) -> DataFrame:
         return self._current().where(F.col("FX_DATE").isNotNull()).select(*self.KEYS, "FX_RATE")
@@ -113,23 +112,21 @@ class PositionTotals:
         self.state_dir = state_dir.rstrip("/")
         self.late_delay = late_delay
         self.options = options
+        self.log = BatchLog(spark, f"{self.state_dir}/position_totals", self._newest)
 
-    @property
-    def log_root(self) -> str:
-        return f"{self.state_dir}/position_totals"
+    def _newest(self, log: DataFrame) -> DataFrame:
+        """Totals of the newest load; an older one never becomes current again."""
+        tenors = [c for c in log.columns if c not in {LOAD_COL, BATCH_COL, *self.KEYS}]
+        return latest_snapshot(latest_per_key(log, [LOAD_COL, *self.KEYS], tenors), LOAD_COL)
 
     def process(self, positions_stream: DataFrame) -> None:
         watermarked = positions_stream.withWatermark(LOAD_COL, self.late_delay)
         wide = dv01plan.wide_totals(watermarked, self.options, [F.col(LOAD_COL)])
-        run_until_caught_up(wide, batch_writer(self.log_root), f"{self.state_dir}/checkpoints/position_totals",
+        run_until_caught_up(wide, self.log.writer(), f"{self.state_dir}/checkpoints/position_totals",
                             "update")
 
     def result(self) -> DataFrame:
-        log = read_log(self.spark, self.log_root)
-        tenors = [c for c in log.columns if c not in {LOAD_COL, BATCH_COL, *self.KEYS}]
-        current = latest_per_key(log, [LOAD_COL, *self.KEYS], tenors)
-        newest = latest_snapshot(current, LOAD_COL).drop(LOAD_COL)
-        return dv01plan.unpivot_totals(newest, self.options)
+        return dv01plan.unpivot_totals(self._newest(self.log.read()).drop(LOAD_COL), self.options)
 
 
 class MissingFeeds:
@@ -212,10 +209,7 @@ class ScenarioPairs:
         self.state_dir = state_dir.rstrip("/")
         self.late_delay = late_delay
         self.with_fx, self.without_fx, self.risk_model = with_fx, without_fx, risk_model
-
-    @property
-    def log_root(self) -> str:
-        return f"{self.state_dir}/scenario_pairs"
+        self.log = BatchLog(spark, f"{self.state_dir}/scenario_pairs", latest_snapshot)
 
     def pairs_and_loads(self, pnl_stream: DataFrame) -> DataFrame:
         """Pairs of one load, unioned with one marker row per input row (``_LOAD_ONLY``)."""
@@ -243,33 +237,32 @@ class ScenarioPairs:
             loads = batch.where(F.col("_LOAD_ONLY")).dropDuplicates([LOAD_COL])
             return pairs.unionByName(loads)
 
-        run_until_caught_up(self.pairs_and_loads(pnl_stream), batch_writer(self.log_root, prepare),
+        run_until_caught_up(self.pairs_and_loads(pnl_stream), self.log.writer(prepare),
                             f"{self.state_dir}/checkpoints/scenario_pairs", "append")
 
     def result(self) -> DataFrame:
-        log = read_log(self.spark, self.log_root)
-        newest = latest_snapshot(log, LOAD_COL)
-        cols = [c for c in log.columns if c not in {BATCH_COL, "_LOAD_ONLY"}]
+        newest = latest_snapshot(self.log.read())
+        cols = [c for c in newest.columns if c not in {BATCH_COL, "_LOAD_ONLY"}]
         return newest.where(~F.col("_LOAD_ONLY")).select(*cols)
 
 
 class LandedTables:
-    """Prepared input rows, landed exactly once per table and read back as snapshot logs."""
+    """Prepared input rows, landed exactly once per table; rows of superseded loads may be left out when read."""
 
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
         self.schemas: dict[str, object] = {}
 
-    def root(self, name: str) -> str:
-        return f"{self.state_dir}/landed/{name}"
+    def log(self, name: str) -> BatchLog:
+        return BatchLog(self.spark, f"{self.state_dir}/landed/{name}", latest_snapshot)
 
     def land(self, name: str, stream: DataFrame, prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> None:
         self.schemas[name] = prepare(stream).schema
-        run_until_caught_up(stream, batch_writer(self.root(name), prepare), f"{self.state_dir}/checkpoints/landed_{name}")
+        run_until_caught_up(stream, self.log(name).writer(prepare), f"{self.state_dir}/checkpoints/landed_{name}")
 
     def read(self, name: str) -> DataFrame:
-        return read_log(self.spark, self.root(name), self.schemas.get(name)).drop(BATCH_COL)
+        return self.log(name).read(self.schemas.get(name)).drop(BATCH_COL)
 
 
 class CuratedFactors:

@@ -18,7 +18,7 @@ import pytest
 
 from riskframe.queries import dv01, impact, stress
 from riskframe.sources.sinks import new_folder
-from riskframe.streaming.engine import table_stream
+from riskframe.streaming.engine import BatchLog, latest_per_key, table_stream
 from riskframe.streaming.jobs import (
     ConsolidatedShocks,
     CuratedFactors,
@@ -30,6 +30,12 @@ from riskframe.streaming.jobs import (
 from support import tables_dir
 
 
+@pytest.fixture(autouse=True)
+def merged_often(monkeypatch):
+    """Logs are merged after every batch, so each result is read from merged and later rows."""
+    monkeypatch.setattr(BatchLog, "merge_every", 1)
+
+
 def rows(df):
     """Rows in a fixed order, floats rounded: sums taken in other batches differ in the last bits."""
     def canon(v):
@@ -162,3 +168,19 @@ def test_alarms_are_raised_after_a_while_withdrawn_and_kept_over_a_stop(spark):
     last, = until(job, lambda rows: rows and rows[0].WITHDRAWN_AT)
     query.stop()
     assert last.RAISED_AT == first.RAISED_AT < last.WITHDRAWN_AT and job.result().collect() == []
+
+
+def test_a_merged_log_keeps_the_newest_value_of_every_key(spark, monkeypatch):
+    monkeypatch.setattr(BatchLog, "merge_every", 3)
+    newest = lambda rows: latest_per_key(rows, ["K"], ["V"])
+    log = BatchLog(spark, new_folder(spark, "test_log"), newest)
+    assert log.read("K int, V int").count() == 0
+    write, expected = log.writer(), {}
+    for batch in range(8):
+        changed = {k: 10 * batch + k for k in range(4) if (batch + k) % 3}
+        for _ in range(1 + batch % 2):  # every other batch is replayed
+            write(spark.createDataFrame(list(changed.items()), "K int, V int"), batch)
+        expected |= changed
+        assert dict(newest(log.read()).collect()) == expected
+    # Six batches lie in the merged rows, two after them.
+    assert log._batches(f"{log.root}_merged") == [2, 5] and log.read().count() == 4 + sum((b + k) % 3 > 0 for b in (6, 7) for k in range(4))

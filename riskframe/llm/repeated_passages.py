@@ -18,12 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.common import SLICE_BYTES, saved, slices, spread, text_bytes
+from riskframe.llm.common import saved, slices, spread, text_bytes
 from riskframe.llm.shingles import mixed, prefix_sums, span_hashes
 from riskframe.llm.suffixes import repeated_starts
 
 GRAM = 32
-SHARD_BYTES = 2 << 20
+# Bytes that are searched at a time; the work arrays take about 200 times as much.
+STRETCH_BYTES = 1 << 20
+SHARD_BYTES = 1 << 20
 # Distinct regions of one key that a single shard takes.
 SHARD_REGIONS = 20_000
 _BYTES = mixed(np.arange(256, dtype=np.uint64), 11)
@@ -45,13 +47,13 @@ def _stretches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[
 
     Stretches overlap by less than a window, so each window starts in one of them.
     """
-    for batch in slices(batches):
+    for batch in slices(batches, size=STRETCH_BYTES):
         data, offsets = text_bytes(batch.column("text"))
         if batch.num_rows > 1:
             yield batch, 0, data, offsets
             continue
-        for begin in range(0, len(data) - width + 1, SLICE_BYTES):
-            part = data[begin : begin + SLICE_BYTES + width - 1]
+        for begin in range(0, len(data) - width + 1, STRETCH_BYTES):
+            part = data[begin : begin + STRETCH_BYTES + width - 1]
             yield batch, begin, part, np.array([0, len(part)])
 
 

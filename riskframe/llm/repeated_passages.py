@@ -23,7 +23,7 @@ from riskframe.llm.shingles import mixed, prefix_sums, span_hashes
 from riskframe.llm.suffixes import repeated_starts
 
 GRAM = 32
-# Bytes that are searched at a time; the work arrays take about 200 times as much.
+# Bytes of text that are searched at a time; the work arrays are many times as large.
 STRETCH_BYTES = 1 << 20
 SHARD_BYTES = 1 << 20
 # Distinct regions of one key that a single shard takes.

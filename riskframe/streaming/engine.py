@@ -1,7 +1,7 @@
 """Structured Streaming plumbing shared by the incremental jobs.
 
-Sources are folders of Parquet files read with ``readStream``; a new file in the
-folder is new input. Sinks are ``foreachBatch`` writers that put each micro-batch
+Sources are tables of Parquet files read with ``readStream``; a new file of a
+table is new input. Sinks are ``foreachBatch`` writers that put each micro-batch
 into its own folder ``BATCH_ID=<id>`` under a log root, overwriting that folder when
 a batch is replayed. Spark commits a batch id in the checkpoint only after the
 sink returns, and replays the same id with the same input after a failure, so a
@@ -33,18 +33,20 @@ BATCH_COL = "BATCH_ID"
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None,
                  schema=None) -> DataFrame:
-    """The Parquet files ``<name>.parquet`` and ``<name>-*.parquet`` of a folder, as a stream.
+    """The table ``<name>.parquet`` of a folder, with any ``<name>-*.parquet`` beside it, as a stream.
 
-    The schema is taken from the files already there unless given. Files added to
-    the folder later, under the same name pattern, are picked up as new input.
+    Each is a file or, as Spark writes tables, a folder of files, which may be partitioned by columns.
+    The schema is taken from the files already there unless given. Files added
+    later, under the same names or in these folders, are picked up as new input.
     """
-    pattern = f"{{{name}.parquet,{name}-*.parquet}}"
+    path = f"{folder}/{{{name}.parquet,{name}-*.parquet}}"
     if schema is None:
-        schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+        schema = spark.read.option("basePath", folder).parquet(path).schema
+    # Without a base path, the columns by which a table is partitioned would be null in a stream.
+    reader = spark.readStream.schema(schema).option("basePath", folder)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 class BatchLog:

@@ -16,7 +16,7 @@ import time
 import pyarrow.parquet as pq
 import pytest
 
-from riskframe.queries import dv01, impact, stress
+from riskframe.queries import dv01, impact, reference_sql, streaming, stress
 from riskframe.sources.sinks import new_folder
 from riskframe.streaming.engine import BatchLog, latest_per_key, table_stream
 from riskframe.streaming.jobs import (
@@ -27,7 +27,7 @@ from riskframe.streaming.jobs import (
     PositionTotals,
     ScenarioPairs,
 )
-from support import tables_dir
+from support import compare, tables_dir
 
 
 @pytest.fixture(autouse=True)
@@ -98,6 +98,34 @@ def test_resumed_stream_equals_batch(spark, table):
     assert rows(resumed.result()) == expected
 
 
+# The tables that each report reads.
+READS = {
+    "streaming_consolidated_shocks": ("market_scenarios", "factor_scenarios", "factor_propagation", "country_currency"),
+}
+
+
+@pytest.mark.parametrize("report", sorted(READS))
+def test_tables_may_be_folders_of_part_files(spark, report):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in READS[report]:
+        table = pq.read_table(os.path.join(tables_dir("0.001"), f"{name}.parquet"))
+        os.makedirs(os.path.join(folder, f"{name}.parquet"))
+        half = table.num_rows // 2
+        for k, part in enumerate((table.slice(0, half), table.slice(half))):
+            pq.write_table(part, os.path.join(folder, f"{name}.parquet", f"part-{k}.parquet"))
+    assert compare(getattr(streaming, report)(spark, folder), reference_sql()[report], tables_dir("0.001")) == []
+
+
+def test_new_files_of_a_partitioned_folder_are_new_input(spark):
+    folder, state = tempfile.mkdtemp(prefix="run-", dir="/tmp"), new_folder(spark, "test_partitioned")
+    positions = spark.read.parquet(os.path.join(tables_dir("0.001"), "dv01_raw.parquet"))
+    for feeds in ("FEED = 'liabilities'", "FEED <> 'liabilities'"):
+        positions.where(feeds).write.mode("append").partitionBy("INGESTION_TS").parquet(f"{folder}/dv01_raw.parquet")
+        job = PositionTotals(spark, state)
+        job.process(table_stream(spark, folder, "dv01_raw"))
+    assert rows(job.result()) == rows(dv01.total_dv01(spark, tables_dir("0.001")))
+
+
 def test_resumed_curated_factors_equal_batch(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     later = split_table("factor_propagation", folder)

@@ -101,6 +101,7 @@ def test_resumed_stream_equals_batch(spark, table):
 # The tables that each report reads.
 READS = {
     "streaming_consolidated_shocks": ("market_scenarios", "factor_scenarios", "factor_propagation", "country_currency"),
+    "streaming_curated_factors": ("factor_propagation", "country_currency"),
 }
 
 

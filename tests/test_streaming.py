@@ -102,6 +102,7 @@ def test_resumed_stream_equals_batch(spark, table):
 READS = {
     "streaming_consolidated_shocks": ("market_scenarios", "factor_scenarios", "factor_propagation", "country_currency"),
     "streaming_curated_factors": ("factor_propagation", "country_currency"),
+    "streaming_fx_restatements": ("fx_rates_raw",),
 }
 
 

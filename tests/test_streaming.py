@@ -103,6 +103,7 @@ READS = {
     "streaming_consolidated_shocks": ("market_scenarios", "factor_scenarios", "factor_propagation", "country_currency"),
     "streaming_curated_factors": ("factor_propagation", "country_currency"),
     "streaming_fx_restatements": ("fx_rates_raw",),
+    "streaming_missing_feeds": ("dv01_raw",),
 }
 
 

@@ -104,6 +104,7 @@ READS = {
     "streaming_curated_factors": ("factor_propagation", "country_currency"),
     "streaming_fx_restatements": ("fx_rates_raw",),
     "streaming_missing_feeds": ("dv01_raw",),
+    "streaming_position_totals": ("dv01_raw",),
 }
 
 

@@ -105,6 +105,7 @@ READS = {
     "streaming_fx_restatements": ("fx_rates_raw",),
     "streaming_missing_feeds": ("dv01_raw",),
     "streaming_position_totals": ("dv01_raw",),
+    "streaming_scenario_pairs": ("scenario_pnl",),
 }
 
 
